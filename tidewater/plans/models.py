@@ -1,7 +1,8 @@
 """Learned forecasts from task history, trained and scored with Spark MLlib.
 
 Both models split history by time: they learn from the earlier intervals and are scored on the
-later ones, so the held-out figures show how they would do on intervals yet to run. Features are
+later ones, so the held-out figures show how they would do on intervals yet to run. The feature
+table is checkpointed once, so the fitting passes read it instead of recomputing the history. Features are
 ones known before a task interval runs: its pipeline and task, the pipeline's declared settings,
 and the calendar position of the interval.
 """
@@ -83,7 +84,7 @@ def fit_failure_model(train: DataFrame) -> PipelineModel:
     weighted = train.withColumn(
         "weight", F.when(F.col("label") == 1.0, F.lit(0.5 / max(rate, 1e-9))).otherwise(F.lit(0.5 / max(1 - rate, 1e-9)))
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, maxIter=50)
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, maxIter=30)
     return Pipeline(stages=[*_featurizer(CATEGORIES, NUMBERS), model]).fit(weighted)
 
 
@@ -92,7 +93,9 @@ def task_failure_model(spark: SparkSession, tables_dir: str, train_fraction: flo
 
     Columns: ``pipeline_id, task_id, interval_start, failed, failure_probability, predicted_failure``.
     """
-    train, test = split_by_time(failure_examples(spark, tables_dir), "interval_start", train_fraction)
+    config.shared_dir(spark)
+    examples = failure_examples(spark, tables_dir).checkpoint()
+    train, test = split_by_time(examples, "interval_start", train_fraction)
     scored = fit_failure_model(train).transform(test)
     p = vector_to_array(F.col("probability"))[1]
     return scored.select(
@@ -139,7 +142,9 @@ def task_duration_model(spark: SparkSession, tables_dir: str, train_fraction: fl
     Columns: ``event_id, pipeline_id, task_id, duration_s, predicted_s`` (the forecast is the
     geometric-mean style estimate ``exp(prediction) - 1``).
     """
-    train, test = split_by_time(duration_examples(spark, tables_dir), "ts", train_fraction)
+    config.shared_dir(spark)
+    examples = duration_examples(spark, tables_dir).checkpoint()
+    train, test = split_by_time(examples, "ts", train_fraction)
     scored = fit_duration_model(train).transform(test)
     return scored.select(
         "event_id", "pipeline_id", "task_id", "duration_s", F.expm1(F.col("prediction")).alias("predicted_s")

@@ -1,15 +1,15 @@
 """Monthly retention: purge rows older than a number of calendar months, counted in a zone.
 
 The cutoff comes from an explicit ``as_of`` instant, never from the clock, so reruns agree. Each
-table is rewritten as a new warehouse version holding only its kept rows; counts come from an
-observation on the same pass, so the table is read once.
+table is rewritten as a new warehouse version holding only its kept rows; the counts come from a
+scan of the time column alone.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import config
@@ -44,13 +44,10 @@ def purge(
     results = []
     for name, df in tables.items():
         c = F.col(time_columns[name])
-        seen = Observation(f"purge_{name}")
-        observed = df.observe(
-            seen, F.count(F.lit(1)).alias("before"), F.count(F.when(c < F.lit(cutoff), 1)).alias("purged")
-        )
-        warehouse.publish(retain(observed, time_columns[name], cutoff), warehouse_root, name)
-        m = seen.get
-        results.append((name, int(m["before"]), int(m["purged"]), int(m["before"]) - int(m["purged"])))
+        # Counted on the time column alone, before the rewrite reads the whole table.
+        before, purged = df.agg(F.count(F.lit(1)), F.count(F.when(c < F.lit(cutoff), 1))).collect()[0]
+        warehouse.publish(retain(df, time_columns[name], cutoff), warehouse_root, name)
+        results.append((name, int(before), int(purged), int(before) - int(purged)))
     return spark.createDataFrame(
         results, "table_name string, rows_before bigint, rows_purged bigint, rows_kept bigint"
     )
