@@ -238,7 +238,7 @@ ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]
 def infer_field_types(lines: DataFrame) -> DataFrame:
     """``(field, inferred_type, nullable)`` over JSON-object lines, following the JSON value kinds."""
     objects = S.with_parsed(lines.filter(F.col("line").isNotNull())).filter("is_object")
-    total = objects.agg(F.count(F.lit(1)).alias("total"))
+    total = objects.count()
     entries = objects.select(F.explode(F.try_variant_get("value", "$", "map<string,variant>")).alias("field", "v"))
     kind = F.schema_of_variant(F.col("v"))
     text = F.when(kind == "STRING", F.try_variant_get("v", "$", "string"))
@@ -260,10 +260,8 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
         .when(F.col("stamps") == vals, "timestamp")
         .otherwise("string")
     )
-    # ``total`` is a single row, so attaching it to each field is a one-row broadcast.
-    return stats.join(F.broadcast(total), how="inner").select(
-        "field", inferred.alias("inferred_type"), (vals < F.col("total")).alias("nullable")
-    )
+    # A field is nullable when fewer lines hold a value for it than there are lines.
+    return stats.select("field", inferred.alias("inferred_type"), (vals < F.lit(total)).alias("nullable"))
 
 
 def inferred_snapshot_schema(
