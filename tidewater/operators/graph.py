@@ -1,7 +1,8 @@
 """Reachability over an edge table, breadth first, one join per level.
 
 Each level joins the current frontier to the edges and removes nodes already reached, so every
-node is expanded once and cycles end the walk. Levels are checkpointed to keep the plan short.
+node is expanded once and cycles end the walk. Each level is checkpointed, so the reached set is a union of short,
+materialised levels and the plan never grows with the depth.
 """
 
 from __future__ import annotations
@@ -17,22 +18,28 @@ def reachable(seeds: DataFrame, edges: DataFrame, max_depth: int | None = None)
     (columns ``src``, ``dst``); depth is the fewest edges from any seed, 0 for seeds."""
     spark = seeds.sparkSession
     config.shared_dir(spark)
-    reached = seeds.select("node").distinct().withColumn("depth", F.lit(0)).checkpoint()
-    frontier = reached
+    frontier = seeds.select("node").distinct().withColumn("depth", F.lit(0)).checkpoint()
+    levels = [frontier]
+    links = edges.select("src", "dst").distinct().checkpoint()
     depth = 0
-    links = edges.select("src", "dst").distinct()
     while max_depth is None or depth < max_depth:
         depth += 1
+        reached = levels[0]
+        for level in levels[1:]:
+            reached = reached.unionByName(level)
         step = (
             frontier.join(links, frontier["node"] == links["src"])
             .select(F.col("dst").alias("node"))
             .distinct()
-            .join(reached, "node", "left_anti")
+            .join(reached.select("node"), "node", "left_anti")
             .withColumn("depth", F.lit(depth))
             .checkpoint()
         )
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint()
+        levels.append(step)
         frontier = step
-    return reached
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out
