@@ -27,9 +27,7 @@ def _norm(v, json_cols: bool = False):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01"))) if v == v.quantize(decimal.Decimal("0.01")) else str(v)
     if isinstance(v, dt.datetime):
@@ -48,11 +46,24 @@ def _norm(v, json_cols: bool = False):
     return v
 
 
+def _sort_key(row):
+    return tuple(
+        ("f", round(v, 3)) if isinstance(v, float) else ("n", "") if v is None else ("v", repr(v)) for v in row
+    )
+
+
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    return a == b
+
+
 def spark_rows(df):
     return [d.name for d in df.schema.fields], [tuple(r) for r in df.collect()]
 
 
 def assert_same(df, tables_dir: str, sql: str, json_columns=(), float_tol: float = 1e-6):
+    """Equal as multisets; floating-point values compare with a relative tolerance."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck(tables_dir, sql)
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
@@ -63,10 +74,13 @@ def assert_same(df, tables_dir: str, sql: str, json_columns=(), float_tol: float
 
     s = Counter(norm_row(r) for r in s_rows)
     d = Counter(norm_row(r) for r in d_rows)
-    only_s = s - d
-    only_d = d - s
-    assert not only_s and not only_d, (
+    only_s = sorted((s - d).elements(), key=_sort_key)
+    only_d = sorted((d - s).elements(), key=_sort_key)
+    unmatched = len(only_s) != len(only_d) or any(
+        not all(_close(a, b, float_tol) for a, b in zip(x, y)) for x, y in zip(only_s, only_d)
+    )
+    assert not unmatched, (
         f"{len(s_rows)} spark rows vs {len(d_rows)} duckdb rows; "
-        f"only spark: {list(only_s.items())[:5]}; only duckdb: {list(only_d.items())[:5]}"
+        f"only spark: {only_s[:5]}; only duckdb: {only_d[:5]}"
     )
     return len(s_rows)

@@ -17,6 +17,7 @@ CASES = [
     (T.duplicate_event_report, T.DUPLICATE_EVENT_REPORT_SQL),
     (T.first_success_delay, T.FIRST_SUCCESS_DELAY_SQL),
     (T.duration_outliers, T.DURATION_OUTLIERS_SQL),
+    (T.queue_wait_times, T.QUEUE_WAIT_TIMES_SQL),
 ]
 
 

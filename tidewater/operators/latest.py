@@ -1,8 +1,9 @@
-"""Latest row per key, chosen by an ordering, as one hash aggregation.
+"""Latest row per key, chosen by an ordering, as one aggregation.
 
-``max(struct(order..., values...))`` keeps the winning row's values without a window, so rows
-are combined map-side before the shuffle and a hot key never gathers its rows in one task.
-Struct comparison puts nulls lowest, field by field.
+``max(struct(order..., values...))`` keeps the winning row's values without a window. Spark plans
+it as a sort-based aggregate with a partial step before the shuffle, so each task sends at most
+one row per key and a hot key never gathers its rows in one task; sorting spills to disk rather
+than failing. Struct comparison puts nulls lowest, field by field.
 """
 
 from __future__ import annotations

@@ -405,3 +405,42 @@ def duration_outliers(spark: SparkSession, tables_dir: str, min_values: int = 30
         "duration_s",
         ((F.col("duration_s") - F.col("mean")) / F.col("sd")).alias("zscore"),
     )
+
+
+QUEUE_WAIT_TIMES_SQL = """
+WITH t AS (
+  SELECT pipeline_id, task_id, run_id, try_number,
+         min(ts) FILTER (WHERE state = 'queued') AS queued_at, min(ts) FILTER (WHERE state = 'running') AS started_at
+  FROM task_runs GROUP BY ALL),
+w AS (
+  SELECT pipeline_id, CAST(queued_at + INTERVAL 7 HOUR AS DATE) AS local_day,
+         epoch_us(started_at - queued_at) / 1e6 AS wait_s
+  FROM t WHERE queued_at IS NOT NULL AND started_at IS NOT NULL AND started_at >= queued_at)
+SELECT pipeline_id, local_day, count(*) AS tries, quantile_cont(wait_s, 0.5) AS p50_wait_s,
+       quantile_cont(wait_s, 0.95) AS p95_wait_s, max(wait_s) AS max_wait_s
+FROM w GROUP BY ALL
+"""
+
+
+def queue_wait_times(spark: SparkSession, tables_dir: str, zone: str = Z.JAKARTA) -> DataFrame:
+    """How long task tries waited in the queue before they started, per pipeline and local day.
+
+    A try is ``(pipeline_id, task_id, run_id, try_number)``; its wait runs from its first
+    ``queued`` event to its first ``running`` event. Tries without both, or that started before
+    they were queued, are left out. Percentiles are exact (linear interpolation).
+    """
+    events = task_runs(spark, tables_dir).filter(F.col("state").isin("queued", "running"))
+    tries = events.groupBy("pipeline_id", "task_id", "run_id", "try_number").agg(
+        F.min(F.when(F.col("state") == "queued", F.col("ts"))).alias("queued_at"),
+        F.min(F.when(F.col("state") == "running", F.col("ts"))).alias("started_at"),
+    )
+    waits = tries.filter(F.col("started_at") >= F.col("queued_at")).select(
+        "pipeline_id",
+        Z.local_date(F.col("queued_at"), zone).alias("local_day"),
+        seconds_between(F.col("queued_at"), F.col("started_at")).alias("wait_s"),
+    )
+    pct = exact_percentiles(waits, ["pipeline_id", "local_day"], "wait_s", {"p50_wait_s": 0.5, "p95_wait_s": 0.95})
+    top = waits.groupBy("pipeline_id", "local_day").agg(F.max("wait_s").alias("max_wait_s"))
+    return pct.join(top, ["pipeline_id", "local_day"]).select(
+        "pipeline_id", "local_day", F.col("n").alias("tries"), "p50_wait_s", "p95_wait_s", "max_wait_s"
+    )
