@@ -18,6 +18,7 @@ CASES = [
     (T.first_success_delay, T.FIRST_SUCCESS_DELAY_SQL),
     (T.duration_outliers, T.DURATION_OUTLIERS_SQL),
     (T.queue_wait_times, T.QUEUE_WAIT_TIMES_SQL),
+    (T.stuck_task_report, T.STUCK_TASK_REPORT_SQL),
 ]
 
 

@@ -7,6 +7,8 @@ the data interval a run was for. Local days and months are Asia/Jakarta unless s
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -444,3 +446,32 @@ def queue_wait_times(spark: SparkSession, tables_dir: str, zone: str = Z.JAKARTA
     return pct.join(top, ["pipeline_id", "local_day"]).select(
         "pipeline_id", "local_day", F.col("n").alias("tries"), "p50_wait_s", "p95_wait_s", "max_wait_s"
     )
+
+
+STUCK_AS_OF = datetime(2025, 6, 30, 0, 0)
+STUCK_AFTER_HOURS = 6
+
+STUCK_TASK_REPORT_SQL = f"""
+WITH l AS ({TASK_LATEST_STATE_SQL})
+SELECT pipeline_id, task_id, interval_start, latest_state, latest_ts,
+       epoch_us(TIMESTAMP '{STUCK_AS_OF}' - latest_ts) / 3.6e9 AS hours_stuck
+FROM l
+WHERE latest_state IN ('queued', 'running') AND latest_ts <= TIMESTAMP '{STUCK_AS_OF}' - INTERVAL {STUCK_AFTER_HOURS} HOUR
+"""
+
+
+def stuck_task_report(
+    spark: SparkSession, tables_dir: str, as_of: datetime = STUCK_AS_OF, after_hours: float = STUCK_AFTER_HOURS
+) -> DataFrame:
+    """Task intervals still queued or running whose latest event is at least ``after_hours`` old
+    at ``as_of`` (UTC): candidates for a zombie-task sweep or an operator page."""
+    latest = task_latest_state(spark, tables_dir).filter(F.col("latest_state").isin(*OPEN_STATES))
+    limit = as_of - timedelta(hours=after_hours)
+    return latest.filter(F.col("latest_ts") <= F.lit(limit)).select(
+        "pipeline_id",
+        "task_id",
+        "interval_start",
+        "latest_state",
+        "latest_ts",
+        (seconds_between(F.col("latest_ts"), F.lit(as_of)) / 3600).alias("hours_stuck"),
+    )
