@@ -27,10 +27,10 @@ def test_quantiles_within_rank_error(spark, tables):
         assert r.runs == n
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             target = math.ceil(q * n)
-            slack = 0 if n <= 100 else math.ceil(0.01 * n)
+            allowed = 0 if n <= 100 else math.ceil(0.01 * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, (pipeline, q, v)
-            assert any(abs(k - target) <= slack for k in ranks), (pipeline, q, n, ranks[:3], target)
+            assert any(abs(k - target) <= allowed for k in ranks), (pipeline, q, n, ranks[:3], target)
 
 
 def test_distinct_runs_within_five_percent(spark, tables):
