@@ -49,3 +49,15 @@ def test_restart_and_redelivery_give_the_batch_result(spark, odd_dir, scratch):
     assert sorted(state.collect()) == sorted(expected.select(*state.columns).collect())
     sent = St.streaming_failure_alerts(spark, feed, f"{scratch}/alerts", max_files_per_trigger=2)
     assert sorted(sent.collect()) == sorted(alerts.failure_alerts(spark, odd_dir).select(*sent.columns).collect())
+
+
+def test_compacted_log_reads_the_same(spark, odd_dir, scratch):
+    events = spark.read.parquet(f"{odd_dir}/task_runs.parquet")
+    feed, work = f"{scratch}/feed", f"{scratch}/work"
+    _split_feed(spark, events.filter(F.col("event_id") % 3 == 0), feed, "task_runs_a", 2, "event_id")
+    St.streaming_task_state(spark, feed, work, max_files_per_trigger=1)
+    assert St.compact_upsert_log(spark, f"{work}/state", St.STATE_KEYS, St.STATE_VALUES) >= 0
+    _split_feed(spark, events, feed, "task_runs_b", 2, "event_id")
+    state = St.streaming_task_state(spark, feed, work, max_files_per_trigger=1)
+    expected = task_history.latest_states(events)
+    assert sorted(state.collect()) == sorted(expected.select(*state.columns).collect())

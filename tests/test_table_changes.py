@@ -91,3 +91,14 @@ def test_publish_together_is_all_or_nothing(spark, scratch):
         warehouse.publish_together({"a": spark.range(9), "b": bad}, scratch)
     assert warehouse.read_table(spark, scratch, "a").count() == 2
     assert warehouse.read_table(spark, scratch, "b").count() == 3
+
+
+def test_row_sets_with_nulls_compare_equal(spark):
+    from tidewater.operators.history import changes
+
+    # Made-up snapshots: id 1 unchanged with a null field, id 2 changed, id 3 gone, id 4 new.
+    rows = [("a", 1, None, "x"), ("a", 2, 5, "y"), ("a", 3, 1, "z"),
+            ("b", 1, None, "x"), ("b", 2, 6, "y"), ("b", 4, 1, "w")]
+    df = spark.createDataFrame(rows, "snap string, id int, v int, t string")
+    got = {(r.snap, r.id): r.change for r in changes(df.select("snap"), df, "snap", "id", ["v", "t"]).collect()}
+    assert got == {("b", 2): "update", ("b", 3): "delete", ("b", 4): "insert"}

@@ -45,12 +45,45 @@ def _upsert_log(path: str):
     return write
 
 
+def _base_cover(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    from tidewater.sources import warehouse
+
+    if not warehouse.committed_versions(spark, path, "base"):
+        return None, -1
+    base = warehouse.read_table(spark, path, "base")
+    row = base.select("batch").limit(1).collect()
+    return base, (row[0][0] if row else -1)
+
+
 def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Current content of an upsert-log table: each key's row from its newest batch."""
-    log = spark.read.parquet(f"{path}/updates")
+    """Current content of an upsert-log table: each key's row from its newest batch.
+
+    When the log has been compacted, the base version stands for every batch up to the one it
+    covers, and only newer batch folders are read (the ``batch`` filter prunes the others).
+    """
+    base, covered = _base_cover(spark, path)
+    log = spark.read.parquet(f"{path}/updates").filter(F.col("batch") > covered)
+    if base is not None:
+        log = log.select(*keys, *values, "batch").unionByName(base.select(*keys, *values, "batch"))
     return latest_per_key(log, keys, ["batch"], values)
 
 
+def compact_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> int:
+    """Write the current content as a new base version covering every batch written so far.
+
+    Returns the last batch id covered. Batch folders are kept; readers skip the covered ones.
+    """
+    from tidewater.sources import files, warehouse
+
+    batches = [int(n.split("=", 1)[1]) for n in files.list_dirs(spark, f"{path}/updates") if n.startswith("batch=")]
+    if not batches:
+        return -1
+    last = max(batches)
+    current = read_upsert_log(spark, path, keys, values)
+    warehouse.publish(current.withColumn("batch", F.lit(last)), path, "base")
+    return last
+
+
 def _start(df_writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = df_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
