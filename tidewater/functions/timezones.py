@@ -17,6 +17,15 @@ JAKARTA = "Asia/Jakarta"
 LABEL_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+def ntz(moment: datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, independent of every time-zone setting.
+
+    A plain ``lit(datetime)`` is a zoned timestamp read in the Python process's zone; comparing it
+    with an NTZ column would then depend on the session zone as well.
+    """
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def to_local(ts_utc: Column, zone: str = JAKARTA) -> Column:
     """UTC wall-clock time to the zone's wall-clock time."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts_utc)

@@ -24,7 +24,7 @@ PURGE_COLUMNS = {"task_runs": "ts", "run_log": "dttm", "backfill_requests": "req
 def retain(df: DataFrame, time_col: str, cutoff: datetime) -> DataFrame:
     """Rows at or after the cutoff, and rows without a time."""
     c = F.col(time_col)
-    return df.filter((c >= F.lit(cutoff)) | c.isNull())
+    return df.filter((c >= Z.ntz(cutoff)) | c.isNull())
 
 
 def purge(
@@ -45,7 +45,7 @@ def purge(
     for name, df in tables.items():
         c = F.col(time_columns[name])
         # Counted on the time column alone, before the rewrite reads the whole table.
-        before, purged = df.agg(F.count(F.lit(1)), F.count(F.when(c < F.lit(cutoff), 1))).collect()[0]
+        before, purged = df.agg(F.count(F.lit(1)), F.count(F.when(c < Z.ntz(cutoff), 1))).collect()[0]
         warehouse.publish(retain(df, time_columns[name], cutoff), warehouse_root, name)
         results.append((name, int(before), int(purged), int(before) - int(purged)))
     return spark.createDataFrame(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater import config
 from tidewater.functions import json_lines as J
+from tidewater.functions.timezones import ntz
 from tidewater.operators.history import changes, validity_runs
 from tidewater.operators.latest import latest_per_key
 from tidewater.operators.merge import upsert
@@ -135,7 +136,7 @@ FROM ({valid_lines_sql(USERS, DEFAULT_LABEL)}) WHERE o IS NOT NULL
 
 def with_default(value, name: str, as_of: datetime):
     """An omitted field takes ``as_of``; an explicit JSON null stays null."""
-    return F.when(~J.is_present(value, name), F.lit(as_of)).otherwise(J.local_timestamp(value, name))
+    return F.when(~J.is_present(value, name), ntz(as_of)).otherwise(J.local_timestamp(value, name))
 
 
 def fill_timestamp_defaults(
@@ -224,7 +225,7 @@ def insert_orders_batch(
         J.amount(v).alias("amount"),
         J.typed(v, "status", "string").alias("status"),
         with_default(v, "created_at", as_of).alias("created_at"),
-        F.lit(as_of).alias("updated_at"),
+        ntz(as_of).alias("updated_at"),
     )
     batch_rule_counts(batch, lines, _users(spark, tables_dir)).write.parquet(f"{out}/rejections")
     rejections = spark.read.parquet(f"{out}/rejections")

@@ -467,11 +467,11 @@ def stuck_task_report(
     at ``as_of`` (UTC): candidates for a zombie-task sweep or an operator page."""
     latest = task_latest_state(spark, tables_dir).filter(F.col("latest_state").isin(*OPEN_STATES))
     limit = as_of - timedelta(hours=after_hours)
-    return latest.filter(F.col("latest_ts") <= F.lit(limit)).select(
+    return latest.filter(F.col("latest_ts") <= Z.ntz(limit)).select(
         "pipeline_id",
         "task_id",
         "interval_start",
         "latest_state",
         "latest_ts",
-        (seconds_between(F.col("latest_ts"), F.lit(as_of)) / 3600).alias("hours_stuck"),
+        (seconds_between(F.col("latest_ts"), Z.ntz(as_of)) / 3600).alias("hours_stuck"),
     )
