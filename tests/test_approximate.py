@@ -1,6 +1,5 @@
 import math
 
-import duckdb
 import pytest
 
 from tidewater.plans import approximate as Q
