@@ -94,3 +94,13 @@ def test_purge_boundaries(spark, scratch):
 def test_age_profile(spark, odd_dir, small_dir, which):
     tables = odd_dir if which == "odd" else small_dir
     assert_same(R.retention_age_profile(spark, tables), tables, R.RETENTION_AGE_PROFILE_SQL)
+
+
+def test_shards_hold_at_most_the_given_lines(spark, scratch):
+    rows = spark.range(25).select(F.col("id"), F.lit("n").alias("name"), F.lit("e").alias("email"),
+                                  F.lit(None).cast("timestamp_ntz").alias("created_at"),
+                                  F.lit(None).cast("timestamp_ntz").alias("updated_at")).coalesce(1)
+    folder = lake.write_snapshot(rows, scratch, "u", datetime(2025, 1, 25), max_records=10)
+    shards = sorted(f for f in os.listdir(folder) if f.endswith(".json"))
+    sizes = [sum(1 for _ in open(f"{folder}/{f}")) for f in shards]
+    assert sizes == [10, 10, 5]
