@@ -19,6 +19,8 @@ CASES = [
     (T.duration_outliers, T.DURATION_OUTLIERS_SQL),
     (T.queue_wait_times, T.QUEUE_WAIT_TIMES_SQL),
     (T.stuck_task_report, T.STUCK_TASK_REPORT_SQL),
+    (T.host_hourly_load, T.HOST_HOURLY_LOAD_SQL),
+    (T.pipeline_run_summary, T.PIPELINE_RUN_SUMMARY_SQL),
 ]
 
 

@@ -475,3 +475,71 @@ def stuck_task_report(
         "latest_ts",
         (seconds_between(F.col("latest_ts"), Z.ntz(as_of)) / 3600).alias("hours_stuck"),
     )
+
+
+HOST_HOURLY_LOAD_SQL = """
+SELECT hostname, date_trunc('hour', ts) AS hour,
+       count(DISTINCT (pipeline_id, task_id, run_id, try_number)) AS tries, count(DISTINCT pipeline_id) AS pipelines
+FROM task_runs WHERE state = 'running' AND hostname IS NOT NULL GROUP BY ALL
+"""
+
+
+def host_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct task tries reported running on each worker host per UTC hour, and how many
+    pipelines they belong to: a per-host view of the load the backlog figures size."""
+    running = task_runs(spark, tables_dir).filter((F.col("state") == "running") & F.col("hostname").isNotNull())
+    tries = running.select(
+        "hostname", Z.floor_minutes(F.col("ts"), 60).alias("hour"), "pipeline_id", "task_id", "run_id", "try_number"
+    ).distinct()
+    return tries.groupBy("hostname", "hour").agg(
+        F.count(F.lit(1)).alias("tries"), F.count_distinct("pipeline_id").alias("pipelines")
+    )
+
+
+PIPELINE_RUN_SUMMARY_SQL = """
+WITH r AS (
+  SELECT pipeline_id, run_id, min(ts) AS started_at, max(ts) AS ended_at,
+         count(DISTINCT task_id) AS tasks, count(DISTINCT event_id) AS events
+  FROM task_runs GROUP BY ALL),
+l AS (
+  SELECT pipeline_id, run_id, task_id, state,
+         row_number() OVER (PARTITION BY pipeline_id, run_id, task_id ORDER BY ts DESC, event_id DESC) AS rn
+  FROM (SELECT DISTINCT * FROM task_runs WHERE state IS NOT NULL)),
+s AS (
+  SELECT pipeline_id, run_id,
+    CASE WHEN bool_or(state IN ('failed', 'upstream_failed')) THEN 'failed'
+         WHEN bool_or(state IN ('queued', 'running', 'up_for_retry')) THEN 'running'
+         WHEN bool_and(state IN ('success', 'skipped')) THEN 'success' ELSE 'unknown' END AS status
+  FROM l WHERE rn = 1 GROUP BY ALL)
+SELECT r.pipeline_id, r.run_id, r.started_at, r.ended_at, epoch_us(r.ended_at - r.started_at) / 1e6 AS span_s,
+       r.tasks, r.events, coalesce(s.status, 'unknown') AS status
+FROM r LEFT JOIN s USING (pipeline_id, run_id)
+"""
+
+
+def pipeline_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per pipeline run: first and last event, span, tasks, events, and a status rolled up
+    from each task's latest state in the run (failed, running, success, else unknown)."""
+    events = task_runs(spark, tables_dir)
+    spans = events.groupBy("pipeline_id", "run_id").agg(
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        F.count_distinct("task_id").alias("tasks"),
+        F.count_distinct("event_id").alias("events"),
+    )
+    per_task = events.filter(F.col("state").isNotNull()).groupBy("pipeline_id", "run_id", "task_id").agg(
+        latest_struct(["ts", "event_id"], ["state"]).alias("l")
+    )
+    statuses = rollup_status(
+        per_task.select("pipeline_id", F.col("run_id").alias("interval_start"), F.col("l.state").alias("latest_state"))
+    ).select("pipeline_id", F.col("interval_start").alias("run_id"), "status")
+    return spans.join(statuses, ["pipeline_id", "run_id"], "left").select(
+        "pipeline_id",
+        "run_id",
+        "started_at",
+        "ended_at",
+        seconds_between(F.col("started_at"), F.col("ended_at")).alias("span_s"),
+        "tasks",
+        "events",
+        F.coalesce(F.col("status"), F.lit("unknown")).alias("status"),
+    )
