@@ -44,3 +44,20 @@ def test_inferred_load_reads_types_from_text(spark, scratch):
     inferred = lake.infer_snapshot(spark, f"{scratch}/lake", "o", datetime(2025, 1, 25))
     types = dict(inferred.dtypes)
     assert types["amount"] == "double" and types["id"] == "bigint" and types["status"] == "string"
+
+
+def test_snapshot_straight_from_jdbc(spark, small_dir, scratch):
+    from tidewater.plans.snapshots import jdbc_snapshot
+
+    # An embedded in-memory database of this process stands in for the relational source.
+    url = f"jdbc:derby:memory:snap{uuid.uuid4().hex[:8]};create=true"
+    orders = spark.read.parquet(f"{small_dir}/shop_orders.parquet")
+    orders.select(*[F.col(c).alias(c.upper()) for c in orders.columns]).write.option(
+        "createTableColumnTypes", "STATUS VARCHAR(64)"
+    ).jdbc(url, "SHOP_ORDERS", properties=DERBY)
+    out = jdbc_snapshot(
+        spark, url, "SHOP_ORDERS", ("ID", "AMOUNT", "STATUS", "USER_ID", "CREATED_AT", "UPDATED_AT"),
+        lake.ORDERS_SCHEMA, f"{scratch}/lake", f"{scratch}/wh", "orders",
+        partition_column="ID", num_partitions=3, properties=DERBY,
+    )
+    assert sorted(out.collect()) == sorted(orders.select(*lake.ORDERS_COLUMNS).collect())

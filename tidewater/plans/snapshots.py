@@ -12,9 +12,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidewater import config
 from tidewater.sources import lake, warehouse
+from tidewater.sources.jdbc import read_jdbc
 
 DEFAULT_INTERVAL = datetime(2025, 1, 25)
 DEFAULT_MAX_LINES = 1_000_000
@@ -93,3 +95,28 @@ def users_snapshot(
         interval_start,
         max_lines,
     )
+
+
+def jdbc_snapshot(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    columns: tuple[str, ...],
+    schema: str,
+    lake_root: str,
+    warehouse_root: str,
+    target: str,
+    interval_start: datetime = DEFAULT_INTERVAL,
+    partition_column: str | None = None,
+    num_partitions: int = 1,
+    properties: dict[str, str] | None = None,
+    max_lines: int | None = DEFAULT_MAX_LINES,
+) -> DataFrame:
+    """The daily copy straight from a relational database: a partitioned JDBC extract of
+    ``columns`` (named as the database stores them), staged and published like the other copies."""
+    source = read_jdbc(spark, url, table, partition_column, num_partitions, properties=properties)
+    declared = StructType.fromDDL(schema).fieldNames()
+    renamed = source.select(*[source[c].alias(n) for c, n in zip(columns, declared)])
+    return run_snapshot(
+        renamed, tuple(declared), schema, lake_root, table.lower(), warehouse_root, target, interval_start, max_lines
+    )
