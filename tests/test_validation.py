@@ -25,3 +25,15 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_small_tables(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
+
+
+@pytest.mark.parametrize("job,table", [(V.orders_violation_report, "shop_orders"), (V.users_violation_report, "app_users")])
+def test_reports_split_the_table(spark, odd_dir, scratch, job, table):
+    report = job(spark, odd_dir, output_dir=scratch)
+    source = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    clean = spark.read.parquet(f"{scratch}/clean")
+    assert sorted(quarantine.unionByName(clean).collect()) == sorted(source.collect())
+    flagged = {r.id for r in report.select("id").distinct().collect()}
+    assert flagged and not flagged & {r.id for r in clean.select("id").collect()}
+    assert {r.id for r in quarantine.select("id").collect()} == flagged
