@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from tidewater.plans import validation as V
@@ -33,7 +35,7 @@ def test_reports_split_the_table(spark, odd_dir, scratch, job, table):
     source = spark.read.parquet(f"{odd_dir}/{table}.parquet")
     quarantine = spark.read.parquet(f"{scratch}/quarantine")
     clean = spark.read.parquet(f"{scratch}/clean")
-    assert sorted(quarantine.unionByName(clean).collect()) == sorted(source.collect())
+    assert Counter(map(tuple, quarantine.unionByName(clean).collect())) == Counter(map(tuple, source.collect()))
     flagged = {r.id for r in report.select("id").distinct().collect()}
     assert flagged and not flagged & {r.id for r in clean.select("id").collect()}
     assert {r.id for r in quarantine.select("id").collect()} == flagged
