@@ -7,6 +7,7 @@ scan of the time column alone.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +42,18 @@ def purge(
     A failed rewrite leaves that table's previous version current. No archive of purged rows is kept.
     """
     cutoff = Z.retention_cutoff(as_of, months, zone)
-    results = []
-    for name, df in tables.items():
+
+    def purge_one(name: str) -> tuple[str, int, int, int]:
+        df = tables[name]
         c = F.col(time_columns[name])
         # Counted on the time column alone, before the rewrite reads the whole table.
         before, purged = df.agg(F.count(F.lit(1)), F.count(F.when(c < Z.ntz(cutoff), 1))).collect()[0]
         warehouse.publish(retain(df, time_columns[name], cutoff), warehouse_root, name)
-        results.append((name, int(before), int(purged), int(before) - int(purged)))
+        return name, int(before), int(purged), int(before) - int(purged)
+
+    # Tables are independent, so their rewrites run side by side; each is its own atomic publish.
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(tables)))) as pool:
+        results = list(pool.map(purge_one, list(tables)))
     return spark.createDataFrame(
         results, "table_name string, rows_before bigint, rows_purged bigint, rows_kept bigint"
     )
