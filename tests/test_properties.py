@@ -64,3 +64,24 @@ def test_cutoff_is_before_as_of_by_about_a_month():
         as_of = datetime(2024, 1, 1) + timedelta(days=n, hours=n % 24)
         gap = as_of - retention_cutoff(as_of)
         assert timedelta(days=28) <= gap <= timedelta(days=31)
+
+
+def test_labels_and_local_days(spark):
+    from datetime import date
+
+    from tidewater.functions import timezones as Z
+
+    assert Z.folder_label(date(2025, 1, 25)) == "2025-01-25T00-00-00"
+    assert Z.display_label(datetime(2025, 1, 25, 7, 8, 9)) == "2025-01-25 07:08:09"
+    rows = [(datetime(2025, 1, 24, 16, 59, 59, 999999),), (datetime(2025, 1, 24, 17, 0),)]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz")
+    out = df.select(
+        Z.local_date(F.col("ts")).alias("day"),
+        Z.interval_label(Z.to_local(F.col("ts"))).alias("label"),
+        Z.day_start_utc(Z.local_date(F.col("ts"))).alias("start"),
+        Z.floor_minutes(F.col("ts"), 10).alias("ten"),
+    ).collect()
+    assert [r.day for r in out] == [date(2025, 1, 24), date(2025, 1, 25)]
+    assert [r.label for r in out] == ["2025-01-24 23:59:59", "2025-01-25 00:00:00"]
+    assert [r.start for r in out] == [datetime(2025, 1, 23, 17), datetime(2025, 1, 24, 17)]
+    assert [r.ten for r in out] == [datetime(2025, 1, 24, 16, 50), datetime(2025, 1, 24, 17, 0)]

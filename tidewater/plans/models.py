@@ -84,7 +84,7 @@ def fit_failure_model(train: DataFrame) -> PipelineModel:
     weighted = train.withColumn(
         "weight", F.when(F.col("label") == 1.0, F.lit(0.5 / max(rate, 1e-9))).otherwise(F.lit(0.5 / max(1 - rate, 1e-9)))
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, maxIter=30)
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, maxIter=15)
     return Pipeline(stages=[*_featurizer(CATEGORIES, NUMBERS), model]).fit(weighted)
 
 
