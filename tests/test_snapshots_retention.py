@@ -104,3 +104,17 @@ def test_shards_hold_at_most_the_given_lines(spark, scratch):
     shards = sorted(f for f in os.listdir(folder) if f.endswith(".json"))
     sizes = [sum(1 for _ in open(f"{folder}/{f}")) for f in shards]
     assert sizes == [10, 10, 5]
+
+
+def test_history_reads_every_interval(spark, scratch):
+    rows = spark.range(4).select(F.col("id"), F.lit("n").alias("name"), F.lit("e").alias("email"),
+                                 F.lit(None).cast("timestamp_ntz").alias("created_at"),
+                                 F.lit(None).cast("timestamp_ntz").alias("updated_at"))
+    lake.write_snapshot(rows, scratch, "u", datetime(2025, 1, 25))
+    lake.write_snapshot(rows.limit(2), scratch, "u", datetime(2025, 1, 26))
+    history = lake.read_history(spark, scratch, "u", lake.USERS_SCHEMA)
+    counts = {r.interval_start: r["count"] for r in history.groupBy("interval_start").count().collect()}
+    assert counts == {datetime(2025, 1, 25): 4, datetime(2025, 1, 26): 2}
+    one = history.filter(F.col("interval_label") == "2025-01-26T00-00-00")
+    assert "PartitionFilters: [isnotnull(interval_start" in one._jdf.queryExecution().executedPlan().toString()
+    assert one.count() == 2
