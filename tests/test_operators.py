@@ -58,3 +58,9 @@ def test_latest_per_key_with_a_hot_key_and_nulls(spark):
     got = {r.k: r.v for r in latest_per_key(df, ["k"], ["a", "b"], ["v"]).collect()}
     expected = max((r for r in rows if r[0] == 1), key=lambda r: (r[1], -1 if r[2] is None else r[2]))
     assert got == {1: expected[3], 2: "only"}
+
+
+def test_percentiles_keep_a_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0)], "g string, v double")
+    got = {r.g: (r.n, r.p50) for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5}).collect()}
+    assert got == {None: (2, 2.0), "a": (1, 2.0)}

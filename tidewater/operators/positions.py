@@ -61,17 +61,20 @@ def exact_percentiles(
         stats = stats.withColumn(f"{name}__h", h).withColumn(
             f"{name}__lo", F.col("start") + F.floor(h).cast("long") - 1
         ).withColumn(f"{name}__hi", F.col("start") + F.ceil(h).cast("long") - 1)
-    wanted = stats.select(
-        F.explode(F.array(*[F.col(f"{q}__{s}") for q in quantiles for s in ("lo", "hi")])).alias("position")
-    ).distinct()
-    picked = ordered.join(wanted, "position", "left_semi").select("position", value)
-    out = stats
+    bounds = [F.col(f"{q}__{side}") for q in quantiles for side in ("lo", "hi")]
+    wanted = stats.select(*group, F.explode(F.array(*bounds)).alias("position")).distinct()
+    wanted = wanted.select("position", *group)
+    # Positions are unique, so this join is keyed evenly whatever the group sizes; it meets at
+    # most 2 * len(quantiles) rows per group.
+    picked = ordered.select("position", value).join(wanted, "position")
+    lookup = picked.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("position", value))).alias("__at"))
+    keyed = lookup.select(*[F.col(g).alias(f"__k{i}") for i, g in enumerate(group)], "__at")
+    # Null-safe, so that a null group key is a group like any other.
+    same = [stats[g].eqNullSafe(keyed[f"__k{i}"]) for i, g in enumerate(group)]
+    out = stats.join(keyed, same)
     for name in quantiles:
-        for side in ("lo", "hi"):
-            pick = picked.select(F.col("position").alias(f"{name}__{side}"), F.col(value).alias(f"{name}__{side}_v"))
-            out = out.join(pick, f"{name}__{side}", "left")
+        lo = F.element_at(F.col("__at"), F.col(f"{name}__lo"))
+        hi = F.element_at(F.col("__at"), F.col(f"{name}__hi"))
         frac = F.col(f"{name}__h") - F.floor(F.col(f"{name}__h"))
-        out = out.withColumn(
-            name, F.col(f"{name}__lo_v") + frac * (F.col(f"{name}__hi_v") - F.col(f"{name}__lo_v"))
-        )
+        out = out.withColumn(name, lo + frac * (hi - lo))
     return out.select(*group, "n", *quantiles.keys())
