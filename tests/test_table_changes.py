@@ -102,3 +102,38 @@ def test_row_sets_with_nulls_compare_equal(spark):
     df = spark.createDataFrame(rows, "snap string, id int, v int, t string")
     got = {(r.snap, r.id): r.change for r in changes(df.select("snap"), df, "snap", "id", ["v", "t"]).collect()}
     assert got == {("b", 2): "update", ("b", 3): "delete", ("b", 4): "insert"}
+
+
+def test_changes_match_set_comparison_with_a_hot_key(spark):
+    import random
+
+    from tidewater.operators.history import changes
+
+    rnd = random.Random(7)
+    labels = ["d1", "d2", "d3", "d4", "d5"]
+    rows = []
+    for snap in labels:
+        if snap == "d3":
+            continue  # an empty snapshot between full ones
+        for _ in range(300):
+            # Key 0 holds about a third of the rows; values repeat and may be null.
+            key = 0 if rnd.random() < 0.34 else rnd.randint(1, 40)
+            rows.append((snap, key, rnd.choice([None, 1, 2]), rnd.choice([None, "p", "q"])))
+    df = spark.createDataFrame(rows, "snap string, id int, v int, t string")
+    snaps = spark.createDataFrame([(s,) for s in labels], "snap string")
+    got = {(r.snap, r.id): r.change for r in changes(snaps, df, "snap", "id", ["v", "t"]).collect()}
+
+    sets = {s: {} for s in labels}
+    for snap, key, v, t in rows:
+        sets[snap].setdefault(key, set()).add((v, t))
+    expected = {}
+    for before, now in zip(labels, labels[1:]):
+        for key in sets[before].keys() | sets[now].keys():
+            if key not in sets[before]:
+                expected[(now, key)] = "insert"
+            elif key not in sets[now]:
+                expected[(now, key)] = "delete"
+            elif sets[before][key] != sets[now][key]:
+                expected[(now, key)] = "update"
+    assert got == expected
+    assert ("d3", 0) in got and ("d4", 0) in got

@@ -1,8 +1,8 @@
 """Change capture and type-2 history over a sequence of full snapshots.
 
 Snapshots are numbered by a window over the small table of snapshot labels (one row per
-snapshot). Row data is compared per ``(snapshot, key)`` through joins keyed on the key, so no
-task ever holds more than one key's rows of two snapshots.
+snapshot). Change capture compares snapshots by aggregation alone, so no key's rows are ever
+gathered into one task.
 """
 
 from __future__ import annotations
@@ -26,27 +26,38 @@ def changes(snapshots: DataFrame, rows: DataFrame, label: str, key: str, values:
 
     A key is updated when its set of distinct rows differs between the two snapshots (nulls
     compare equal). ``snapshots`` lists every snapshot, including ones without rows.
+
+    Each row stands once as "now" at its own snapshot and once as "before" at the next one. A row
+    seen on one side only makes its key differ. Both steps are aggregations combined map-side,
+    so repeated rows fold away early and a key with very many rows is spread by their values.
     """
     seq = numbered(snapshots, label)
-    sets = (
+    sides = F.explode(
+        F.array(
+            F.struct(F.when(F.col("seq") > 1, F.col(label)).alias("at"), F.lit(1).alias("side")),
+            F.struct(F.col("next_label").alias("at"), F.lit(2).alias("side")),
+        )
+    )
+    placed = (
         rows.select(label, key, *values)
-        .distinct()
-        .groupBy(label, key)
-        .agg(F.sort_array(F.collect_list(F.struct(*values))).alias("rows"))
+        .join(seq, label)
+        .select(key, *values, sides.alias("__s"))
+        .filter(F.col("__s.at").isNotNull())
     )
-    current = sets.join(seq.filter(F.col("seq") > 1).select(label), label).select(
-        F.col(label).alias("__at"), key, F.col("rows").alias("now")
+    per_row = placed.groupBy(F.col("__s.at").alias("__at"), key, *values).agg(
+        F.min("__s.side").alias("__first"), F.max("__s.side").alias("__last")
     )
-    previous = sets.join(seq.filter(F.col("next_label").isNotNull()), label).select(
-        F.col("next_label").alias("__at"), key, F.col("rows").alias("before")
+    per_key = per_row.groupBy("__at", key).agg(
+        F.max(F.col("__first") == 1).alias("__now"),
+        F.max(F.col("__last") == 2).alias("__before"),
+        F.max(F.col("__first") == F.col("__last")).alias("__differs"),
     )
-    both = current.join(previous, ["__at", key], "full")
     change = (
-        F.when(F.col("before").isNull(), "insert")
-        .when(F.col("now").isNull(), "delete")
-        .when(~F.col("now").eqNullSafe(F.col("before")), "update")
+        F.when(~F.col("__before"), "insert")
+        .when(~F.col("__now"), "delete")
+        .when(F.col("__differs"), "update")
     )
-    return both.select(F.col("__at").alias(label), key, change.alias("change")).filter(F.col("change").isNotNull())
+    return per_key.select(F.col("__at").alias(label), key, change.alias("change")).filter(F.col("change").isNotNull())
 
 
 def validity_runs(snapshots: DataFrame, rows: DataFrame, label: str, key: str, values: Sequence[str]) -> DataFrame:
