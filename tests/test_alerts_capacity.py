@@ -4,6 +4,7 @@ import pytest
 
 from tidewater.plans import alerts as A
 from tidewater.plans import capacity as K
+from tidewater.plans.task_history import task_runs
 from tests.oracle import assert_same
 
 CASES = [
@@ -45,10 +46,8 @@ def test_payload_shape(spark, odd_dir):
     assert [f["short"] for f in fields] == [True, True, True, True, False]
 
 
-def test_empty_table_sizes_to_zero(spark, scratch):
-    from tidewater.plans.task_history import task_runs
-
-    empty = task_runs(spark, f"{__import__('os').environ['TEST_DATA_DIR']}/sf0.001").limit(0)
+def test_empty_table_sizes_to_zero(spark, scratch, small_dir):
+    empty = task_runs(spark, small_dir).limit(0)
     empty.write.parquet(f"{scratch}/task_runs.parquet")
     assert K.backlog_worker_capacity(spark, scratch).collect()[0].asDict() == {"open_tasks": 0, "workers": 0}
     assert K.backlog_trigger_capacity(spark, scratch).collect()[0].asDict() == {"rows": 0, "triggerers": 0}
