@@ -61,3 +61,35 @@ def test_compacted_log_reads_the_same(spark, odd_dir, scratch):
     state = St.streaming_task_state(spark, feed, work, max_files_per_trigger=1)
     expected = task_history.latest_states(events)
     assert sorted(state.collect()) == sorted(expected.select(*state.columns).collect())
+
+
+def test_bounded_dedup_drops_repeats_within_horizon_and_late_events(spark, scratch):
+    # Made-up failed events; each list is one feed file, taken one per micro-batch.
+    schema = St.TASK_RUNS_SCHEMA
+    t = "timestamp_ntz"
+    first = [(1, "10:00"), (2, "12:00"), (1, "10:00")]
+    second = [(2, "12:00"), (4, "12:30")]
+    third = [(3, "09:00"), (5, "12:45")]
+    feed = f"{scratch}/bounded_feed"
+    os.makedirs(feed, exist_ok=True)
+    for name, rows in (("task_runs_1", first), ("task_runs_2", second), ("task_runs_3", third)):
+        staging = f"{scratch}/bounded_staging_{name}"
+        frame = spark.createDataFrame([(i, f"2024-03-01 {hm}:00") for i, hm in rows], "event_id bigint, ts string")
+        full = frame.select(
+            *[
+                F.col("event_id") if c == "event_id"
+                else F.col("ts").cast(t).alias("ts") if c == "ts"
+                else F.lit("failed").alias("state") if c == "state"
+                else F.lit(None).cast(ty).alias(c)
+                for c, ty in (f.strip().split(" ", 1) for f in schema.split(","))
+            ]
+        )
+        full.coalesce(1).write.parquet(staging)
+        [f] = [p for p in os.listdir(staging) if p.endswith(".parquet")]
+        shutil.move(f"{staging}/{f}", f"{feed}/{name}.parquet")
+    sent = St.streaming_failure_alerts(
+        spark, feed, f"{scratch}/bounded_work", max_files_per_trigger=1, dedup_horizon="1 hour"
+    )
+    # Event 2 comes again while still inside the horizon; event 3 arrives after the watermark has
+    # passed 11:00 (late rows are judged against the watermark of the batch before).
+    assert sorted(r.event_id for r in sent.collect()) == [1, 2, 4, 5]

@@ -87,10 +87,30 @@ def _start(df_writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def failure_alert_stream(events: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def failure_alert_stream(
+    events: DataFrame, sink: str, checkpoint: str, once: bool = True, dedup_horizon: str | None = None
+) -> StreamingQuery:
     """Append one alert per distinct failed event to a Parquet sink (exactly once through the
-    sink's commit log and the checkpoint)."""
-    failed = events.filter(F.col("state") == "failed").dropDuplicates(["event_id"])
+    sink's commit log and the checkpoint).
+
+    Without ``dedup_horizon`` every ``event_id`` ever seen stays in the deduplication state. With
+    it (an interval such as ``"2 hours"``) the state only covers event times within that horizon of
+    the newest event, so it stays bounded on an endless feed. A re-delivery inside the horizon
+    meets its key in the state; a later one is behind the watermark and dropped as late. The cost:
+    a first delivery whose event time is already behind the watermark is dropped too.
+    """
+    failed = events.filter(F.col("state") == "failed")
+    if dedup_horizon is None:
+        failed = failed.dropDuplicates(["event_id"])
+    else:
+        # Watermarks need a zoned timestamp; read the zone-free ``ts`` as UTC so the horizon does
+        # not depend on the session time zone.
+        event_time = F.timestamp_seconds(F.unix_timestamp(F.col("ts")))
+        failed = (
+            failed.withColumn("event_time", event_time)
+            .withWatermark("event_time", dedup_horizon)
+            .dropDuplicatesWithinWatermark(["event_id"])
+        )
     writer = failure_alert_rows(failed).writeStream.format("parquet").option("path", sink).outputMode("append")
     return _start(writer, checkpoint, once)
 
@@ -189,12 +209,16 @@ def _work(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
 
 
 def streaming_failure_alerts(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    dedup_horizon: str | None = None,
 ) -> DataFrame:
     """Run the failure-alert stream over ``task_runs`` until it has caught up; returns the sink."""
     work = _work(spark, work_dir, "alert-stream")
     events = file_stream(spark, tables_dir, "task_runs*.parquet", TASK_RUNS_SCHEMA, max_files_per_trigger)
-    failure_alert_stream(events, f"{work}/alerts", f"{work}/checkpoint").awaitTermination()
+    failure_alert_stream(events, f"{work}/alerts", f"{work}/checkpoint", dedup_horizon=dedup_horizon).awaitTermination()
     return spark.read.parquet(f"{work}/alerts")
 
 
