@@ -63,33 +63,58 @@ def test_compacted_log_reads_the_same(spark, odd_dir, scratch):
     assert sorted(state.collect()) == sorted(expected.select(*state.columns).collect())
 
 
-def test_bounded_dedup_drops_repeats_within_horizon_and_late_events(spark, scratch):
-    # Made-up failed events; each list is one feed file, taken one per micro-batch.
-    schema = St.TASK_RUNS_SCHEMA
-    t = "timestamp_ntz"
-    first = [(1, "10:00"), (2, "12:00"), (1, "10:00")]
-    second = [(2, "12:00"), (4, "12:30")]
-    third = [(3, "09:00"), (5, "12:45")]
-    feed = f"{scratch}/bounded_feed"
+def _event_feed(spark, scratch, name, batches):
+    """Write each list of ``(event_id, "HH:MM", state)`` rows as one feed file of one task
+    interval; the files are taken one per micro-batch."""
+    feed = f"{scratch}/{name}_feed"
     os.makedirs(feed, exist_ok=True)
-    for name, rows in (("task_runs_1", first), ("task_runs_2", second), ("task_runs_3", third)):
-        staging = f"{scratch}/bounded_staging_{name}"
-        frame = spark.createDataFrame([(i, f"2024-03-01 {hm}:00") for i, hm in rows], "event_id bigint, ts string")
-        full = frame.select(
-            *[
-                F.col("event_id") if c == "event_id"
-                else F.col("ts").cast(t).alias("ts") if c == "ts"
-                else F.lit("failed").alias("state") if c == "state"
-                else F.lit(None).cast(ty).alias(c)
-                for c, ty in (f.strip().split(" ", 1) for f in schema.split(","))
-            ]
+    given = {
+        "event_id": F.col("event_id"),
+        "ts": F.col("ts").cast("timestamp_ntz"),
+        "state": F.col("state"),
+        "pipeline_id": F.lit("p1"),
+        "task_id": F.lit("t1"),
+        "interval_start": F.lit("2024-03-01 00:00:00").cast("timestamp_ntz"),
+    }
+    for number, rows in enumerate(batches, start=1):
+        staging = f"{scratch}/{name}_staging_{number}"
+        frame = spark.createDataFrame(
+            [(i, f"2024-03-01 {hm}:00", state) for i, hm, state in rows], "event_id bigint, ts string, state string"
         )
+        columns = (f.strip().split(" ", 1) for f in St.TASK_RUNS_SCHEMA.split(","))
+        full = frame.select(*[given.get(c, F.lit(None)).cast(ty).alias(c) for c, ty in columns])
         full.coalesce(1).write.parquet(staging)
         [f] = [p for p in os.listdir(staging) if p.endswith(".parquet")]
-        shutil.move(f"{staging}/{f}", f"{feed}/{name}.parquet")
+        shutil.move(f"{staging}/{f}", f"{feed}/task_runs_{number}.parquet")
+    return feed
+
+
+def test_bounded_dedup_drops_repeats_within_horizon_and_late_events(spark, scratch):
+    # Made-up failed events.
+    first = [(1, "10:00", "failed"), (2, "12:00", "failed"), (1, "10:00", "failed")]
+    second = [(2, "12:00", "failed"), (4, "12:30", "failed")]
+    third = [(3, "09:00", "failed"), (5, "12:45", "failed")]
+    feed = _event_feed(spark, scratch, "bounded", [first, second, third])
     sent = St.streaming_failure_alerts(
         spark, feed, f"{scratch}/bounded_work", max_files_per_trigger=1, dedup_horizon="1 hour"
     )
     # Event 2 comes again while still inside the horizon; event 3 arrives after the watermark has
     # passed 11:00 (late rows are judged against the watermark of the batch before).
     assert sorted(r.event_id for r in sent.collect()) == [1, 2, 4, 5]
+
+
+def test_bounded_task_state_ignores_repeats_and_late_events(spark, scratch):
+    # Made-up events of one task interval; event 2 is re-delivered inside the horizon and event 3
+    # arrives after the watermark has passed it.
+    first = [(1, "10:00", "queued"), (2, "12:00", "running")]
+    second = [(2, "12:00", "running"), (4, "12:30", "failed")]
+    third = [(3, "09:00", "queued"), (5, "12:45", "success")]
+    feed = _event_feed(spark, scratch, "bounded_state", [first, second, third])
+    bounded = St.streaming_task_state(
+        spark, feed, f"{scratch}/bounded_state_work", max_files_per_trigger=1, dedup_horizon="1 hour"
+    ).collect()
+    unbounded = St.streaming_task_state(spark, feed, f"{scratch}/unbounded_state_work", max_files_per_trigger=1).collect()
+    [row] = bounded
+    assert (row.latest_state, row.event_id, row.events) == ("success", 5, 4)
+    [row] = unbounded
+    assert (row.latest_state, row.event_id, row.events) == ("success", 5, 5)
