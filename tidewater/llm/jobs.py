@@ -1,4 +1,4 @@
-"""Ready-made corpus queries: each reads a folder of Parquet tables and returns one row per result."""
+"""Ready-made corpus queries: each reads a folder of Parquet tables and works on whole texts."""
 
 from __future__ import annotations
 
@@ -6,9 +6,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import config
-from tidewater.llm import balanced_shards, prefix_bpe, source_mix
+from tidewater.llm import (
+    balanced_shards,
+    cross_entropy,
+    lexicon_fingerprint,
+    license_index,
+    overlap_join,
+    prefix_bpe,
+    quality_trees,
+    source_mix,
+    token_records,
+    vector_forest,
+)
 
 SHARDS = 40
+GOOD_FROM = 0.3
+"""Least score of a document that counts as good: low, since losing clean text costs more than keeping some junk."""
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more."""
+    return vector_forest.linked_vectors(config.read_table(spark, tables_dir, "embeddings"))
+
+
+def domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much closer each document is to those labelled good and not toxic than to the whole corpus."""
+    docs = config.read_table(spark, tables_dir, "documents")
+    wanted = config.read_table(spark, tables_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
+    target = cross_entropy.count_trigrams(docs.join(wanted, "doc_id", "left_semi"))
+    return cross_entropy.score_texts(docs, target, cross_entropy.count_trigrams(docs))
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles overlap by 85 % or more."""
+    return overlap_join.similar_documents(config.read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned without the fifth of the labels that is held out."""
+    docs = config.read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = config.read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = quality_trees.score_quality(docs.select("doc_id", "text"), quality_trees.train_quality_model(docs, labels))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A mixture of the documents in which every source has the same share of bytes."""
+    return source_mix.mix_sources(config.read_table(spark, tables_dir, "documents"))
+
+
+def record_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as binary token records with an offset index; returns what the files hold."""
+    folder = config.fresh_dir(spark, "token-records")
+    width = token_records.write_token_records(config.read_table(spark, tables_dir, "documents"), f"{folder}/records")
+    index = token_records.write_index(spark, f"{folder}/records", f"{folder}/index", width)
+    return index.select("doc_id", "start", "n_tokens", "ids_crc32", "path", "offset", "bytes")
+
+
+def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a half-replaced version, to see how well they hold."""
+    docs = config.read_table(spark, tables_dir, "documents")
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return lexicon_fingerprint.compare_with_edits(docs, lexicon_fingerprint.lexicon_band(docs), ranges)
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and digests of every document's byte-level BPE ids and of the bytes they decode to."""
+    return prefix_bpe.digest_round_trip(config.read_table(spark, tables_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names, and where."""
+    docs = config.read_table(spark, tables_dir, "documents")
+    return license_index.scan_licenses(docs, license_index.LicenseIndex(license_index.document_counts(docs)))
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,14 +100,3 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balanced_shards.assign_shards(slim, "text_key", "doc_id", "size", SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
-
-
-def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A mixture of the documents in which every source has the same share of bytes."""
-    return source_mix.mix_sources(config.read_table(spark, tables_dir, "documents"))
-
-
-def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token count and digests of every document's byte-level BPE ids and of the bytes they decode to."""
-    docs = config.read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return prefix_bpe.digest_encoding(prefix_bpe.encode_documents(docs))

@@ -15,10 +15,10 @@ from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 
-import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.chunked_text import PieceEncoder
@@ -40,7 +40,7 @@ class Vocabulary:
             if len(token) > 2:
                 sizes.setdefault(token[-3:], set()).add(len(token))
         self.sizes = {tail: (*sorted(found, reverse=True), 2, 1) for tail, found in sizes.items()}
-        self._beside: dict[tuple[int, int], bool] = {}
+        self._beside: dict[int, bool] = {}
         self._halves: dict[int, tuple[int, int]] = {}
         self._merged: dict[tuple[int, int], int] = {}
         for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
@@ -70,9 +70,6 @@ class Vocabulary:
         Undo the merges of both tokens from the latest back. The border holds unless some pair
         across it would have merged before the merge that took one of the pair away.
         """
-        known = self._beside.get((left, right))
-        if known is not None:
-            return known
         a, b, limit, holds = left, right, 1 << 62, True
         while True:
             rank = self._merged.get((a, b))
@@ -92,9 +89,9 @@ class Vocabulary:
                 limit, a = first, self._halves[first][1]
             else:
                 limit, b = first + 1, self._halves[first][0]
-        if len(self._beside) > 2_000_000:
+        if len(self._beside) > 500_000:
             self._beside.clear()
-        self._beside[left, right] = holds
+        self._beside[left << 32 | right] = holds
         return holds
 
 
@@ -110,7 +107,7 @@ class Vocabulary:
                     continue
                 if n < end:
                     left = last[end - n - 1]
-                    holds = known.get((left, token))
+                    holds = known.get(left << 32 | token)
                     if not (self.beside(left, token) if holds is None else holds):
                         continue
                 last.append(token)
@@ -168,23 +165,47 @@ class PrefixEncoding:
         return trace(self._last, self._size)
 
 
-@lru_cache(maxsize=2)
-def _codec(content: bytes) -> tuple[PieceEncoder, Vocabulary]:
-    vocabulary = Vocabulary.parse(content)
-    split = regex.compile(SPLIT_PATTERN).findall
+class Codec:
+    """Encoder and decoder of whole texts. Remembers the ids of up to ``words`` split matches."""
+
+    def __init__(self, vocabulary: Vocabulary, words: int = 250_000):
+        self.vocabulary = vocabulary
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._words: dict[str, bytes] = {}
+        self._limit = words
+        self.encode = PieceEncoder(self._encode_pieces, 400_000)
 
-    def encode(parts: list[str]) -> Iterator[bytes]:
+    def _encode_pieces(self, parts: list[str]) -> Iterator[bytes]:
+        words, split, extend = self._words, self._split, self.vocabulary.extend
+        if len(words) > self._limit:
+            words.clear()
         for part in parts:
-            ids: list[int] = []
+            found = []
             for match in split(part):
-                data = match.encode()
-                last: list[int] = []
-                size: list[int] = []
-                vocabulary.extend(data, last, size, len(data))
-                ids += trace(last, size)
-            yield array("I", ids).tobytes()
+                ids = words.get(match)
+                if ids is None:
+                    data = match.encode()
+                    last: list[int] = []
+                    size: list[int] = []
+                    extend(data, last, size, len(data))
+                    ids = words[match] = array("I", trace(last, size)).tobytes()
+                found.append(ids)
+            yield found[0] if len(found) == 1 else b"".join(found)
+
+    def decode(self, packed: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        return b"".join(map(self.vocabulary.tokens.__getitem__, array("I", packed)))
+
+
+@lru_cache(maxsize=2)
+def codec(content: bytes) -> Codec:
+    """The codec of a rank file's content, made once per Python process."""
+    return Codec(Vocabulary.parse(content))
+
 
-    return PieceEncoder(encode), vocabulary
+def _sent(spark: SparkSession, ranks_file: str | None) -> Broadcast:
+    with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as f:
+        return spark.sparkContext.broadcast(f.read())
 
 
 def encode_documents(docs: DataFrame, text: str = "text", ranks_file: str | None = None, ids: str = "ids") -> DataFrame:
@@ -194,47 +215,40 @@ def encode_documents(docs: DataFrame, text: str = "text", ranks_file: str | None
     text has no ids. Other columns are kept; one named like ``ids`` is replaced. ``ranks_file``
     is read on the driver and sent along; by default it lies in the folder ``TOKENIZER_DIR``.
     """
-    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    with open(path, "rb") as f:
-        content = docs.sparkSession.sparkContext.broadcast(f.read())
+    content = _sent(docs.sparkSession, ranks_file)
     kept = docs.drop(ids)
     at = kept.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = _codec(content.value)
+        encode = codec(content.value).encode
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                packed = pa.array(encoder(part.column(at).to_pylist()), pa.binary())
+                packed = pa.array(encode(part.column(at).to_pylist()), pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, packed], [*part.schema.names, ids])
 
     return kept.mapInArrow(run, kept.withColumn(ids, F.lit(b"")).schema)
 
 
-def decode_ids(packed: bytes, vocabulary: Vocabulary) -> bytes:
-    """The bytes that packed ids stand for."""
-    return b"".join(map(vocabulary.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
-
+def digest_round_trip(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ranks_file: str | None = None) -> DataFrame:
+    """Encode every whole text and decode its ids again, returning only digests of both.
 
-def digest_encoding(encoded: DataFrame, doc_id: str = "doc_id", ids: str = "ids", ranks_file: str | None = None) -> DataFrame:
-    """Per document its number of ids and SHA-256 digests of the ids and of the bytes they decode to."""
-    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    with open(path, "rb") as f:
-        content = encoded.sparkSession.sparkContext.broadcast(f.read())
+    One row per document: its id, number of token ids, and SHA-256 digests of the packed ids and of
+    the decoded bytes. Ids are made and digested in one step, since they take more room than the text.
+    """
+    content = _sent(docs.sparkSession, ranks_file)
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, vocabulary = _codec(content.value)
+        own = codec(content.value)
         for batch in batches:
-            packed = batch.column(1).to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([len(p) // 4 for p in packed], pa.int64()),
-                    pa.array([sha256(p).hexdigest() for p in packed]),
-                    pa.array([sha256(decode_ids(p, vocabulary)).hexdigest() for p in packed]),
-                ],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    schema = f"doc_id {encoded.schema[doc_id].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return encoded.select(doc_id, ids).mapInArrow(run, schema)
+            rows = []
+            for start in range(0, len(batch), 500):
+                for packed in own.encode(batch.column(1).slice(start, 500).to_pylist()):
+                    rows.append((len(packed) // 4, sha256(packed).hexdigest(), sha256(own.decode(packed)).hexdigest()))
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
+
+    kind = docs.schema[doc_id].dataType.simpleString()
+    schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return docs.select(doc_id, text).mapInArrow(run, schema)
