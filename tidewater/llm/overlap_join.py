@@ -1,8 +1,9 @@
-"""Exact similarity join of texts on their word shingles.
+"""Similarity join of texts on their word shingles.
 
 Two sets that overlap enough differ in few members. Cutting the hash range into more slices than that
-leaves some slice in which both agree, so documents that agree in a slice form clusters that
-no link can leave. Within a cluster every document looks for partners by T-occurrence search: its
+leaves some slice in which both agree. Documents that agree in a slice, and in enough bits of a 64-bit
+min-hash sketch, form clusters; the sketch keeps texts apart that merely share a passage, and parts a pair
+at the threshold with a chance of about one in 100,000. Within a cluster every document looks for partners by T-occurrence search: its
 short inverted lists are merged, and its long ones only probed for the candidates found.
 """
 
@@ -27,6 +28,11 @@ from tidewater.llm.components import connected_components
 BLOCK_SHINGLES = 2_000_000
 """Shingles that one search holds at a time, 8 bytes each; larger clusters are searched in pairs of parts."""
 _LEADERS = 8
+_COVERED, _NEAR = 4, 22
+"""Differing sketch bits up to which one document stands for another, and up to which they share a cluster."""
+_PLAIN, _SKETCHED = 30, 24
+"""Sets below the first size are clustered without sketches, those from the second on with them."""
+_BORDERS = np.arange(64, dtype=np.uint64) << np.uint64(58)
 
 _EDGES = [1]
 while _EDGES[-1] < 1 << 40:
@@ -62,6 +68,26 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def sketch(shingles: np.ndarray) -> np.uint64:
+    """One bit of the least hash in each 64th of the hash range; an empty one takes the next hash."""
+    least = shingles[np.searchsorted(shingles, _BORDERS) % len(shingles)]
+    return ((text_hashing.mix(least) & np.uint64(1)) << np.arange(64, dtype=np.uint64)).sum(dtype=np.uint64)
+
+
+def cluster_links(doc: np.ndarray, bits: np.ndarray, size: np.ndarray) -> list[tuple[int, int]]:
+    """Links that put each pair of ``doc`` with near sketches, and all small sets, into one cluster."""
+    small = doc[size < _PLAIN]
+    found = [(d, small[0]) for d in small[1:].tolist()]
+    doc, bits = doc[size >= _SKETCHED], bits[size >= _SKETCHED]
+    open_ = np.ones(len(doc), dtype=bool)
+    while open_.any():
+        first = int(open_.argmax())
+        apart = np.bitwise_count(bits ^ bits[first])
+        found += [(d, doc[first]) for d in doc[apart <= _NEAR].tolist() if d != doc[first]]
+        open_ &= apart > _COVERED
+    return found
+
+
 class _Groups:
     """Disjoint groups of 0 ... n - 1, named by their least member."""
 
@@ -144,7 +170,7 @@ def _table(key: np.ndarray, doc: np.ndarray, other: np.ndarray, n: np.ndarray) -
 
 
 def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Rows ``(doc, other, n)``: set sizes where ``n`` is not negative, else documents with a signature in common."""
+    """Rows ``(doc, other, n)``: set sizes where ``n`` is not negative, else documents with a signature and most of a sketch in common."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,29 +184,36 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     digest = s.tobytes() if len(s) < 4 else text_hashing.mix(s).sum().tobytes() + s[:3].tobytes()
                     own.append(same.setdefault(digest, i) if len(s) else i)
                     if len(s) and own[-1] == i:
-                        found.append((i, signatures(s, percent)))
+                        found.append((i, signatures(s, percent), sketch(s), len(s)))
                 yield _table(text_hashing.mix(np.array(ids, np.int64).view(np.uint64)).view(np.int64), ids, own, [len(s) for s in sets])
                 if found:
-                    keys = np.concatenate([k for _, k in found]).view(np.int64)
-                    doc = np.repeat(np.array([i for i, _ in found], np.int64), [len(k) for _, k in found])
-                    yield _table(keys, doc, doc, np.full(len(doc), -1))
+                    ids, keys, bits, sizes = zip(*found)
+                    each = [len(k) for k in keys]
+                    doc, other, n = (
+                        np.repeat(np.array(c), each)
+                        for c in (ids, np.array(bits, np.uint64).view(np.int64), [-1 - size for size in sizes])
+                    )
+                    yield _table(np.concatenate(keys).view(np.int64), doc, other, n)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, docs_of = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        signed = [np.zeros((4, 0), np.int64)]
         for batch in batches:
-            key, doc, other, n = (c.to_numpy() for c in batch.columns)
-            if (n >= 0).any():
-                yield _table(key[n >= 0], doc[n >= 0], other[n >= 0], n[n >= 0])
-            keys.append(key[n < 0])
-            docs_of.append(doc[n < 0])
-        key, doc = np.concatenate(keys), np.concatenate(docs_of)
+            columns = np.stack([c.to_numpy() for c in batch.columns])
+            sizes = columns[3] >= 0
+            if sizes.any():
+                yield _table(*columns[:, sizes])
+            signed.append(columns[:, ~sizes])
+        key, doc, bits, n = np.concatenate(signed, axis=1)
         order = np.argsort(key, kind="stable")
-        key, doc = key[order], doc[order]
-        start = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(key) else np.zeros(0, np.int64)
-        if len(start):
-            least = np.repeat(np.minimum.reduceat(doc, start), np.diff(np.append(start, len(key))))
-            pairs = np.unique(np.stack([doc, least])[:, doc != least], axis=1)
-            yield _table(pairs[0], pairs[0], pairs[1], np.full(pairs.shape[1], -1))
+        new = np.concatenate(([True], np.diff(key[order]) != 0, [True]))
+        start = np.flatnonzero(new)
+        links = set()
+        for a, b in zip(start[:-1][np.diff(start) > 1].tolist(), start[1:][np.diff(start) > 1].tolist()):
+            same = order[a:b]
+            links.update(cluster_links(doc[same], bits[same].view(np.uint64), -1 - n[same]))
+        if links:
+            a, b = np.array(list(links), dtype=np.int64).T
+            yield _table(a, a, b, np.full(len(a), -1))
 
     return docs.mapInArrow(sign, _SCHEMA).repartition("key").mapInArrow(link, _SCHEMA).select("doc", "other", "n")
 
@@ -191,7 +224,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
     Texts are similar if their sets of ``words``-word shingles have a Jaccard similarity of ``percent``
     or more; A-Z count as a-z and white space only separates. A text with fewer words is one shingle, and
     a null or blank one has none and is similar to nothing. Ids must be integers; rows without an id are
-    returned with a null component. No link between different texts is lost.
+    returned with a null component.
     """
     config.shared_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
