@@ -89,32 +89,21 @@ def _event_feed(spark, scratch, name, batches):
     return feed
 
 
-def test_bounded_dedup_drops_repeats_within_horizon_and_late_events(spark, scratch):
-    # Made-up failed events.
+def test_events_that_arrive_late_for_the_first_time_are_alerted_once(spark, scratch):
+    # Made-up failed events; event 3 arrives long after later ones, and event 1 twice.
     first = [(1, "10:00", "failed"), (2, "12:00", "failed"), (1, "10:00", "failed")]
     second = [(2, "12:00", "failed"), (4, "12:30", "failed")]
-    third = [(3, "09:00", "failed"), (5, "12:45", "failed")]
-    feed = _event_feed(spark, scratch, "bounded", [first, second, third])
-    sent = St.streaming_failure_alerts(
-        spark, feed, f"{scratch}/bounded_work", max_files_per_trigger=1, dedup_horizon="1 hour"
-    )
-    # Event 2 comes again while still inside the horizon; event 3 arrives after the watermark has
-    # passed 11:00 (late rows are judged against the watermark of the batch before).
-    assert sorted(r.event_id for r in sent.collect()) == [1, 2, 4, 5]
-
-
-def test_bounded_task_state_ignores_repeats_and_late_events(spark, scratch):
-    # Made-up events of one task interval; event 2 is re-delivered inside the horizon and event 3
-    # arrives after the watermark has passed it.
+    third = [(3, "01:00", "failed"), (5, "12:45", "failed"), (1, "10:00", "failed")]
+    feed = _event_feed(spark, scratch, "late", [first, second, third])
+    sent = St.streaming_failure_alerts(spark, feed, f"{scratch}/late_work", max_files_per_trigger=1)
+    assert sorted(r.event_id for r in sent.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_task_state_counts_late_events_and_no_repeats(spark, scratch):
+    # Made-up events of one task interval.
     first = [(1, "10:00", "queued"), (2, "12:00", "running")]
     second = [(2, "12:00", "running"), (4, "12:30", "failed")]
     third = [(3, "09:00", "queued"), (5, "12:45", "success")]
-    feed = _event_feed(spark, scratch, "bounded_state", [first, second, third])
-    bounded = St.streaming_task_state(
-        spark, feed, f"{scratch}/bounded_state_work", max_files_per_trigger=1, dedup_horizon="1 hour"
-    ).collect()
-    unbounded = St.streaming_task_state(spark, feed, f"{scratch}/unbounded_state_work", max_files_per_trigger=1).collect()
-    [row] = bounded
-    assert (row.latest_state, row.event_id, row.events) == ("success", 5, 4)
-    [row] = unbounded
+    feed = _event_feed(spark, scratch, "late_state", [first, second, third])
+    [row] = St.streaming_task_state(spark, feed, f"{scratch}/late_state_work", max_files_per_trigger=1).collect()
     assert (row.latest_state, row.event_id, row.events) == ("success", 5, 5)

@@ -15,8 +15,16 @@ NUMBER_TYPES = ("BIGINT", "DOUBLE", "DECIMAL", "INT", "FLOAT", "SMALLINT", "TINY
 
 
 def parse(line: Column) -> Column:
-    """Variant value of a line; null when the text is not JSON."""
-    return F.try_parse_json(line)
+    """Variant value of a line; null when the text is not exactly one JSON value.
+
+    The parser stops after the first complete value, so text after it would go unnoticed. The line is
+    therefore read inside an object and inside an array, each with a member after it: text that closes
+    one of them early breaks the other.
+    """
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit(',"e":0}')))
+    in_array = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
+    alone = (F.try_variant_get(in_object, "$.e", "int") == 0) & (F.try_variant_get(in_array, "$[1]", "int") == 0)
+    return F.when(alone, F.try_parse_json(line))
 
 
 def is_object(value: Column) -> Column:

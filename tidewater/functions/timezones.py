@@ -59,7 +59,8 @@ def floor_minutes(ts: Column, minutes: int = 60) -> Column:
 
 def interval_label(ts_local: Column) -> Column:
     """Display label of an interval start, ``YYYY-MM-DD HH:MM:SS``."""
-    return F.date_format(ts_local, LABEL_FORMAT)
+    # Text of a zone-free timestamp: formatting would pass through the session's zone.
+    return F.substring(ts_local.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def label_to_timestamp(label: Column) -> Column:

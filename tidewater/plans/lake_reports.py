@@ -232,18 +232,21 @@ SELECT field,
 FROM g
 """
 
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def infer_field_types(lines: DataFrame) -> DataFrame:
     """``(field, inferred_type, nullable)`` over JSON-object lines, following the JSON value kinds."""
     objects = S.with_parsed(lines.filter(F.col("line").isNotNull())).filter("is_object")
     total = objects.count()
-    entries = objects.select(F.explode(F.try_variant_get("value", "$", "map<string,variant>")).alias("field", "v"))
+    # Numbers are judged by their text too: parsed, 12.0 is the same as 12.
+    texts = F.from_json("line", "map<string,string>").alias("texts")
+    entries = objects.select(texts, F.explode(F.try_variant_get("value", "$", "map<string,variant>")).alias("field", "v"))
     kind = F.schema_of_variant(F.col("v"))
     text = F.when(kind == "STRING", F.try_variant_get("v", "$", "string"))
-    is_int = (kind == "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
-    is_num = is_int | kind.startswith("DECIMAL") | (kind == "DOUBLE")
+    whole = ~F.coalesce(F.col("texts")[F.col("field")].rlike("[.eE]"), F.lit(False))
+    is_int = ((kind == "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")) & whole
+    is_num = (kind == "BIGINT") | kind.startswith("DECIMAL") | (kind == "DOUBLE")
     stats = entries.groupBy("field").agg(
         F.count(F.when(kind != "VOID", 1)).alias("vals"),
         F.count(F.when(is_int, 1)).alias("ints"),

@@ -302,7 +302,8 @@ def prior_max(events: DataFrame, order: str, value: str, block: int = BLOCK) ->
 
 
 def seconds_between(start, end):
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1e6)
+    """Seconds from one zone-free timestamp to another, the same in every session zone."""
+    return (end - start).cast("interval second").cast("decimal(20,6)").cast("double")
 
 
 def late_event_report(spark: SparkSession, tables_dir: str, threshold_s: float = 3600.0) -> DataFrame:

@@ -87,48 +87,29 @@ def _start(df_writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def distinct_events(events: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def distinct_events(events: DataFrame) -> DataFrame:
     """Drop re-delivered events by ``event_id``.
 
-    Without ``dedup_horizon`` every ``event_id`` ever seen stays in the deduplication state. With
-    it (an interval such as ``"2 hours"``) the state only covers event times within that horizon of
-    the newest event, so it stays bounded on an endless feed. A re-delivery inside the horizon
-    meets its key in the state; a later one is behind the watermark and dropped as late. The cost:
-    a first delivery whose event time is already behind the watermark is dropped too.
+    Every id ever seen stays in the state, since events may arrive, or arrive again, weeks late.
     """
-    if dedup_horizon is None:
-        return events.dropDuplicates(["event_id"])
-    # Watermarks need a zoned timestamp; read the zone-free ``ts`` as UTC so the horizon does not
-    # depend on the session time zone.
-    event_time = F.timestamp_seconds(F.unix_timestamp(F.col("ts")))
-    return (
-        events.withColumn("event_time", event_time)
-        .withWatermark("event_time", dedup_horizon)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
+    return events.dropDuplicates(["event_id"])
 
 
-def failure_alert_stream(
-    events: DataFrame, sink: str, checkpoint: str, once: bool = True, dedup_horizon: str | None = None
-) -> StreamingQuery:
+def failure_alert_stream(events: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append one alert per distinct failed event to a Parquet sink (exactly once through the
-    sink's commit log and the checkpoint). ``dedup_horizon`` bounds the deduplication state; see
-    :func:`distinct_events`.
+    sink's commit log and the checkpoint).
     """
-    failed = distinct_events(events.filter(F.col("state") == "failed"), dedup_horizon)
+    failed = distinct_events(events.filter(F.col("state") == "failed"))
     writer = failure_alert_rows(failed).writeStream.format("parquet").option("path", sink).outputMode("append")
     return _start(writer, checkpoint, once)
 
 
-def task_state_stream(
-    events: DataFrame, sink: str, checkpoint: str, once: bool = True, dedup_horizon: str | None = None
-) -> StreamingQuery:
+def task_state_stream(events: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep the latest state of every task interval; a late event with an older ``(ts, event_id)``
-    never replaces a newer one, because the state keeps the maximum. ``dedup_horizon`` bounds the
-    deduplication state; see :func:`distinct_events`."""
+    never replaces a newer one, because the state keeps the maximum.
     stated = events.filter(F.col("state").isNotNull() & F.col("interval_start").isNotNull())
     state = (
-        distinct_events(stated, dedup_horizon)
+        distinct_events(stated)
         .groupBy(*STATE_KEYS)
         .agg(F.max(F.struct("ts", "event_id", "state", "try_number")).alias("l"), F.count(F.lit(1)).alias("events"))
         .select(
@@ -221,12 +202,11 @@ def streaming_failure_alerts(
     tables_dir: str,
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = None,
 ) -> DataFrame:
     """Run the failure-alert stream over ``task_runs`` until it has caught up; returns the sink."""
     work = _work(spark, work_dir, "alert-stream")
     events = file_stream(spark, tables_dir, "task_runs*.parquet", TASK_RUNS_SCHEMA, max_files_per_trigger)
-    failure_alert_stream(events, f"{work}/alerts", f"{work}/checkpoint", dedup_horizon=dedup_horizon).awaitTermination()
+    failure_alert_stream(events, f"{work}/alerts", f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/alerts")
 
 
@@ -235,12 +215,11 @@ def streaming_task_state(
     tables_dir: str,
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = None,
 ) -> DataFrame:
     """Run the task-state stream over ``task_runs`` until it has caught up; returns the state table."""
     work = _work(spark, work_dir, "state-stream")
     events = file_stream(spark, tables_dir, "task_runs*.parquet", TASK_RUNS_SCHEMA, max_files_per_trigger)
-    task_state_stream(events, f"{work}/state", f"{work}/checkpoint", dedup_horizon=dedup_horizon).awaitTermination()
+    task_state_stream(events, f"{work}/state", f"{work}/checkpoint").awaitTermination()
     return read_upsert_log(spark, f"{work}/state", STATE_KEYS, STATE_VALUES)
 
 
