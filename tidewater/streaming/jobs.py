@@ -107,6 +107,7 @@ def failure_alert_stream(events: DataFrame, sink: str, checkpoint: str, once: bo
 def task_state_stream(events: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep the latest state of every task interval; a late event with an older ``(ts, event_id)``
     never replaces a newer one, because the state keeps the maximum.
+    """
     stated = events.filter(F.col("state").isNotNull() & F.col("interval_start").isNotNull())
     state = (
         distinct_events(stated)
