@@ -35,6 +35,16 @@ def test_percentiles_of_a_hot_group(spark):
         assert abs(p50 - _interp(vals, 0.5)) < 1e-9 and abs(p95 - _interp(vals, 0.95)) < 1e-9
 
 
+def test_percentiles_where_most_values_are_equal(spark):
+    rows = [("a", 0.0)] * 900 + [("a", float(i)) for i in range(1, 101)] + [("b", 5.0)] * 3
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    out = exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95, "top": 1.0})
+    got = {r.g: tuple(r)[1:] for r in out.collect()}
+    p95 = _interp([v for g, v in rows if g == "a"], 0.95)
+    assert got["b"] == (3, 5.0, 5.0, 5.0)
+    assert got["a"][:2] == (1000, 0.0) and abs(got["a"][2] - p95) < 1e-9 and got["a"][3] == 100.0
+
+
 def test_positions_are_dense_across_partitions(spark):
     df = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("k")).repartition(13)
     out = with_positions(df, ["k"], partitions=6)
@@ -43,9 +53,10 @@ def test_positions_are_dense_across_partitions(spark):
 
 def test_prior_max_over_many_blocks(spark):
     rnd = random.Random(3)
-    rows = [(i, rnd.randint(0, 10_000)) for i in range(0, 600, 2)]
+    # Sparse keys: the last ones are far from all others.
+    rows = [(i if i < 500 else i << 40, rnd.randint(0, 10_000)) for i in range(0, 600, 2)]
     df = spark.createDataFrame(rows, "event_id bigint, ts bigint")
-    got = {r.event_id: r.max_prior for r in prior_max(df, "event_id", "ts", block=16).collect()}
+    got = {r.event_id: r.max_prior for r in prior_max(df, "event_id", "ts", ranges=7).collect()}
     best = None
     for event_id, ts in rows:
         assert got[event_id] == best

@@ -1,7 +1,9 @@
+import os
 import uuid
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans.snapshots import run_snapshot
@@ -61,3 +63,19 @@ def test_snapshot_straight_from_jdbc(spark, small_dir, scratch):
         partition_column="ID", num_partitions=3, properties=DERBY,
     )
     assert sorted(out.collect()) == sorted(orders.select(*lake.ORDERS_COLUMNS).collect())
+
+
+@pytest.mark.parametrize("bad", ['{"id": 2}{"id": 3}', '{"id": 2} x', '{"id": 2}]', '{"id": 2},{"id": 3}', "[2]", '{"id": 2'])
+def test_a_line_that_is_not_one_object_fails_the_load(spark, scratch, bad):
+    day = datetime(2025, 1, 25)
+    folder = lake.snapshot_dir(scratch, "t", day)
+    os.makedirs(folder)
+    # Made-up lines; the second has brackets inside its text.
+    for name, lines in (("a", ['{"id": 1, "t": "x"}', '{"id": 4, "t": "} {[" }', ""]), ("b", [bad])):
+        with open(f"{folder}/{name}.json", "w") as out:
+            out.write("\n".join(lines))
+        if name == "a":
+            rows = lake.read_snapshot(spark, scratch, "t", day, "id bigint, t string")
+            assert sorted(rows.collect()) == [(1, "x"), (4, "} {[")]
+    with pytest.raises(Exception):
+        lake.read_snapshot(spark, scratch, "t", day, "id bigint, t string").collect()

@@ -107,3 +107,12 @@ def test_task_state_counts_late_events_and_no_repeats(spark, scratch):
     feed = _event_feed(spark, scratch, "late_state", [first, second, third])
     [row] = St.streaming_task_state(spark, feed, f"{scratch}/late_state_work", max_files_per_trigger=1).collect()
     assert (row.latest_state, row.event_id, row.events) == ("success", 5, 5)
+
+
+def test_objects_delivered_again_in_another_file_add_no_rows(spark, small_dir, scratch):
+    feed = f"{scratch}/again_feed"
+    os.makedirs(feed)
+    for number in (1, 2):
+        shutil.copy(f"{small_dir}/lake_objects.parquet", f"{feed}/lake_objects_{number}.parquet")
+    taken = St.streaming_lake_ingest(spark, feed, f"{scratch}/again_work", max_files_per_trigger=1)
+    assert taken.count() == lake_reports.snapshot_history_scan(spark, small_dir).count()

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import table_changes as C
+from tidewater.plans import validation
 from tidewater.sources import warehouse
 from tests.oracle import assert_same
 
@@ -14,6 +15,7 @@ CASES = [
     (C.fill_timestamp_defaults, C.FILL_TIMESTAMP_DEFAULTS_SQL),
     (C.insert_orders_batch, C.INSERT_ORDERS_BATCH_SQL),
     (C.cascade_delete_users, C.CASCADE_DELETE_USERS_SQL),
+    (C.table_reset, C.TABLE_RESET_SQL),
     (C.users_dedup_latest, C.USERS_DEDUP_LATEST_SQL),
     (C.snapshot_change_capture, C.SNAPSHOT_CHANGE_CAPTURE_SQL),
     (C.users_scd2_history, C.USERS_SCD2_HISTORY_SQL),
@@ -80,8 +82,8 @@ def test_rejected_batch_reports_rules(spark, odd_dir, scratch):
     out = C.insert_orders_batch(spark, odd_dir, output_dir=f"{scratch}/out")
     before = spark.read.parquet(f"{odd_dir}/shop_orders.parquet").count()
     rejections = {r.rule: r.rows for r in spark.read.parquet(f"{scratch}/out/rejections").collect()}
-    if rejections:
-        assert out.count() == before
+    assert rejections["user_missing"] > 0
+    assert out.count() == before
 
 
 def test_publish_together_is_all_or_nothing(spark, scratch):
@@ -93,6 +95,31 @@ def test_publish_together_is_all_or_nothing(spark, scratch):
     assert warehouse.read_table(spark, scratch, "b").count() == 3
 
 
+def test_tables_switch_together_or_not_at_all(spark, scratch, monkeypatch):
+    warehouse.publish_together({"a": spark.range(2), "b": spark.range(3)}, scratch)
+
+    def fail(*_):
+        raise OSError("made-up failure of the last step")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse.files, "create_marker", fail)
+        with pytest.raises(OSError):
+            warehouse.publish_together({"a": spark.range(9), "b": spark.range(9)}, scratch)
+    assert [warehouse.read_table(spark, scratch, t).count() for t in "ab"] == [2, 3]
+    warehouse.publish(spark.range(5), scratch, "a")
+    assert [warehouse.read_table(spark, scratch, t).count() for t in "ab"] == [5, 3]
+
+
+def test_reset_tables_break_no_rule_and_reset_to_themselves(spark, odd_dir, scratch):
+    assert_same(C.table_reset(spark, odd_dir, warehouse_root=f"{scratch}/first"), odd_dir, C.TABLE_RESET_SQL)
+    for new, old in (("users", "app_users"), ("orders", "shop_orders")):
+        warehouse.read_table(spark, f"{scratch}/first", new).write.parquet(f"{scratch}/{old}.parquet")
+    assert validation.user_violations(spark.read.parquet(f"{scratch}/app_users.parquet")).isEmpty()
+    again = C.table_reset(spark, scratch, warehouse_root=f"{scratch}/second")
+    assert sorted(again.collect()) == sorted(spark.read.parquet(f"{scratch}/shop_orders.parquet").collect())
+    assert C.table_reset(spark, odd_dir, reload=False).isEmpty()
+
+
 def test_row_sets_with_nulls_compare_equal(spark):
     from tidewater.operators.history import changes
 

@@ -16,6 +16,7 @@ CASES = [
     (T.late_event_report, T.LATE_EVENT_REPORT_SQL),
     (T.duplicate_event_report, T.DUPLICATE_EVENT_REPORT_SQL),
     (T.first_success_delay, T.FIRST_SUCCESS_DELAY_SQL),
+    (T.pipeline_sla_breaches, T.PIPELINE_SLA_BREACHES_SQL),
     (T.duration_outliers, T.DURATION_OUTLIERS_SQL),
     (T.queue_wait_times, T.QUEUE_WAIT_TIMES_SQL),
     (T.stuck_task_report, T.STUCK_TASK_REPORT_SQL),

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Code points that a shortened message keeps.
+MESSAGE_LIMIT = 140
+
 # Unicode White_Space: tab, line feed, vertical tab, form feed, carriage return, next line,
 # and every space separator (category Z).
 WHITE_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
@@ -19,7 +22,7 @@ def strip_white(c: Column) -> Column:
     return F.regexp_replace(c, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
 
 
-def shorten(c: Column, limit: int = 140, marker: str = "...") -> Column:
+def shorten(c: Column, limit: int = MESSAGE_LIMIT, marker: str = "...") -> Column:
     """Keep text up to ``limit`` code points; longer text keeps its first ``limit`` plus ``marker``."""
     return F.when(F.char_length(c) > limit, F.concat(F.substring(c, 1, limit), F.lit(marker))).otherwise(c)
 

@@ -29,6 +29,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     return agg.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
 
 
-def distinct_events(df: DataFrame, key: str = "event_id") -> DataFrame:
-    """One row per event id; rows sharing an id are delivered copies of one event."""
-    return df.dropDuplicates([key])
+def distinct_events(df: DataFrame) -> DataFrame:
+    """One row per event. Delivered copies of an event are equal, so whole rows are compared.
+
+    Select the columns that are needed, ``event_id`` among them, and shorten long text first: Spark then
+    removes copies with a hash aggregate, and only these columns cross the shuffle.
+    """
+    return df.distinct()

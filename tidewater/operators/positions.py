@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater import config
@@ -46,35 +46,58 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "position",
     )
 
 
+def with_ranges(df: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """Cut the rows into ranges of ``order`` with similar row counts, numbered upwards in ``__range``.
+
+    The result is checkpointed: borders come from sampling, so a recomputed row could change its range.
+    """
+    spark = df.sparkSession
+    config.shared_dir(spark)
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id()).checkpoint()
+
+
 def exact_percentiles(
     values: DataFrame, group: Sequence[str], value: str, quantiles: dict[str, float]
 ) -> DataFrame:
     """Linear-interpolation percentiles per group (position ``1 + q(n - 1)`` of the sorted values).
 
-    Each group's values are located by global position, so a group of any size is spread over
-    many tasks; only the two values around each wanted position are gathered per group.
+    Equal values are counted into one row before any sorting, so a frequent value costs no more than a
+    rare one. The counted values of a large group are spread over key ranges; positions are running
+    sums of the counts. Null values are left out, a null group is a group like any other.
     """
-    ordered = with_positions(values.select(*group, value), [*group, value])
-    stats = ordered.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min("position").alias("start"))
-    for name, q in quantiles.items():
-        h = F.lit(1.0) + F.lit(q) * (F.col("n") - 1)
-        stats = stats.withColumn(f"{name}__h", h).withColumn(
-            f"{name}__lo", F.col("start") + F.floor(h).cast("long") - 1
-        ).withColumn(f"{name}__hi", F.col("start") + F.ceil(h).cast("long") - 1)
-    bounds = [F.col(f"{q}__{side}") for q in quantiles for side in ("lo", "hi")]
-    wanted = stats.select(*group, F.explode(F.array(*bounds)).alias("position")).distinct()
-    wanted = wanted.select("position", *group)
-    # Positions are unique, so this join is keyed evenly whatever the group sizes; it meets at
-    # most 2 * len(quantiles) rows per group.
-    picked = ordered.select("position", value).join(wanted, "position")
-    lookup = picked.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("position", value))).alias("__at"))
-    keyed = lookup.select(*[F.col(g).alias(f"__k{i}") for i, g in enumerate(group)], "__at")
-    # Null-safe, so that a null group key is a group like any other.
-    same = [stats[g].eqNullSafe(keyed[f"__k{i}"]) for i, g in enumerate(group)]
-    out = stats.join(keyed, same)
-    for name in quantiles:
-        lo = F.element_at(F.col("__at"), F.col(f"{name}__lo"))
-        hi = F.element_at(F.col("__at"), F.col(f"{name}__hi"))
-        frac = F.col(f"{name}__h") - F.floor(F.col(f"{name}__h"))
-        out = out.withColumn(name, lo + frac * (hi - lo))
-    return out.select(*group, "n", *quantiles.keys())
+    counted = values.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__copies"))
+    # Structs compare equal where both sides are null, so they can serve as join keys.
+    placed = with_ranges(counted, [*group, value]).withColumn("__group", F.struct(*group))
+    all_ranges = Window.partitionBy("__group")
+    earlier = all_ranges.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        placed.groupBy("__group", "__range")
+        .agg(F.sum("__copies").alias("__rows"))
+        .select(
+            "__group",
+            "__range",
+            F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"),
+            F.sum("__rows").over(all_ranges).alias("n"),
+        )
+    )
+    so_far = Window.partitionBy("__group", "__range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = placed.withColumn("__inside", F.sum("__copies").over(so_far)).join(totals, ["__group", "__range"])
+    last = F.col("__before") + F.col("__inside")
+
+    def place(q: float) -> Column:
+        return F.lit(1.0) + F.lit(float(q)) * (F.col("n") - 1)
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((position <= last) & (position > last - F.col("__copies")), F.col(value)))
+
+    found = ranked.groupBy(*group).agg(
+        F.max("n").alias("n"),
+        *[value_at(F.floor(place(q))).alias(f"{name}__low") for name, q in quantiles.items()],
+        *[value_at(F.ceil(place(q))).alias(f"{name}__high") for name, q in quantiles.items()],
+    )
+    between = [
+        (F.col(f"{name}__low") + (place(q) - F.floor(place(q))) * (F.col(f"{name}__high") - F.col(f"{name}__low"))).alias(name)
+        for name, q in quantiles.items()
+    ]
+    return found.select(*group, "n", *between)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import alerts as A
 from tidewater.functions import timezones as Z
+from tidewater.functions.text import MESSAGE_LIMIT
 from tidewater.operators.latest import distinct_events
 from tidewater.plans.task_history import task_runs
 
@@ -48,7 +49,11 @@ def failure_alert_rows(events: DataFrame) -> DataFrame:
 
 def failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One failure alert per distinct failed task event."""
-    return failure_alert_rows(distinct_events(task_runs(spark, tables_dir).filter(F.col("state") == "failed")))
+    failed = task_runs(spark, tables_dir).filter(F.col("state") == "failed")
+    # One character more than a message keeps still tells that the text was longer.
+    short = F.substring("error", 1, MESSAGE_LIMIT + 1).alias("error")
+    columns = ["event_id", "state", "pipeline_id", "task_id", "log_url", "owner", "try_number", "run_id"]
+    return failure_alert_rows(distinct_events(failed.select(*columns, short)))
 
 
 SUCCESS_ALERTS_SQL = """
@@ -66,7 +71,8 @@ FROM (SELECT DISTINCT * FROM task_runs WHERE state = 'success')
 
 def success_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One success notice per distinct successful task event."""
-    ok = distinct_events(task_runs(spark, tables_dir).filter(F.col("state") == "success"))
+    ok = task_runs(spark, tables_dir).filter(F.col("state") == "success")
+    ok = distinct_events(ok.select("event_id", "pipeline_id", "owner", "run_id"))
     return ok.select(
         "event_id",
         "pipeline_id",
@@ -83,7 +89,8 @@ FROM task_runs WHERE state = 'failed' GROUP BY ALL
 
 def owner_failure_digest(spark: SparkSession, tables_dir: str, zone: str = Z.JAKARTA) -> DataFrame:
     """Per owner and local day: failures and the sorted distinct pipelines that failed."""
-    failed = distinct_events(task_runs(spark, tables_dir).filter(F.col("state") == "failed"))
+    failed = task_runs(spark, tables_dir).filter(F.col("state") == "failed")
+    failed = distinct_events(failed.select("event_id", "ts", "owner", "pipeline_id"))
     return failed.groupBy("owner", Z.local_date(F.col("ts"), zone).alias("local_day")).agg(
         F.count(F.lit(1)).alias("failures"), F.sort_array(F.collect_set("pipeline_id")).alias("pipelines")
     )

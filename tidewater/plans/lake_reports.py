@@ -84,9 +84,12 @@ FROM ({valid_lines_sql(ORDERS)}) WHERE o IS NOT NULL
 
 def order_history(objects: DataFrame) -> DataFrame:
     """Every order line that is a JSON object, from every folder and shard, tagged with its interval."""
-    lines = S.shards(objects, ORDERS).filter(F.col("line").isNotNull())
-    parsed = S.with_parsed(lines).filter("is_object")
-    return parsed.select(
+    return parsed_history(S.with_parsed(S.shards(objects, ORDERS).filter(F.col("line").isNotNull())))
+
+
+def parsed_history(lines: DataFrame) -> DataFrame:
+    """Typed order rows of parsed lines; lines that are not JSON objects are left out."""
+    return lines.filter("is_object").select(
         S.interval_start(F.col("object_path")).alias("interval_start"),
         "object_path",
         "line_no",

@@ -27,7 +27,14 @@ from tidewater.plans.lake_reports import (
     order_history,
     valid_lines_sql,
 )
-from tidewater.plans.validation import ORDER_STATUSES
+from tidewater.plans.validation import (
+    ORDER_RULES_SQL,
+    ORDER_STATUSES,
+    USER_RULES_SQL,
+    order_violations,
+    split_by_violations,
+    user_violations,
+)
 from tidewater.sources import lake, warehouse
 from tidewater.sources import staged as S
 
@@ -266,6 +273,31 @@ def cascade_delete_users(
     return published["orders"]
 
 
+TABLE_RESET_SQL = f"""
+SELECT * FROM shop_orders
+WHERE id NOT IN (SELECT id FROM ({ORDER_RULES_SQL}))
+  AND user_id IN (SELECT id FROM app_users WHERE id NOT IN (SELECT id FROM ({USER_RULES_SQL})))
+"""
+
+
+def table_reset(
+    spark: SparkSession, tables_dir: str, reload: bool = True, warehouse_root: str | None = None
+) -> DataFrame:
+    """Recreate the users and orders tables and reload the rows that break no declared rule.
+
+    An order goes when its user does. Without ``reload`` both tables end empty. Both become current in one
+    switch, so a failed reset leaves the old tables as they were. Returns the new orders table.
+    """
+    users, orders = _users(spark, tables_dir), _orders(spark, tables_dir)
+    _, sound_users = split_by_violations(users, user_violations(users))
+    _, sound_orders = split_by_violations(orders, order_violations(orders, users))
+    owned = sound_orders.join(sound_users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    new = {"users": sound_users.select(*lake.USERS_COLUMNS), "orders": owned.select(*ORDER_TABLE_COLUMNS)}
+    if not reload:
+        new = {name: rows.limit(0) for name, rows in new.items()}
+    return warehouse.publish_together(new, _warehouse(spark, warehouse_root, "reset"))["orders"]
+
+
 USERS_DEDUP_LATEST_SQL = """
 SELECT id, name, email, created_at, updated_at FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, created_at DESC NULLS LAST,

@@ -16,10 +16,11 @@ from tidewater import config
 from tidewater.functions import timezones as Z
 from tidewater.functions.text import error_signature
 from tidewater.operators.latest import distinct_events, latest_struct
-from tidewater.operators.positions import exact_percentiles
+from tidewater.operators.positions import exact_percentiles, with_ranges
 
 FINISHED = ("success", "failed")
 OPEN_STATES = ("queued", "running")
+EPOCH = datetime(1970, 1, 1)
 
 
 def task_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +137,8 @@ FROM task_runs WHERE state = 'failed' GROUP BY ALL
 
 def daily_failure_counts(spark: SparkSession, tables_dir: str, zone: str = Z.JAKARTA) -> DataFrame:
     """Failures and distinct failed tasks per pipeline and local day."""
-    failed = distinct_events(task_runs(spark, tables_dir).filter(F.col("state") == "failed"))
+    failed = task_runs(spark, tables_dir).filter(F.col("state") == "failed")
+    failed = distinct_events(failed.select("event_id", "ts", "pipeline_id", "task_id"))
     return failed.groupBy("pipeline_id", Z.local_date(F.col("ts"), zone).alias("local_day")).agg(
         F.count(F.lit(1)).alias("failures"), F.count_distinct("task_id").alias("failed_tasks")
     )
@@ -226,11 +228,8 @@ def successful_durations(events: DataFrame) -> DataFrame:
 def task_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact p50 and p95 run times of successful tries, per pipeline and task."""
     values = successful_durations(task_runs(spark, tables_dir))
-    pct = exact_percentiles(values, ["pipeline_id", "task_id"], "duration_s", {"p50": 0.5, "p95": 0.95})
-    top = values.groupBy("pipeline_id", "task_id").agg(F.max("duration_s").alias("max_s"))
-    return pct.join(top, ["pipeline_id", "task_id"]).select(
-        "pipeline_id", "task_id", F.col("n").alias("runs"), "p50", "p95", "max_s"
-    )
+    wanted = {"p50": 0.5, "p95": 0.95, "max_s": 1.0}
+    return exact_percentiles(values, ["pipeline_id", "task_id"], "duration_s", wanted).withColumnRenamed("n", "runs")
 
 
 ERROR_SIGNATURE_COUNTS_SQL = r"""
@@ -253,8 +252,8 @@ FROM s WHERE signature IS NOT NULL GROUP BY signature
 def signed_errors(events: DataFrame) -> DataFrame:
     """Distinct failed or retried events with their error signature (events without one dropped)."""
     errs = events.filter(F.col("state").isin("failed", "up_for_retry") & F.col("error").isNotNull())
-    errs = distinct_events(errs.select("event_id", "ts", "pipeline_id", "error"))
-    return errs.withColumn("signature", error_signature(F.col("error"))).filter(F.col("signature").isNotNull())
+    signed = errs.select("event_id", "ts", "pipeline_id", error_signature(F.col("error")).alias("signature"))
+    return distinct_events(signed).filter(F.col("signature").isNotNull())
 
 
 def error_signature_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,30 +273,26 @@ SELECT event_id, ts, max_prior_ts, epoch_us(max_prior_ts - ts) / 1e6 AS lateness
 FROM p WHERE epoch_us(max_prior_ts - ts) > 3600 * 1e6
 """
 
-BLOCK = 1 << 20
-
-
-def prior_max(events: DataFrame, order: str, value: str, block: int = BLOCK) -> DataFrame:
+def prior_max(events: DataFrame, order: str, value: str, ranges: int | None = None) -> DataFrame:
     """Add ``max_prior``: the greatest ``value`` over rows with a smaller ``order`` key.
 
-    ``order`` is a unique integer key. Rows are cut into fixed ranges of ``block`` keys; each range
-    is scanned by its own window (at most ``block`` rows), and the running maximum of earlier ranges
-    comes from a table of one row per range.
+    ``order`` is a unique key. Rows are cut into key ranges of similar size, as many as there are shuffle
+    partitions; each is scanned by its own window, and the running maximum of earlier ranges comes from a
+    table of one row per range, however sparse the keys are.
     """
-    blocked = events.withColumn("__block", F.floor(F.col(order) / block))
-    earlier_blocks = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (
-        blocked.groupBy("__block")
-        .agg(F.max(value).alias("__block_max"))
-        .withColumn("__before", F.max("__block_max").over(earlier_blocks))
-        .select("__block", "__before")
+    placed = with_ranges(events, [order], ranges)
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        placed.groupBy("__range")
+        .agg(F.max(value).alias("__max"))
+        .select("__range", F.max("__max").over(earlier).alias("__before"))
     )
-    within = Window.partitionBy("__block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("__range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        blocked.withColumn("__inside", F.max(value).over(within))
-        .join(F.broadcast(ranges), "__block")
+        placed.withColumn("__inside", F.max(value).over(within))
+        .join(F.broadcast(before), "__range")
         .withColumn("max_prior", F.greatest("__inside", "__before"))
-        .drop("__block", "__inside", "__before")
+        .drop("__range", "__inside", "__before")
     )
 
 
@@ -351,9 +346,11 @@ WHERE u.tasks = u.ok_tasks
 """
 
 
-def first_success_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each complete scheduled run, when its last task first succeeded and how long after
-    the interval began (interval starts are local to the pipeline's zone)."""
+def completed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete scheduled runs with their delay and ``last_task``, the task that succeeded last.
+
+    Among tasks that succeeded at the same moment it is the least by code point.
+    """
     events = task_runs(spark, tables_dir).filter(F.col("run_id").startswith("scheduled__"))
     per_task = events.groupBy("pipeline_id", "run_id", "task_id").agg(
         F.min(F.when(F.col("state") == "success", F.col("ts"))).alias("first_ok"),
@@ -365,6 +362,7 @@ def first_success_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("tasks"),
             F.count("first_ok").alias("ok_tasks"),
             F.max("first_ok").alias("completed_at"),
+            F.min(F.struct((Z.ntz(EPOCH) - F.col("first_ok")).alias("back"), "task_id"))["task_id"].alias("last_task"),
             F.min("start").alias("interval_start"),
         )
         .filter((F.col("tasks") == F.col("ok_tasks")) & F.col("interval_start").isNotNull())
@@ -378,6 +376,40 @@ def first_success_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
         "interval_start",
         "completed_at",
         seconds_between(start_utc, F.col("completed_at")).alias("delay_s"),
+        "last_task",
+    )
+
+
+def first_success_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each complete scheduled run, when its last task first succeeded and how long after
+    the interval began (interval starts are local to the pipeline's zone)."""
+    return completed_runs(spark, tables_dir).drop("last_task")
+
+
+PIPELINE_SLA_BREACHES_SQL = f"""
+WITH d AS ({FIRST_SUCCESS_DELAY_SQL}),
+f AS (SELECT pipeline_id, run_id, task_id, min(ts) AS completed_at FROM task_runs WHERE state = 'success' GROUP BY ALL)
+SELECT pipeline_id, run_id, min(task_id) AS task_id, interval_start, completed_at, delay_s, max_delay_s
+FROM d JOIN f USING (pipeline_id, run_id, completed_at) JOIN pipeline_limits USING (pipeline_id)
+WHERE delay_s > max_delay_s GROUP BY ALL
+"""
+
+
+def pipeline_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled runs that succeeded later than their pipeline's limit allows, with the task that finished last.
+
+    A pipeline without a limit, or with a null one, has no breaches.
+    """
+    limits = config.read_table(spark, tables_dir, "pipeline_limits").select("pipeline_id", "max_delay_s")
+    late = completed_runs(spark, tables_dir).join(limits, "pipeline_id").filter(F.col("delay_s") > F.col("max_delay_s"))
+    return late.select(
+        "pipeline_id",
+        "run_id",
+        F.col("last_task").alias("task_id"),
+        "interval_start",
+        "completed_at",
+        "delay_s",
+        F.col("max_delay_s").cast("long").alias("max_delay_s"),
     )
 
 
@@ -442,11 +474,8 @@ def queue_wait_times(spark: SparkSession, tables_dir: str, zone: str = Z.JAKARTA
         Z.local_date(F.col("queued_at"), zone).alias("local_day"),
         seconds_between(F.col("queued_at"), F.col("started_at")).alias("wait_s"),
     )
-    pct = exact_percentiles(waits, ["pipeline_id", "local_day"], "wait_s", {"p50_wait_s": 0.5, "p95_wait_s": 0.95})
-    top = waits.groupBy("pipeline_id", "local_day").agg(F.max("wait_s").alias("max_wait_s"))
-    return pct.join(top, ["pipeline_id", "local_day"]).select(
-        "pipeline_id", "local_day", F.col("n").alias("tries"), "p50_wait_s", "p95_wait_s", "max_wait_s"
-    )
+    wanted = {"p50_wait_s": 0.5, "p95_wait_s": 0.95, "max_wait_s": 1.0}
+    return exact_percentiles(waits, ["pipeline_id", "local_day"], "wait_s", wanted).withColumnRenamed("n", "tries")
 
 
 STUCK_AS_OF = datetime(2025, 6, 30, 0, 0)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater import config
+from tidewater.functions import json_lines as J
 from tidewater.operators.latest import latest_per_key
 from tidewater.plans.alerts import failure_alert_rows
-from tidewater.plans.lake_reports import ORDERS, USERS, order_history
+from tidewater.plans.lake_reports import ORDERS, USERS, parsed_history
 from tidewater.sources import files, warehouse
 from tidewater.sources import staged as S
 
@@ -148,13 +149,14 @@ def _ingest_batch(root: str):
         lines = batch.filter(F.col("line").isNotNull() & S.is_json_object_path(F.col("object_path")))
         parsed = S.with_parsed(lines).persist()
         try:
-            order_history(parsed.filter(S.is_shard_of(F.col("object_path"), ORDERS)).drop("value", "is_object")).write.mode(
-                "overwrite"
-            ).parquet(f"{root}/raw_orders/batch={batch_id}")
-            users = S.parsed_users(
-                parsed.filter(S.is_shard_of(F.col("object_path"), USERS)).drop("value", "is_object"),
-                keep=("object_path", "line_no"),
-            ).withColumn("interval_start", S.interval_start(F.col("object_path")))
+            orders = parsed_history(parsed.filter(S.is_shard_of(F.col("object_path"), ORDERS)))
+            orders.write.mode("overwrite").parquet(f"{root}/raw_orders/batch={batch_id}")
+            users = parsed.filter(F.col("is_object") & S.is_shard_of(F.col("object_path"), USERS)).select(
+                "object_path",
+                "line_no",
+                *J.user_columns(F.col("value")),
+                S.interval_start(F.col("object_path")).alias("interval_start"),
+            )
             users.write.mode("overwrite").parquet(f"{root}/raw_users/batch={batch_id}")
             parsed.filter(~F.col("is_object")).select("object_path", "line_no", "line").write.mode("overwrite").parquet(
                 f"{root}/quarantine/batch={batch_id}"
@@ -168,11 +170,12 @@ def _ingest_batch(root: str):
 def lake_ingest_stream(objects: DataFrame, sink_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Ingest staged objects into raw orders and users tables and a quarantine of bad lines.
 
-    Each file of the source is taken once; each micro-batch rewrites only its own folders, so a
-    replay after a restart leaves no duplicates. Manifests and other non-``.json`` objects are
-    skipped.
+    Each line of an object is taken once, also when the object is delivered again in another file; each
+    micro-batch rewrites only its own folders, so a replay after a restart leaves no duplicates.
+    Manifests and other non-``.json`` objects are skipped.
     """
-    return _start(objects.writeStream.foreachBatch(_ingest_batch(sink_root)), checkpoint, once)
+    once_each = objects.dropDuplicates(["object_path", "line_no"])
+    return _start(once_each.writeStream.foreachBatch(_ingest_batch(sink_root)), checkpoint, once)
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
