@@ -168,3 +168,14 @@ def test_word_hashes_do_not_depend_on_the_neighbours():
     a, b, b2, q, a2, b3 = together.hashes.tolist()
     assert (a, b, b) == (a2, b2, b3) and len({a, b, q}) == 3
     assert text_hashing.words_of(pa.array([long])).hashes.tolist() == [q]
+
+
+def test_a_large_group_of_near_sketches_makes_one_link_for_each_document():
+    rng = np.random.default_rng(5)
+    # Made-up sketches, each a few bits from a common one, and one far from all.
+    flips = np.array([sum(1 << int(b) for b in rng.choice(64, 8, replace=False)) for _ in range(500)], dtype=np.uint64)
+    bits = np.append(flips ^ np.uint64(0x1234567890ABCDEF), ~np.uint64(0x1234567890ABCDEF))
+    doc = rng.permutation(501)
+    links = overlap_join.cluster_links(doc, bits, np.full(501, 100))
+    least = doc[:500].min()
+    assert sorted(links) == sorted((int(d), int(least)) for d in doc[:500] if d != least)

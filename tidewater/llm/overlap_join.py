@@ -75,17 +75,25 @@ def sketch(shingles: np.ndarray) -> np.uint64:
 
 
 def cluster_links(doc: np.ndarray, bits: np.ndarray, size: np.ndarray) -> list[tuple[int, int]]:
-    """Links that put each pair of ``doc`` with near sketches, and all small sets, into one cluster."""
+    """Links that put each pair of ``doc`` with near sketches, and all small sets, into one cluster.
+
+    Every document is linked to the least of its cluster only, so large groups make few links.
+    """
+    order = np.argsort(doc)
+    doc, bits, size = doc[order], bits[order], size[order]
     small = doc[size < _PLAIN]
-    found = [(d, small[0]) for d in small[1:].tolist()]
+    found = [(d, small[0]) for d in small.tolist() if d != small[0]]
     doc, bits = doc[size >= _SKETCHED], bits[size >= _SKETCHED]
+    cluster = np.arange(len(doc))
     open_ = np.ones(len(doc), dtype=bool)
-    while open_.any():
-        first = int(open_.argmax())
-        apart = np.bitwise_count(bits ^ bits[first])
-        found += [(d, doc[first]) for d in doc[apart <= _NEAR].tolist() if d != doc[first]]
+    while open_.any() and cluster.any():
+        apart = np.bitwise_count(bits ^ bits[open_.argmax()])
+        joined = np.unique(cluster[apart <= _NEAR])
+        renamed = np.arange(len(doc))
+        renamed[joined] = joined[0]
+        cluster = renamed[cluster]
         open_ &= apart > _COVERED
-    return found
+    return found + [(d, least) for d, least in zip(doc.tolist(), doc[cluster].tolist()) if d != least]
 
 
 class _Groups:
