@@ -4,7 +4,9 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from hashlib import sha256
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -138,13 +140,48 @@ def test_fingerprints_follow_the_text(docs):
     assert {r.doc_id: r.fingerprint for r in named.collect()} == {r.doc_id: r.fingerprint for r in rows}
 
 
-def test_target_like_texts_score_lower(spark):
-    rows = [(i, ("abc abd " if i % 2 else "xyz xzz ") * 20) for i in range(20)] + [(20, None), (21, "")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    target = cross_entropy.count_trigrams(docs.where("doc_id % 2 = 1"))
-    scores = {r.doc_id: r.difference for r in cross_entropy.score_texts(docs, target, cross_entropy.count_trigrams(docs)).collect()}
-    assert max(scores[i] for i in range(1, 20, 2)) < min(scores[i] for i in range(0, 20, 2))
-    assert scores[20] is None and scores[21] is None
+def _plain_losses(texts: list[str | None], target: list[str | None]) -> list[tuple[float, float] | None]:
+    models = []
+    for corpus in (target, texts):
+        single, pairs, after = Counter(), Counter(), Counter()
+        for text in corpus:
+            words = ["<s>", *_lower(text).split()]
+            single.update(words[1:])
+            pairs.update(zip(words, words[1:]))
+            after.update(words if len(words) > 1 else [])
+        models.append((single, pairs, after))
+    everywhere = models[1][0]
+
+    def loss(words: list[str], model: tuple[Counter, Counter, Counter]) -> float:
+        single, pairs, after = model
+        bits = 0.0
+        for a, b in zip(["<s>", *words], words):
+            share = everywhere[b] / everywhere.total()
+            p = 0.1 * share + 0.9 * (single[b] / single.total() if single else share)
+            bits -= log2((pairs[a, b] + 8 * p) / (after[a] + 8))
+        return bits / len(words)
+
+    split = [_lower(t).split() for t in texts]
+    return [(loss(w, models[0]), loss(w, models[1])) if w else None for w in split]
+
+
+@pytest.mark.parametrize("share", [0, 2])
+def test_losses_match_plain_bigram_models(spark, share):
+    random.seed(3)
+    draw = lambda i: random.choices("abcdefgh" if i % 2 else "efghijkl", k=random.choice([1, 5, 300]))
+    texts = [None, "", " \n", *(" ".join(draw(i)).upper() for i in range(60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
+    target = docs.where(f"doc_id % 2 = 0 and {share} > 0")
+    plain = _plain_losses(texts, texts[::2] if share else [])
+    found = cross_entropy.score_texts(docs, target).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(texts)))
+    for r in found:
+        if plain[r.doc_id] is None:
+            assert (r.n_tokens, r.target_loss, r.difference) == (0, None, None)
+        else:
+            assert (r.target_loss, r.background_loss) == pytest.approx(plain[r.doc_id])
+            assert r.difference == pytest.approx(r.target_loss - r.background_loss)
+    assert cross_entropy.score_texts(docs.limit(0), target).count() == 0
 
 
 def test_quality_trees_learn_from_the_text_alone(spark):

@@ -1,8 +1,8 @@
 """Score texts by how much better a target model predicts them than a background model.
 
-Both models are symbol trigram models of the same order and smoothing over one vocabulary: the 128 ASCII
-symbols with capitals folded, where bytes of other scripts share the codes of control characters and
-capitals. Their full tables fit in memory for any corpus, so counts always cover all documents.
+Both models are word bigram models with the same smoothing over one vocabulary, that of all scored texts.
+Their counts grow with the corpus, so they stay distributed: texts are dealt into blocks, each block sends its
+distinct n-grams once to the range that owns them, and gets back how often they occur in all texts.
 """
 
 from __future__ import annotations
@@ -12,76 +12,127 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewater.llm import text_hashing
-from tidewater.llm.frequency_sketch import count_buckets
-
-SYMBOLS = 128
-_SPARE = [*range(0, 9), *range(11, 32), *range(65, 91)]
-_SYMBOL = np.arange(256, dtype=np.int32)
-_SYMBOL[65:91] += 32
-_SYMBOL[128:] = [_SPARE[b % len(_SPARE)] for b in range(128)]
-_START = 10
-
-
-def _trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that each symbol ends, and the texts' offsets; a text starts as a new line does."""
-    data, offsets = text_hashing.buffers(column)
-    symbols = _SYMBOL[data]
-    before = np.concatenate(([_START], symbols[:-1])) if len(data) else symbols
-    starts = offsets[:-1][np.diff(offsets) > 0]
-    before[starts] = _START
-    earlier = np.concatenate(([_START], before[:-1])) if len(data) else before
-    earlier[starts] = _START
-    return (earlier * SYMBOLS + before) * SYMBOLS + symbols, offsets
-
-
-def count_trigrams(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """How often each symbol trigram occurs in all texts."""
-
-    def places(batch: pa.RecordBatch) -> np.ndarray:
-        found = [_trigrams(part.column(0))[0] for part in text_hashing.slices(batch, text)]
-        return np.concatenate(found) if found else np.zeros(0, np.int32)
-
-    return count_buckets(docs.select(text), places, SYMBOLS**3)
-
-
-def losses(counts: np.ndarray, weight: float = 8.0) -> np.ndarray:
-    """Bits that the model needs for the last symbol of each trigram, given the first two.
 
-    Trigram shares lean on bigram shares, and those on symbol shares, with ``weight`` imagined occurrences.
-    """
-    tri = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS).astype(np.float64)
-    pairs = tri.sum(axis=0)
-    single = pairs.sum(axis=0)
-    p1 = (single + 1) / (single.sum() + SYMBOLS)
-    p2 = (pairs + weight * p1) / (pairs.sum(axis=1, keepdims=True) + weight)
-    p3 = (tri + weight * p2) / (tri.sum(axis=2, keepdims=True) + weight)
-    return -np.log2(p3).astype(np.float32).ravel()
-
-
-def score_texts(docs: DataFrame, target: np.ndarray, background: np.ndarray, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``difference``, in bits per token.
-
-    A lower difference means closer to the target texts. Null and empty texts have no tokens and
-    null losses.
+BLOCK_BYTES = 16 << 20
+"""Text bytes in a block, and about the memory that one n-gram range needs."""
+PRIOR_SHARE, PRIOR_COUNT = 0.1, 8.0
+"""Share of the common vocabulary in a model's word shares, and imagined occurrences of these after each word."""
+_START, _TOTAL = np.uint64(0x5DEECE66D), np.uint64(0xB5026F5AA96619E9)
+_STEP = np.uint64(0x9FB21C651E98DF25)
+_NAMES = ["doc_id", "n_tokens", "target_loss", "background_loss", "difference"]
+_COUNTS = "range long, block long, grams binary, n binary"
+
+
+def _ngrams(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words, then of all bigrams, the text starts and the total; and how many words each text has."""
+    parts = [text_hashing.words_of(p.column("text")) for b in batches for p in text_hashing.slices(b, "text")]
+    words = np.concatenate([p.hashes for p in parts] or [np.zeros(0, np.uint64)])
+    lengths = np.concatenate([np.diff(p.first) for p in parts] or [np.zeros(0, np.int64)])
+    starts = (np.cumsum(lengths) - lengths)[lengths > 0]
+    before = np.concatenate(([_START], words[:-1])) if len(words) else words
+    before[starts] = _START
+    pairs = text_hashing.mix(before * _STEP + words)
+    return np.concatenate((words, pairs, np.full(len(starts), _START), [_TOTAL])), lengths
+
+
+def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut before each index of ``first``."""
+    offsets = np.append(first, len(values)).astype(np.int64) * values.itemsize
+    return pa.Array.from_buffers(
+        pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    ).cast(pa.binary())
+
+
+def _count(batches: list[pa.RecordBatch], block: int | None, ranges: int) -> pa.RecordBatch:
+    keys, lengths = _ngrams(batches)
+    grams, n = np.unique(keys, return_counts=True)
+    n[np.searchsorted(grams, _TOTAL)] = lengths.sum()
+    owner = ((grams >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    columns = [pa.array(owner[first]), pa.array([block] * len(first), pa.int64()), _packed(grams, first), _packed(n, first)]
+    return pa.RecordBatch.from_arrays(columns, ["range", "block", "grams", "n"])
+
+
+def _total(table: pa.Table) -> pa.Table:
+    """For each block's n-grams of one range, in their order, the occurrences in all texts and in the target."""
+    blocks = table["block"].to_pylist()
+    grams, n = ([np.frombuffer(v.as_buffer(), kind) for v in table[name]] for name, kind in (("grams", "u8"), ("n", "i8")))
+    lengths = np.array([len(g) for g in grams])
+    known, at = np.unique(np.concatenate(grams), return_inverse=True)
+    counts, scored = np.concatenate(n), np.repeat([b is not None for b in blocks], lengths)
+    sums = [np.bincount(at, counts * mask, len(known)).astype(np.int64)[at[scored]] for mask in (scored, ~scored)]
+    own = [i for i, b in enumerate(blocks) if b is not None]
+    first = np.cumsum(lengths[own]) - lengths[own]
+    kept = table.select(["block", "range"]).take(pa.array(own, pa.int64()))
+    for name, values in zip(("everywhere", "target"), sums):
+        kept = kept.append_column(name, _packed(values, first))
+    return kept
+
+
+def _losses(counts: np.ndarray, share: np.ndarray, total: int, word: np.ndarray, pair: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Bits that a model needs for each word after the one before it."""
+    single = PRIOR_SHARE * share + (1 - PRIOR_SHARE) * (counts / total if total else share)
+    return -np.log2((counts[pair] + PRIOR_COUNT * single[word]) / (counts[before] + PRIOR_COUNT))
+
+
+def _score(docs: pa.Table, totals: pa.Table) -> pa.Table:
+    keys, lengths = _ngrams(docs.to_batches())
+    grams, at = np.unique(keys, return_inverse=True)
+    totals = totals.sort_by("range")
+    everywhere, target = (
+        np.frombuffer(b"".join(totals[name].to_pylist()), "i8").astype(np.float64) for name in ("everywhere", "target")
+    )
+    n = int(lengths.sum())
+    word, pair, last = at[:n], at[n : 2 * n], at[-1]
+    before = np.concatenate((word[:1], word[:-1]))
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    if n:
+        before[starts[lengths > 0]] = np.searchsorted(grams, _START)
+    share = everywhere / max(everywhere[last], 1)
+    means = []
+    for counts in (target, everywhere):
+        sums = np.concatenate(([0.0], np.cumsum(_losses(counts, share, counts[last], word, pair, before))))
+        means.append((sums[ends] - sums[starts]) / np.maximum(lengths, 1))
+    columns = [pa.array(m, mask=lengths == 0) for m in (*means, means[0] - means[1])]
+    return pa.table([docs["doc_id"], pa.array(lengths, pa.int64()), *columns], _NAMES)
+
+
+def score_texts(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``difference``, in bits per word.
+
+    The target model is counted over the texts of ``target``, the background model over those of ``docs``. A lower
+    difference means closer to the target. Words are split at white space, with A-Z taken as a-z. Null and blank
+    texts have no tokens and null losses; without any target text both models agree on word shares alone. Every
+    row of ``docs`` is scored, also those with a null or repeated id.
     """
-    spark = docs.sparkSession.sparkContext
-    tables = spark.broadcast((losses(target), losses(background)))
-    names = ["doc_id", "n_tokens", "target_loss", "background_loss", "difference"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spark = docs.sparkSession
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    wanted = target.select(F.col(text).alias("text"))
+    size = rows.select("text").union(wanted).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES)
+    placed = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+
+    def count_block(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_count(table.to_batches(), key[0].as_py(), blocks)])
+
+    def count_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for part in text_hashing.slices(batch, "text"):
-                grams, offsets = _trigrams(part.column(1))
-                n = np.diff(offsets)
-                means = []
-                for table in tables.value:
-                    sums = np.concatenate(([0.0], np.cumsum(table[grams], dtype=np.float64)))
-                    means.append((sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(n, 1))
-                values = [pa.array(m, mask=n == 0) for m in (*means, means[0] - means[1])]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n, pa.int64()), *values], names)
-
+                held.append(part)
+                size += part.nbytes
+                if size > BLOCK_BYTES:
+                    yield _count(held, None, blocks)
+                    held, size = [], 0
+        if held:
+            yield _count(held, None, blocks)
+
+    counts = placed.groupBy("block").applyInArrow(count_block, _COUNTS).union(wanted.mapInArrow(count_target, _COUNTS))
+    totals = counts.groupBy("range").applyInArrow(_total, "block long, range long, everywhere binary, target binary")
     kind = docs.schema[doc_id].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, target_loss double, background_loss double, difference double"
-    return docs.selectExpr(f"`{doc_id}` as doc_id", f"`{text}` as text").mapInArrow(run, schema)
+    return placed.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(_score, schema)

@@ -33,8 +33,7 @@ def domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much closer each document is to those labelled good and not toxic than to the whole corpus."""
     docs = config.read_table(spark, tables_dir, "documents")
     wanted = config.read_table(spark, tables_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
-    target = cross_entropy.count_trigrams(docs.join(wanted, "doc_id", "left_semi"))
-    return cross_entropy.score_texts(docs, target, cross_entropy.count_trigrams(docs))
+    return cross_entropy.score_texts(docs, docs.join(wanted, "doc_id", "left_semi"))
 
 
 def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
