@@ -20,7 +20,7 @@ BLOCK_BYTES = 16 << 20
 """Text bytes in a block, and about the memory that one n-gram range needs."""
 PRIOR_SHARE, PRIOR_COUNT = 0.1, 8.0
 """Share of the common vocabulary in a model's word shares, and imagined occurrences of these after each word."""
-_START, _TOTAL = np.uint64(0x5DEECE66D), np.uint64(0xB5026F5AA96619E9)
+_START, _TOTAL = np.uint64(0x5DEECE66D1CE4E5B), np.uint64(0xB5026F5AA96619E9)
 _STEP = np.uint64(0x9FB21C651E98DF25)
 _NAMES = ["doc_id", "n_tokens", "target_loss", "background_loss", "difference"]
 _COUNTS = "range long, block long, grams binary, n binary"
@@ -35,22 +35,25 @@ def _ngrams(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     before = np.concatenate(([_START], words[:-1])) if len(words) else words
     before[starts] = _START
     pairs = text_hashing.mix(before * _STEP + words)
-    return np.concatenate((words, pairs, np.full(len(starts), _START), [_TOTAL])), lengths
+    # 48 bits tell a million million n-grams apart but for a few in a thousand.
+    return np.concatenate((words, pairs, np.full(len(starts), _START), [_TOTAL])) >> np.uint64(16), lengths
 
 
 def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
-    """The bytes of ``values``, cut before each index of ``first``."""
-    offsets = np.append(first, len(values)).astype(np.int64) * values.itemsize
-    return pa.Array.from_buffers(
-        pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
-    ).cast(pa.binary())
+    """The 8-byte ``values``, cut before each index of ``first``. Bytes of the same rank lie together, so they compress well."""
+    pieces = (values[i:j] for i, j in zip(first.tolist(), [*first[1:].tolist(), len(values)]))
+    return pa.array([p.view(np.uint8).reshape(-1, 8).T.tobytes() for p in pieces], pa.binary())
+
+
+def _unpacked(pieces: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(p.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for p in pieces]
 
 
 def _count(batches: list[pa.RecordBatch], block: int | None, ranges: int) -> pa.RecordBatch:
     keys, lengths = _ngrams(batches)
     grams, n = np.unique(keys, return_counts=True)
-    n[np.searchsorted(grams, _TOTAL)] = lengths.sum()
-    owner = ((grams >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    n[np.searchsorted(grams, _TOTAL >> np.uint64(16))] = lengths.sum()
+    owner = ((grams >> np.uint64(16)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
     first = np.flatnonzero(np.diff(owner, prepend=-1))
     columns = [pa.array(owner[first]), pa.array([block] * len(first), pa.int64()), _packed(grams, first), _packed(n, first)]
     return pa.RecordBatch.from_arrays(columns, ["range", "block", "grams", "n"])
@@ -59,7 +62,7 @@ def _count(batches: list[pa.RecordBatch], block: int | None, ranges: int) -> pa.
 def _total(table: pa.Table) -> pa.Table:
     """For each block's n-grams of one range, in their order, the occurrences in all texts and in the target."""
     blocks = table["block"].to_pylist()
-    grams, n = ([np.frombuffer(v.as_buffer(), kind) for v in table[name]] for name, kind in (("grams", "u8"), ("n", "i8")))
+    grams, n = _unpacked(table["grams"]), _unpacked(table["n"])
     lengths = np.array([len(g) for g in grams])
     known, at = np.unique(np.concatenate(grams), return_inverse=True)
     counts, scored = np.concatenate(n), np.repeat([b is not None for b in blocks], lengths)
@@ -82,16 +85,14 @@ def _score(docs: pa.Table, totals: pa.Table) -> pa.Table:
     keys, lengths = _ngrams(docs.to_batches())
     grams, at = np.unique(keys, return_inverse=True)
     totals = totals.sort_by("range")
-    everywhere, target = (
-        np.frombuffer(b"".join(totals[name].to_pylist()), "i8").astype(np.float64) for name in ("everywhere", "target")
-    )
+    everywhere, target = (np.concatenate(_unpacked(totals[name])).astype(np.float64) for name in ("everywhere", "target"))
     n = int(lengths.sum())
     word, pair, last = at[:n], at[n : 2 * n], at[-1]
     before = np.concatenate((word[:1], word[:-1]))
     ends = np.cumsum(lengths)
     starts = ends - lengths
     if n:
-        before[starts[lengths > 0]] = np.searchsorted(grams, _START)
+        before[starts[lengths > 0]] = np.searchsorted(grams, _START >> np.uint64(16))
     share = everywhere / max(everywhere[last], 1)
     means = []
     for counts in (target, everywhere):

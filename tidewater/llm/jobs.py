@@ -20,6 +20,8 @@ from tidewater.llm import (
 )
 
 SHARDS = 40
+BROADCAST_LABELS = 1_000_000
+"""Labelled ids up to which they are sent to the texts; for more, the join shuffles both sides."""
 GOOD_FROM = 0.3
 """Least score of a document that counts as good: low, since losing clean text costs more than keeping some junk."""
 
@@ -32,7 +34,9 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much closer each document is to those labelled good and not toxic than to the whole corpus."""
     docs = config.read_table(spark, tables_dir, "documents")
-    wanted = config.read_table(spark, tables_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
+    wanted = config.read_table(spark, tables_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+    if wanted.count() <= BROADCAST_LABELS:
+        wanted = F.broadcast(wanted)
     return cross_entropy.score_texts(docs, docs.join(wanted, "doc_id", "left_semi"))
 
 
