@@ -70,6 +70,20 @@ def test_similar_documents_match_comparing_all_pairs(docs, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _plain_groups(_texts(), words, percent)
 
 
+def test_long_texts_at_the_threshold_share_signatures():
+    rng = np.random.default_rng(8)
+    for size in (300, 420, 480, 560, 900, 5000):
+        for percent in (80, 85, 95):
+            for _ in range(40):
+                both = -(-size * percent // 100)
+                a = rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+                # Half of what differs is only in the one set, half only in the other.
+                one, other = np.sort(a[: both + (size - both) // 2]), np.sort(np.delete(a, slice(both, both + (size - both) // 2)))
+                assert np.intersect1d(overlap_join.signatures(one, percent), overlap_join.signatures(other, percent)).size
+                apart = np.bitwise_count(overlap_join.sketch(one) ^ overlap_join.sketch(other))
+                assert apart <= overlap_join._NEAR
+
+
 def test_large_clusters_are_searched_in_parts(docs, monkeypatch):
     monkeypatch.setattr(overlap_join, "BLOCK_SHINGLES", 300)
     found = overlap_join.similar_documents(docs, 4, 85).collect()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import text_hashing
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 """Text bytes in a block, and about the memory that one n-gram range needs."""
 PRIOR_SHARE, PRIOR_COUNT = 0.1, 8.0
 """Share of the common vocabulary in a model's word shares, and imagined occurrences of these after each word."""

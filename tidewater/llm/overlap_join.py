@@ -1,9 +1,10 @@
 """Similarity join of texts on their word shingles.
 
 Two sets that overlap enough differ in few members. Cutting the hash range into more slices than that
-leaves some slice in which both agree. Documents that agree in a slice, and in enough bits of a 64-bit
-min-hash sketch, form clusters; the sketch keeps texts apart that merely share a passage, and parts a pair
-at the threshold with a chance of about one in 100,000. Within a cluster every document looks for partners by T-occurrence search: its
+leaves some slice in which both agree. Large sets would need many slices: they take bands of min-hashes
+instead. Documents that agree in a slice or band, and in enough bits of a 64-bit min-hash sketch, form
+clusters; the sketch keeps texts apart that merely share a passage. Bands and sketch each part a pair at
+the threshold with a chance of about one in 100,000 or less. Within a cluster every document looks for partners by T-occurrence search: its
 short inverted lists are merged, and its long ones only probed for the candidates found.
 """
 
@@ -33,6 +34,7 @@ _COVERED, _NEAR = 4, 22
 _PLAIN, _SKETCHED = 30, 24
 """Sets below the first size are clustered without sketches, those from the second on with them."""
 _BORDERS = np.arange(64, dtype=np.uint64) << np.uint64(58)
+_BANDS, _MISSED = 24, 1e-5
 
 _EDGES = [1]
 while _EDGES[-1] < 1 << 40:
@@ -50,13 +52,31 @@ def _slices(size_class: int, percent: int) -> tuple[np.ndarray, int]:
     return np.array([(i << 64) // n for i in range(1, n)], dtype=np.uint64), spare
 
 
+@lru_cache
+def _band_borders(percent: int) -> np.ndarray:
+    """Borders of the hash ranges whose least hashes form the bands, as long as hardly any pair is missed."""
+    rows = 0
+    while (1 - (percent / 100) ** (rows + 1)) ** _BANDS < _MISSED and rows < 8:
+        rows += 1
+    return np.array([(i << 64) // (_BANDS * rows) for i in range(_BANDS * rows)], dtype=np.uint64)
+
+
+def _bands(shingles: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    least = text_hashing.mix(shingles[np.searchsorted(shingles, borders) % len(shingles)]).reshape(_BANDS, -1)
+    return text_hashing.mix(text_hashing.mix(least + np.arange(least.shape[1], dtype=np.uint64)).sum(axis=1) + np.arange(_BANDS, dtype=np.uint64))
+
+
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which any two sets that reach ``percent`` similarity have one in common."""
+    """Hashes of which any two sets that reach ``percent`` similarity have one in common, large ones almost surely."""
     n = len(shingles)
+    bands = _band_borders(percent)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(text_hashing.mix(shingles), dtype=np.uint64)))
     out = []
     # The smaller set of a pair decides the slices, so a set also takes those of its smallest partners.
     for c in range(bisect_right(_EDGES, -(-n * percent // 100)) - 1, bisect_right(_EDGES, n)):
+        if len(bands) and _EDGES[c] >= 4 * len(bands):
+            out.append(_bands(shingles, bands))
+            break
         borders, spare = _slices(c, percent)
         cut = np.concatenate(([0], np.searchsorted(shingles, borders), [n]))
         full = np.flatnonzero(cut[1:] > cut[:-1])
@@ -215,10 +235,17 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
         order = np.argsort(key, kind="stable")
         new = np.concatenate(([True], np.diff(key[order]) != 0, [True]))
         start = np.flatnonzero(new)
-        links = set()
-        for a, b in zip(start[:-1][np.diff(start) > 1].tolist(), start[1:][np.diff(start) > 1].tolist()):
+        held = np.diff(start)
+        # Most signatures with company are shared by two documents: those are compared all at once.
+        a, b = order[start[:-1][held == 2]], order[start[:-1][held == 2] + 1]
+        size = -1 - n
+        near = np.bitwise_count(bits[a].view(np.uint64) ^ bits[b].view(np.uint64)) <= _NEAR
+        near &= np.minimum(size[a], size[b]) >= _SKETCHED
+        near |= np.maximum(size[a], size[b]) < _PLAIN
+        links = set(zip(np.maximum(doc[a], doc[b])[near].tolist(), np.minimum(doc[a], doc[b])[near].tolist()))
+        for a, b in zip(start[:-1][held > 2].tolist(), start[1:][held > 2].tolist()):
             same = order[a:b]
-            links.update(cluster_links(doc[same], bits[same].view(np.uint64), -1 - n[same]))
+            links.update(cluster_links(doc[same], bits[same].view(np.uint64), size[same]))
         if links:
             a, b = np.array(list(links), dtype=np.int64).T
             yield _table(a, a, b, np.full(len(a), -1))
