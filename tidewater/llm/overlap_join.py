@@ -19,6 +19,7 @@ from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from tidewater.llm.components import connected_components
 
 BLOCK_SHINGLES = 2_000_000
 """Shingles that one search holds at a time, 8 bytes each; larger clusters are searched in pairs of parts."""
+BROADCAST_PLACES = 500_000
+"""Clustered documents up to which their places are sent to the texts; for more, the join shuffles both sides."""
 _LEADERS = 8
 _COVERED, _NEAR = 4, 22
 """Differing sketch bits up to which one document stands for another, and up to which they share a cluster."""
@@ -189,49 +192,51 @@ def _sets(part: pa.RecordBatch, words: int) -> list[np.ndarray]:
     return text_hashing.shingle_sets(text_hashing.words_of(part.column(part.schema.get_field_index("text"))), words)
 
 
-_SCHEMA = "key long, doc long, other long, n long"
-_NAMES = ["key", "doc", "other", "n"]
+_NAMES = ["key", "doc", "other", "n", "digest"]
+_SCHEMA = ", ".join(f"{name} long" for name in _NAMES)
 
 
-def _table(key: np.ndarray, doc: np.ndarray, other: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.asarray(c), pa.int64()) for c in (key, doc, other, n)], _NAMES)
+def _table(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.asarray(c), pa.int64()) for c in columns], _NAMES)
 
 
 def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Rows ``(doc, other, n)``: set sizes where ``n`` is not negative, else documents with a signature and most of a sketch in common."""
+    """Rows ``(doc, other, n, digest)``. Where ``n`` is not negative it is a set's size, and equal sets agree in
+    ``other``, ``n`` and ``digest``; else ``doc`` and ``other`` have a signature and most of a sketch in common."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = TaskContext.get().partitionId() << 40
         for batch in batches:
-            same: dict[bytes, int] = {}
             for part in text_hashing.slices(batch, "text"):
-                ids = part.column(0).to_pylist()
+                ids = part.column(0).to_numpy()
                 sets = _sets(part, words)
-                own, found = [], []
-                for i, s in zip(ids, sets):
-                    # Copies in one batch are signed once.
-                    digest = s.tobytes() if len(s) < 4 else text_hashing.mix(s).sum().tobytes() + s[:3].tobytes()
-                    own.append(same.setdefault(digest, i) if len(s) else i)
-                    if len(s) and own[-1] == i:
-                        found.append((i, signatures(s, percent), sketch(s), len(s)))
-                yield _table(text_hashing.mix(np.array(ids, np.int64).view(np.uint64)).view(np.int64), ids, own, [len(s) for s in sets])
-                if found:
-                    ids, keys, bits, sizes = zip(*found)
-                    each = [len(k) for k in keys]
-                    doc, other, n = (
-                        np.repeat(np.array(c), each)
-                        for c in (ids, np.array(bits, np.uint64).view(np.int64), [-1 - size for size in sizes])
-                    )
-                    yield _table(np.concatenate(keys).view(np.int64), doc, other, n)
+                bits = np.array([sketch(s) if len(s) else 0 for s in sets], np.uint64).view(np.int64)
+                digests = np.array([text_hashing.mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+                sizes = np.array([len(s) for s in sets])
+                # Each row has a key of its own, so repeated rows stay apart.
+                yield _table(text_hashing.mix(np.arange(rows, rows + len(ids), dtype=np.uint64)).view(np.int64), ids, bits, sizes, digests)
+                rows += len(ids)
+                # Copies that lie together are signed once, for the least of their ids.
+                signed, new = set(), []
+                for i in np.argsort(ids, kind="stable").tolist():
+                    same = (digests[i], bits[i], sizes[i])
+                    if sizes[i] and same not in signed:
+                        signed.add(same)
+                        new.append(i)
+                if new:
+                    keys = [signatures(sets[i], percent) for i in new]
+                    at = np.repeat(new, [len(k) for k in keys])
+                    yield _table(np.concatenate(keys).view(np.int64), ids[at], bits[at], -1 - sizes[at], digests[at])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signed = [np.zeros((4, 0), np.int64)]
+        signed = [np.zeros((5, 0), np.int64)]
         for batch in batches:
             columns = np.stack([c.to_numpy() for c in batch.columns])
             sizes = columns[3] >= 0
             if sizes.any():
                 yield _table(*columns[:, sizes])
             signed.append(columns[:, ~sizes])
-        key, doc, bits, n = np.concatenate(signed, axis=1)
+        key, doc, bits, n, _ = np.concatenate(signed, axis=1)
         order = np.argsort(key, kind="stable")
         new = np.concatenate(([True], np.diff(key[order]) != 0, [True]))
         start = np.flatnonzero(new)
@@ -248,9 +253,11 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
             links.update(cluster_links(doc[same], bits[same].view(np.uint64), size[same]))
         if links:
             a, b = np.array(list(links), dtype=np.int64).T
-            yield _table(a, a, b, np.full(len(a), -1))
+            yield _table(a, a, b, np.full(len(a), -1), a)
 
-    return docs.mapInArrow(sign, _SCHEMA).repartition("key").mapInArrow(link, _SCHEMA).select("doc", "other", "n")
+    # Equal sets count once from here on, however many there are.
+    once = docs.mapInArrow(sign, _SCHEMA).groupBy("key", "other", "n", "digest").agg(F.min("doc").alias("doc"))
+    return once.select(_NAMES).repartition("key").mapInArrow(link, _SCHEMA).drop("key")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -266,6 +273,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
     found = _candidates(rows.where("doc_id is not null"), words, percent).checkpoint()
     sizes = found.where("n >= 0")
     clusters = connected_components(found.where("n < 0").select("doc", "other"))
+    equal = ["other", "n", "digest"]
+    firsts = sizes.where("n > 0").groupBy(equal).agg(F.min("doc").alias("first"))
 
     # Where to search: small clusters share a task, large ones are split into parts that meet in pairs.
     sized = clusters.join(sizes.select(F.col("doc").alias("node"), "n"), "node")
@@ -286,6 +295,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
         F.when(F.col("parts") == 1, F.col("bin")).alias("bin"),
         F.transform(F.sequence(F.lit(0), F.col("parts") - 1), pair).alias("pairs"),
     )
+    if clusters.count() <= BROADCAST_PLACES:
+        placed = F.broadcast(placed)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -315,10 +326,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
         return pa.table({"doc": pa.array(a, pa.int64()), "other": pa.array(b, pa.int64())})
 
     links = sets.groupBy("large", "bin", "low", "high").applyInArrow(search, "doc long, other long")
-    links = links.union(sizes.where("doc != other").select("doc", "other"))
     groups = connected_components(links)
-    out = sizes.join(groups, sizes["doc"] == groups["node"], "left").select(
-        F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
+    # A set's component is that of the first document with an equal one.
+    out = sizes.join(firsts, equal, "left").join(groups, F.col("first") == F.col("node"), "left").select(
+        F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc").alias("component_id")
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
