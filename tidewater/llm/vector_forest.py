@@ -1,7 +1,8 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
 Each tree splits the vectors again and again at the median of a random direction. Vectors near a
-border go to both sides, and several trees make up for pairs that one tree parts. Vectors are compared
+border go to both sides, and several trees make up for pairs that one tree parts. Deeper trees part more
+pairs, so trees are added until made-up pairs at the threshold nearly all share a leaf. Vectors are compared
 exactly within leaves only; a pair counts in the first leaf that both share.
 """
 
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from tidewater import config
 from tidewater.llm.components import connected_components
 
-TREES = 6
+TREES, MOST_TREES = 6, 64
+MISSED = 1e-4
+"""Largest share of pairs at the threshold that the trees may part, whatever the number of vectors."""
 LEAF_ROWS = 1_000
 SAMPLE_ROWS = 50_000
 """Vectors that the trees are fitted on at most; every vector is then placed and compared."""
@@ -29,7 +32,7 @@ _DENSE = 16
 
 @dataclass(frozen=True)
 class Tree:
-    """Inner nodes by number; a child below 0 is leaf ``-child - 1``."""
+    """Inner nodes by number; a child below 0 is leaf ``-child - 1``. All nodes of a level share its direction."""
 
     directions: np.ndarray
     borders: np.ndarray
@@ -41,17 +44,18 @@ class Tree:
         if not self.children:
             return np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
         rows, leaves = [], []
-        pending = [(0, np.arange(len(vectors)))]
+        sides = vectors @ self.directions.T
+        pending = [(0, 0, np.arange(len(vectors)))]
         while pending:
-            node, at = pending.pop()
+            node, level, at = pending.pop()
             if node < 0:
                 rows.append(at)
                 leaves.append(np.full(len(at), -node - 1))
             elif len(at):
-                side = vectors[at] @ self.directions[node]
+                side = sides[at, level]
                 low, high = self.borders[node]
                 left, right = self.children[node]
-                pending += [(left, at[side <= high]), (right, at[side >= low])]
+                pending += [(left, level + 1, at[side <= high]), (right, level + 1, at[side >= low])]
         return np.concatenate(rows), np.concatenate(leaves)
 
 
@@ -61,25 +65,57 @@ def grow_tree(sample: np.ndarray, stop: int, seed: int) -> Tree:
     directions, borders, children = [], [], []
     leaves = 0
 
-    def grow(rows: np.ndarray) -> int:
+    def grow(rows: np.ndarray, level: int) -> int:
         nonlocal leaves
-        direction = random.standard_normal(sample.shape[1])
-        side = sample[rows] @ direction
+        if level == len(directions):
+            directions.append(random.standard_normal(sample.shape[1]))
+        side = sample[rows] @ directions[level]
         low, high = np.quantile(side, [0.5 - _SPILL, 0.5 + _SPILL]) if len(rows) else (0.0, 0.0)
         if len(rows) <= stop or (side <= high).all() or (side >= low).all():
             leaves += 1
             return -leaves
         node = len(children)
-        directions.append(direction)
         borders.append((low, high))
         children.append((0, 0))
-        children[node] = grow(rows[side <= high]), grow(rows[side >= low])
+        children[node] = grow(rows[side <= high], level + 1), grow(rows[side >= low], level + 1)
         return node
 
-    grow(np.arange(len(sample)))
+    grow(np.arange(len(sample)), 0)
     return Tree(np.array(directions), np.array(borders), children, leaves)
 
 
+def _together(tree: Tree, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which rows of ``a`` share a leaf with the same row of ``b``."""
+    keys = [row * tree.leaves + leaf for row, leaf in (tree.place(a), tree.place(b))]
+    found = np.zeros(len(a), dtype=bool)
+    found[np.intersect1d(*keys) // tree.leaves] = True
+    return found
+
+
+def grow_forest(sample: np.ndarray, stop: int, cosine: float, trees: int = TREES) -> list[Tree]:
+    """At least ``trees`` trees, and so many that they part at most ``MISSED`` of the pairs at the threshold.
+
+    The pairs are sampled vectors, each turned towards another one by the link angle. Where even
+    ``MOST_TREES`` trees part too many, as among vectors of few dimensions, leaves are made larger.
+    """
+    random = np.random.default_rng(0)
+    toward = sample[random.permutation(len(sample))] - sample[random.permutation(len(sample))]
+    toward -= (toward * sample).sum(axis=1, keepdims=True) * sample
+    length = np.linalg.norm(toward, axis=1)
+    some = length > 1e-6
+    a = sample[some]
+    b = cosine * a + np.sqrt(max(0.0, 1 - cosine**2)) * toward[some] / length[some, None]
+    while True:
+        forest: list[Tree] = []
+        left = np.arange(len(a))
+        while len(forest) < trees or (len(left) > MISSED * len(a) and len(forest) < MOST_TREES):
+            forest.append(grow_tree(sample, stop, len(forest)))
+            left = left[~_together(forest[-1], a[left], b[left])]
+        if len(left) <= MISSED * len(a):
+            return forest
+        stop *= 2
+
+
 def dense_centres(sample: np.ndarray, cosine: float) -> np.ndarray:
     """Centres of crowds in the sample, so far apart that no link can join two crowds.
 
@@ -113,7 +149,8 @@ def linked_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "em
     Vectors are linked from a cosine of ``cosine`` on, in double precision. ``n_links`` counts the other vectors linked
     directly, ``component_id`` is the least id reachable over links, and ``kept`` marks the rows with that
     id. Null, empty and zero vectors and those with null or non-finite parts are linked with nothing.
-    Vectors of another length than most are linked with equal ones only. Ids must be integers.
+    Vectors of another length than most are linked with equal ones only. Ids must be integers. ``trees`` is the least
+    number of trees; large tables get more.
     """
     spark = vectors.sparkSession
     config.shared_dir(spark)
@@ -132,7 +169,7 @@ def linked_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "em
     stop = max(8, int(LEAF_ROWS * len(sample) / common["count"]))
     centres = dense_centres(sample, cosine)
     half = np.cos(np.arccos(cosine) / 2) + 1e-9
-    forest = spark.sparkContext.broadcast([grow_tree(sample, stop, seed) for seed in range(trees)])
+    forest = spark.sparkContext.broadcast(grow_forest(sample, stop, cosine, trees))
     first_leaf = np.cumsum([0] + [tree.leaves for tree in forest.value]).tolist()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
