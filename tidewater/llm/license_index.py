@@ -1,8 +1,8 @@
 """Licence notices found by rare words and their positions.
 
-Every notice is known by its words. A text's rarest licence words are looked up first; each says where
-a notice that holds it would start. A notice counts where its key phrase then stands word for word, and
-its score is the share of the whole notice found in place around it.
+Every notice is known by its words. The rarest words of its key phrase are looked up first; each place of one
+says where the phrase would start. Where all of them agree on a start, the phrase is compared word for word.
+The score is the share of the whole notice found in place around it.
 """
 
 from __future__ import annotations
@@ -33,6 +33,27 @@ class Notice:
     text: str
 
 
+RAREST = 3
+"""Words of a key phrase that are looked up."""
+
+
+def _gnu(label: str, name: str, version: str) -> list[Notice]:
+    """Title, short notice and the usual file headers of a GNU licence."""
+    published = f"{name} as published by the free software foundation"
+    header = "this program is free software you can redistribute it and or modify it under the terms of the"
+    later = "of the license or at your option any later version"
+    return [
+        Notice(label, f"{name} version {version}", f"{name} version {version}"),
+        Notice(label, f"{name} v{version}", f"{name} v{version}"),
+        Notice(label, f"{published} either version {version}", f"{header} {published} either version {version} {later}"),
+        Notice(label, f"{published} version {version}", f"{header} {published} version {version}"),
+    ]
+
+
+def _named(label: str, *phrases: str) -> list[Notice]:
+    return [Notice(label, phrase, phrase) for phrase in phrases]
+
+
 NOTICES = (
     Notice("mit", "under the mit license", "released under the mit license"),
     Notice("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
@@ -42,6 +63,32 @@ NOTICES = (
     Notice("gpl-2", "gnu general public license version 2", "this work is licensed under the gnu general public license version 2"),
     Notice("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
     Notice("mpl-2", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
+    Notice(
+        "isc",
+        "for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    *_gnu("gpl-3", "gnu general public license", "3")[1:],
+    *_gnu("gpl-2", "gnu general public license", "2")[1:],
+    *_gnu("lgpl-3", "gnu lesser general public license", "3"),
+    *_gnu("lgpl-2.1", "gnu lesser general public license", "2 1"),
+    *_gnu("lgpl-2", "gnu library general public license", "2"),
+    *_gnu("agpl-3", "gnu affero general public license", "3"),
+    *_named("isc", "under the isc license", "spdx license identifier isc"),
+    *_named("mit", "spdx license identifier mit"),
+    *_named("apache-2", "spdx license identifier apache 2 0"),
+    *_named("bsd", "spdx license identifier bsd"),
+    *_named("mpl-2", "spdx license identifier mpl 2 0"),
+    *_named("gpl-3", "spdx license identifier gpl 3 0"),
+    *_named("gpl-2", "spdx license identifier gpl 2 0"),
+    *_named("lgpl-3", "spdx license identifier lgpl 3 0"),
+    *_named("lgpl-2.1", "spdx license identifier lgpl 2 1"),
+    *_named("agpl-3", "spdx license identifier agpl 3 0"),
+    *(n for v in ("4 0", "3 0", "2 5", "2 0") for n in _named("cc-by", f"cc by {v}", f"creative commons attribution {v}")),
+    *_named("cc-by", "creativecommons org licenses by 4 0", "creativecommons org licenses by 3 0"),
+    *_named("cc-by-sa", "cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike", "creativecommons org licenses by sa"),
+    *_named("cc-by-nc", "creative commons attribution noncommercial", "creative commons attribution non commercial", "creativecommons org licenses by nc"),
+    *_named("cc0", "cc0 1 0", "creative commons zero", "creativecommons org publicdomain zero 1 0"),
 )
 
 
@@ -81,35 +128,51 @@ def document_counts(docs: DataFrame, text: str = "text", notices: tuple[Notice,
 
 
 class LicenseIndex:
-    """Key phrases filed under their rarest word, with that word's place in the phrase."""
+    """Key phrases filed under each of their rarest words, with that word's place in the phrase."""
 
     def __init__(self, counts: Mapping[int, int], notices: tuple[Notice, ...] = NOTICES):
         self.notices = notices
-        self.postings: dict[int, list[tuple[int, int]]] = {}
         self.phrases = [_hashes(n.phrase) for n in notices]
         self.texts = [_hashes(n.text) for n in notices]
         # Where the phrase starts in the notice.
         self.leads = []
+        postings: list[tuple[int, int, int]] = []
         for k, (phrase, text) in enumerate(zip(self.phrases, self.texts)):
-            rarest = min(range(len(phrase)), key=lambda i: (counts.get(int(phrase[i]), 0), i))
-            self.postings.setdefault(int(phrase[rarest]), []).append((k, rarest))
+            rarest = sorted(range(len(phrase)), key=lambda i: (counts.get(int(phrase[i]), 0), i))[:RAREST]
+            postings += [(int(phrase[i]), k, i) for i in rarest]
             self.leads.append(next(i for i in range(len(text)) if np.array_equal(text[i : i + len(phrase)], phrase)))
-        self.anchors = np.unique(np.array(list(self.postings), dtype=np.uint64))
+        postings.sort()
+        self.anchors, self.first, self.held = np.unique(
+            np.array([word for word, _, _ in postings], dtype=np.uint64), return_index=True, return_counts=True
+        )
+        self.notice, self.offset = np.array([p[1:] for p in postings], dtype=np.int64).reshape(-1, 2).T
+        self.needed = np.bincount(self.notice, minlength=len(notices))
+
+    def _starts(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Notices and first words on which all looked-up words of a phrase agree."""
+        at = _known_words(h, self.anchors)
+        term = np.searchsorted(self.anchors, h[at])
+        held = self.held[term]
+        posting = np.arange(held.sum()) + np.repeat(self.first[term] - np.cumsum(held) + held, held)
+        start = np.repeat(at, held) - self.offset[posting]
+        places, agree = np.unique((start * len(self.notices) + self.notice[posting])[start >= 0], return_counts=True)
+        start, notice = np.divmod(places, len(self.notices))
+        whole = agree == self.needed[notice]
+        return notice[whole], start[whole]
 
     def find(self, words: text_hashing.Words) -> Iterator[tuple[int, int, int, float]]:
         """``(text, notice, first word, score)`` of every place where a notice's key phrase stands."""
         h, first = words
-        for at in _known_words(h, self.anchors).tolist():
-            for k, offset in self.postings[int(h[at])]:
-                phrase, start = self.phrases[k], at - offset
-                owner = int(np.searchsorted(first, at, side="right")) - 1
-                low, high = int(first[owner]), int(first[owner + 1])
-                if start < low or start + len(phrase) > high or not np.array_equal(h[start : start + len(phrase)], phrase):
-                    continue
-                text, begin = self.texts[k], start - self.leads[k]
-                a, b = max(begin, low), min(begin + len(text), high)
-                share = float((h[a:b] == text[a - begin : b - begin]).mean() * (b - a) / len(text))
-                yield owner, k, start - low, share
+        for k, start in zip(*(x.tolist() for x in self._starts(h))):
+            phrase = self.phrases[k]
+            owner = int(np.searchsorted(first, start, side="right")) - 1
+            low, high = int(first[owner]), int(first[owner + 1])
+            if start + len(phrase) > high or not np.array_equal(h[start : start + len(phrase)], phrase):
+                continue
+            text, begin = self.texts[k], start - self.leads[k]
+            a, b = max(begin, low), min(begin + len(text), high)
+            share = float((h[a:b] == text[a - begin : b - begin]).mean() * (b - a) / len(text))
+            yield owner, k, start - low, share
 
 
 def scan_licenses(docs: DataFrame, index: LicenseIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
