@@ -1,9 +1,10 @@
 """Shards of near-equal size by sampled splitters.
 
 Keys are sampled with a chance in proportion to their record's size, and quantiles of the sample
-cut the key order into ranges. Exact sizes of the ranges then place every record on one line of
-bytes, which is cut into equal shards. A range that holds far more than its share, such as one
-common key, is subdivided by record id, so no task sorts more than a few ranges' worth.
+cut the key order into ranges. A common key has a range of its own. Exact sizes of the ranges then place
+every record on one line of bytes, which is cut into equal shards: records of one key go where the
+middle of their group lies, and only a key too large for one shard is cut. A range that holds far more than its
+share is subdivided, by key or, for a common key, by record id, so no task sorts more than a few ranges' worth.
 """
 
 from __future__ import annotations
@@ -36,10 +37,11 @@ def _range_of(key: Column, splitters: list[int]) -> Column:
 def assign_shards(records: DataFrame, key: str, record_id: str, size: str, shards: int, ranges: int = RANGES) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard) to every record.
 
-    ``key`` is a 64-bit integer; records with equal keys lie next to each other, so they share a
-    shard unless they are too many for one. ``record_id`` orders and, in overfull ranges, spreads
-    records of one key. Shard sizes differ by less than two of the largest records. Null keys and ids count as
-    values of their own, null sizes as 0; repeated rows are separate records. An empty table stays
+    ``key`` is a 64-bit integer; records with equal keys share a shard unless their sizes add up to more than an
+    equal share. Such a key is cut between records and fills neighbouring shards. ``record_id`` orders and spreads
+    the records of one key. A shard misses its equal share by no more than the largest group that is kept whole, or
+    the largest record. A null key counts as 0, a null id as a value of its own, null sizes as 0; repeated rows
+    are separate records. An empty table stays
     empty. ``records`` is read a few times: pass a written table or few columns. Columns named
     ``shard`` or ``slot`` are replaced.
     """
@@ -50,29 +52,42 @@ def assign_shards(records: DataFrame, key: str, record_id: str, size: str, shard
         F.xxhash64(record_id).alias("tie"),
         F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
     )
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    total, n_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     chance = F.shiftrightunsigned(F.xxhash64("key", "tie", F.lit(17)), 11) * F.lit(2.0**-53)
     sampled = rows.where(chance * F.lit(float(max(total, 1))) < F.col("size") * F.lit(float(SAMPLED_KEYS)))
     at = [i / ranges for i in range(1, ranges)]
     splitters = sampled.agg(F.percentile_approx("key", at, 10_000)).first()[0] or []
-    ranged = rows.withColumn("range", _range_of(F.col("key"), sorted(set(splitters))))
+    splitters = sorted(set(splitters))
+    # Keys with more than two ranges' or one shard's worth: no more than there are ranges and shards.
+    much = (F.sum("size") * max(ranges / 2, shards) > total) | (F.count("*") * (ranges / 2) > n_rows)
+    common = sorted(r.key for r in rows.groupBy("key").agg(much.alias("much")).where("much").select("key").collect())
+    place = F.array_position(F.from_json(F.lit(json.dumps(common)), "array<bigint>"), F.col("key"))
+    own = F.lit(len(splitters) + 1)
+    ranged = rows.withColumn("range", F.when(place > 0, own + place).otherwise(_range_of(F.col("key"), splitters)))
+    is_common = F.col("range") > own
 
     # One row per range: few enough to broadcast whatever the number of records.
     filled = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     whole = Window.partitionBy()
     share = F.greatest(F.col("bytes") / F.avg("bytes").over(whole), F.col("n") / F.avg("n").over(whole))
     parts = filled.select("range", F.greatest(F.ceil(share / 2), F.lit(1)).alias("parts"))
-    cells = ranged.join(F.broadcast(parts), "range").withColumn("part", F.pmod(F.col("tie"), F.col("parts"))).drop("parts")
+    cells = ranged.join(F.broadcast(parts), "range").withColumn("part", F.pmod(F.when(is_common, F.col("tie")).otherwise(F.xxhash64("key")), F.col("parts"))).drop("parts")
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = cells.groupBy("range", "part").agg(F.sum("size").alias("b"), F.count("*").alias("n")).select(
         "range",
         "part",
         F.coalesce(F.sum("b").over(before), F.lit(0)).alias("bytes_before"),
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"),
+        F.sum("b").over(Window.partitionBy("range")).alias("range_bytes"),
+        (F.sum("b").over(Window.orderBy("range")) - F.sum("b").over(Window.partitionBy("range")) / 2).alias("range_middle"),
     )
     within = Window.partitionBy("range", "part").orderBy("key", "tie", "size")
     running = within.rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("bytes_before") + F.sum("size").over(running) - F.col("size") / 2
+    record_middle = F.col("bytes_before") + F.sum("size").over(running) - F.col("size") / 2
+    group_end = F.sum("size").over(Window.partitionBy("range", "part").orderBy("key"))
+    group_middle = F.col("bytes_before") + group_end - F.sum("size").over(Window.partitionBy("range", "part", "key")) / 2
+    too_large = F.col("range_bytes") * shards > total
+    middle = F.when(~is_common, group_middle).when(too_large, record_middle).otherwise(F.col("range_middle"))
     placed = cells.join(F.broadcast(offsets), ["range", "part"]).select(
         "row",
         F.least(F.floor(middle * shards / max(total, 1)), F.lit(shards - 1)).cast("int").alias("shard"),
