@@ -3,7 +3,8 @@
 Two sets that overlap enough differ in few members. Cutting the hash range into more slices than that
 leaves some slice in which both agree. Large sets would need many slices: they take bands of min-hashes
 instead. Documents that agree in a slice or band, and in enough bits of a 64-bit min-hash sketch, form
-clusters; the sketch keeps texts apart that merely share a passage. Bands and sketch each part a pair at
+clusters; the sketch keeps texts apart that merely share a passage. One changed shingle can flip several bits
+of a short text's sketch, so short texts need only agree in a slice. Bands and sketch each part a pair at
 the threshold with a chance of about one in 100,000 or less. Within a cluster every document looks for partners by T-occurrence search: its
 short inverted lists are merged, and its long ones only probed for the candidates found.
 """
@@ -34,8 +35,10 @@ BROADCAST_PLACES = 500_000
 _LEADERS = 8
 _COVERED, _NEAR = 4, 22
 """Differing sketch bits up to which one document stands for another, and up to which they share a cluster."""
-_PLAIN, _SKETCHED = 30, 24
-"""Sets below the first size are clustered without sketches, those from the second on with them."""
+_PLAIN, _SKETCHED = 80, 40
+"""Sets below the first size are clustered without sketches, those from the second on with them.
+
+A pair of sets on both sides of the first size needs sketches of both, so the second is at most the least similarity times the first."""
 _BORDERS = np.arange(64, dtype=np.uint64) << np.uint64(58)
 _BANDS, _MISSED = 24, 1e-5
 
