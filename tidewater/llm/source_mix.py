@@ -2,7 +2,7 @@
 
 A source's repetition rate is its target share of the mixture over its present size. Each document
 is drawn a Poisson-distributed number of times with that mean: the distribution is inverted at a
-uniform number hashed from the document's id, so a rerun draws the same copies. The copies are
+uniform number hashed from the document's id and text, so a rerun draws the same copies. The copies are
 then shuffled over the whole table.
 """
 
@@ -62,7 +62,7 @@ def mix_sources(
     """``docs`` with each row repeated as its source's rate asks, in random order over the table.
 
     Column ``copy`` numbers the copies of a row from 1. A null source is a source of its own.
-    Null and repeated ids are allowed: rows with equal ids are drawn equally often. An empty table
+    Null and repeated ids are allowed: only rows with equal ids and texts are drawn equally often. An empty table
     gives an empty mixture. Other columns, whatever their names, are carried along.
     """
     rates = source_rates(docs, weights, growth)
@@ -73,15 +73,16 @@ def mix_sources(
     # Mixtures have few sources. Should there be many, the join shuffles and splits the large ones.
     if rates.count() <= BROADCAST_SOURCES:
         table = F.broadcast(table)
-    uniform = lambda i: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", i), 11) * F.lit(2.0**-53)
+    uniform = lambda i: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "__text", i), 11) * F.lit(2.0**-53)
     drawn = lambda total, i: total + F.size(F.filter("__sums", lambda s: s <= uniform(i)))
     times = F.aggregate(F.sequence(F.lit(1), F.col("__draws")), F.lit(0), drawn)
     copies = (
         docs.join(table, F.col("source").eqNullSafe(F.col("__source")))
+        .withColumn("__text", F.xxhash64("text"))
         .withColumn("__times", times)
         .where("__times > 0")
         .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("__times"))))
-        .drop("__source", "__draws", "__sums", "__times")
-        .withColumn("__at", F.xxhash64(F.lit(seed + 1), "doc_id", copy))
+        .withColumn("__at", F.xxhash64(F.lit(seed + 1), "doc_id", "__text", copy))
+        .drop("__source", "__draws", "__sums", "__times", "__text")
     )
     return copies.repartition("__at").sortWithinPartitions("__at").drop("__at")
