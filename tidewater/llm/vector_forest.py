@@ -28,6 +28,8 @@ SAMPLE_ROWS = 50_000
 BLOCK_ROWS = 4_000
 _SPILL = 0.04
 _DENSE = 16
+_BLOCK = 100
+"""Sampled vectors compared with the whole sample at once."""
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class Tree:
         """Pairs of row and leaf; a row near borders has several."""
         if not self.children:
             return np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-        rows, leaves = [], []
+        rows, leaves = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         sides = vectors @ self.directions.T
         pending = [(0, 0, np.arange(len(vectors)))]
         while pending:
@@ -124,8 +126,8 @@ def dense_centres(sample: np.ndarray, cosine: float) -> np.ndarray:
     """
     angle = np.arccos(cosine)
     left, centres = np.ones(len(sample), dtype=bool), []
-    for start in range(0, len(sample), 1000):
-        block = sample[start : start + 1000]
+    for start in range(0, len(sample), _BLOCK):
+        block = sample[start : start + _BLOCK]
         near = (block @ sample.T >= np.cos(angle / 2)).sum(axis=1)
         for i in np.argsort(-near, kind="stable"):
             if near[i] < _DENSE:
