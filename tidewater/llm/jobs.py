@@ -11,11 +11,13 @@ from tidewater.llm import (
     cross_entropy,
     lexicon_fingerprint,
     license_index,
+    merkle_manifest,
     overlap_join,
     prefix_bpe,
     quality_trees,
     source_mix,
     token_records,
+    vector_codes,
     vector_forest,
 )
 
@@ -103,3 +105,43 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balanced_shards.assign_shards(slim, "text_key", "doc_id", "size", SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight one-byte codes for every embedding, with its squared error and the error summed over its label."""
+    coded, codebooks = vector_codes.encode_vectors(config.read_table(spark, tables_dir, "embeddings"))
+    totals = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    if totals.count() <= BROADCAST_LABELS:
+        totals = F.broadcast(totals)
+    components = ",".join(map(str, codebooks.ravel().tolist()))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id",
+        F.lower(F.hex("codes")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(components), 256).alias("codebooks_sha256"),
+    )
+
+
+def verify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents' Merkle manifest, put to the test: every row is proven, one in seven after a change of its ``n_chars``.
+
+    Rows whose ``n_chars`` is null stay unchanged.
+    """
+    docs = config.read_table(spark, tables_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaf = lambda n_chars: merkle_manifest.digest_of(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    # A null id or length changes nothing.
+    seen = F.when(changed & F.col("n_chars").isNotNull(), leaf(F.col("n_chars") + 1))
+    manifest = merkle_manifest.build_manifest(docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), seen.alias("seen")), "lang", "doc_id", "leaf")
+    proven = manifest.proofs().withColumn("folded_root", merkle_manifest.folded(F.coalesce("seen", "leaf"), F.col("steps")))
+    root = F.lit(manifest.root).cast("string")
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        root.alias("root"),
+        F.sha2(F.array_join(merkle_manifest.siblings(F.col("steps")), ""), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == root).alias("verified"),
+    )
