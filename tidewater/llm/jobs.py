@@ -15,6 +15,7 @@ from tidewater.llm import (
     overlap_join,
     prefix_bpe,
     quality_trees,
+    sequence_packing,
     source_mix,
     token_records,
     vector_codes,
@@ -22,6 +23,7 @@ from tidewater.llm import (
 )
 
 SHARDS = 40
+SEQUENCE_LENGTH = 2048
 BROADCAST_LABELS = 1_000_000
 """Labelled ids up to which they are sent to the texts; for more, the join shuffles both sides."""
 GOOD_FROM = 0.3
@@ -107,6 +109,13 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's token ids lie in training sequences of 2,048 ids, with their checksums."""
+    pieces = sequence_packing.cut_documents(config.read_table(spark, tables_dir, "documents"), SEQUENCE_LENGTH)
+    spans = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return sequence_packing.pack_pieces(spans, SEQUENCE_LENGTH).withColumn("offset", F.col("offset").cast("long"))
+
+
 def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight one-byte codes for every embedding, with its squared error and the error summed over its label."""
     coded, codebooks = vector_codes.encode_vectors(config.read_table(spark, tables_dir, "embeddings"))

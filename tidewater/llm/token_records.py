@@ -28,6 +28,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 _HEAD, _TAIL, _ID = "<QI", "<I", "<q"
 _MASK = 0xA282EAD8
 FRAME_BYTES = 8 + 4 + 4 + 1
+RECORDS_PER_FILE = 50_000
+"""A file is read back as one value, which Spark limits to 2 GB: more than this many usual documents need."""
+_NO_ID = -(1 << 63)
 
 
 def masked(data: bytes) -> int:
@@ -54,7 +57,8 @@ def unframe(data: bytes | memoryview, at: int = 0) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(content: str) -> tuple[PieceEncoder, int]:
+def token_encoder(content: str) -> tuple[PieceEncoder, int]:
+    """Packs token ids of texts by a tokenizer file's content, each as so many bytes, little-endian."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -96,18 +100,18 @@ def write_token_records(
     """Encode every whole text, append ``end_id``, and write the records in ascending id order.
 
     Returns the number of bytes of each token id in the files. A null text is an empty one and has
-    only the end id. Rows without an id sort first and are written with id -1; rows with equal
-    ids are separate records. Other columns are ignored. The tokenizer file is read on the driver
+    only the end id. Rows without an id sort first and are
+    read back without one; rows with equal ids are separate records. Other columns are ignored. The tokenizer file is read on the driver
     and sent along; by default it lies in the folder ``TOKENIZER_DIR``.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     with open(path, encoding="utf-8") as f:
         text_of_file = f.read()
     content = docs.sparkSession.sparkContext.broadcast(text_of_file)
-    width = _tokenizer(text_of_file)[1]
+    width = token_encoder(text_of_file)[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = _tokenizer(content.value)
+        encoder, _ = token_encoder(content.value)
         end = end_id.to_bytes(width, "little")
         for batch in batches:
             for start in range(0, len(batch), 500):
@@ -120,10 +124,10 @@ def write_token_records(
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(framed, pa.binary())], ["record"])
 
-    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)).alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text).alias("text"))
     # The texts cross the shuffle rather than the ids, which take more room.
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
-    ordered.mapInArrow(run, "record binary").select(F.col("record").cast("string")).write.text(folder)
+    ordered.mapInArrow(run, "record binary").select(F.col("record").cast("string")).write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
     return width
 
 
@@ -150,7 +154,8 @@ def read_token_records(spark: SparkSession, folder: str, width: int = 2) -> Data
 
     names = ["path", "doc_id", "offset", "bytes", "n_tokens", "ids_crc32"]
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
-    return files.mapInArrow(run, "path string, doc_id long, offset long, bytes long, n_tokens long, ids_crc32 long")
+    found = files.mapInArrow(run, "path string, doc_id long, offset long, bytes long, n_tokens long, ids_crc32 long")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
 def write_index(spark: SparkSession, folder: str, index_folder: str, width: int = 2) -> DataFrame:
@@ -187,4 +192,5 @@ def fetch_records(spark: SparkSession, wanted: DataFrame, width: int = 2) -> Dat
     if not paths:
         return spark.createDataFrame([], "doc_id long, ids array<long>")
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.join(places, "path").select("content", "offsets").mapInArrow(run, "doc_id long, ids array<long>")
+    found = files.join(places, "path").select("content", "offsets").mapInArrow(run, "doc_id long, ids array<long>")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
