@@ -57,6 +57,21 @@ def with_ranges(df: DataFrame, order: Sequence[str], ranges: int | None = None)
     return df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id()).checkpoint()
 
 
+def running_total(df: DataFrame, order: str, value: str, name: str = "total", ranges: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over this row and all before it in ``order``, a unique key.
+
+    Rows are cut into ranges of the key; each is summed by its own window, and what came before it is taken
+    from a table of one row per range.
+    """
+    placed = with_ranges(df, [order], ranges)
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("__range").agg(F.sum(value).alias("__sum"))
+    before = before.select("__range", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__before"))
+    so_far = Window.partitionBy("__range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = placed.withColumn("__inside", F.sum(value).over(so_far)).join(F.broadcast(before), "__range")
+    return summed.withColumn(name, F.col("__before") + F.col("__inside")).drop("__range", "__inside", "__before")
+
+
 def exact_percentiles(
     values: DataFrame, group: Sequence[str], value: str, quantiles: dict[str, float]
 ) -> DataFrame:
