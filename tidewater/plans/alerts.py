@@ -9,7 +9,7 @@ from tidewater.functions import alerts as A
 from tidewater.functions import timezones as Z
 from tidewater.functions.text import MESSAGE_LIMIT
 from tidewater.operators.latest import distinct_events
-from tidewater.plans.task_history import task_runs
+from tidewater.plans.task_history import EPOCH, task_runs
 
 FAILURE_ALERTS_SQL = """
 WITH f AS (SELECT DISTINCT * FROM task_runs WHERE state = 'failed'),
@@ -94,3 +94,50 @@ def owner_failure_digest(spark: SparkSession, tables_dir: str, zone: str = Z.JAK
     return failed.groupBy("owner", Z.local_date(F.col("ts"), zone).alias("local_day")).agg(
         F.count(F.lit(1)).alias("failures"), F.sort_array(F.collect_set("pipeline_id")).alias("pipelines")
     )
+
+
+FAILURE_INCIDENTS_SQL = """
+WITH f AS (SELECT DISTINCT event_id, ts, pipeline_id, task_id FROM task_runs WHERE state = 'failed'),
+b AS (SELECT *, CASE WHEN ts - lag(ts) OVER w < INTERVAL 1 HOUR THEN 0 ELSE 1 END AS begins
+      FROM f WINDOW w AS (PARTITION BY pipeline_id ORDER BY ts, event_id)),
+i AS (SELECT *, sum(begins) OVER (PARTITION BY pipeline_id ORDER BY ts, event_id) AS incident FROM b)
+SELECT pipeline_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS failures,
+       list_sort(list(DISTINCT task_id)) AS tasks, arg_min(event_id, (ts, event_id)) AS alert_event_id
+FROM i GROUP BY pipeline_id, incident
+"""
+
+
+def merge_failures(failures: DataFrame) -> DataFrame:
+    """One row per incident: a pipeline's failures that each follow the one before by less than an hour.
+
+    Failures of the same clock hour always belong together, so they are folded first. A pipeline that fails all the time
+    then has one row an hour, and session windows as long as what they hold merge these into incidents.
+    """
+    micros = F.timestamp_diff("MICROSECOND", Z.ntz(EPOCH), F.col("ts"))
+    hourly = failures.groupBy("pipeline_id", F.floor(micros / 3_600_000_000).alias("hour")).agg(
+        F.min("ts").alias("first_at"),
+        F.max("ts").alias("last_at"),
+        F.count(F.lit(1)).alias("n"),
+        F.collect_set("task_id").alias("some_tasks"),
+        F.min(F.struct("ts", "event_id")).alias("first"),
+    )
+    # Windows that touch are joined, so they stay open a microsecond less than an hour.
+    open_for = F.timestamp_diff("MICROSECOND", F.col("first_at"), F.col("last_at")) + (3_600_000_000 - 1)
+    incident = F.session_window("first_at", F.concat(open_for.cast("string"), F.lit(" microseconds")))
+    return (
+        hourly.groupBy("pipeline_id", incident)
+        .agg(
+            F.min("first_at").alias("started_at"),
+            F.max("last_at").alias("ended_at"),
+            F.sum("n").alias("failures"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("some_tasks")))).alias("tasks"),
+            F.min("first")["event_id"].alias("alert_event_id"),
+        )
+        .drop("session_window")
+    )
+
+
+def failure_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A pipeline's failures in quick succession as one incident, with the event whose alert is to be sent."""
+    failed = task_runs(spark, tables_dir).filter(F.col("state") == "failed")
+    return merge_failures(distinct_events(failed.select("event_id", "ts", "pipeline_id", "task_id")))
