@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("app_users", "shop_orders", "lake_objects", "pipelines", "task_runs", "run_log", "backfill_requests", "pipeline_limits")
+TABLES = ("app_users", "shop_orders", "lake_objects", "pipelines", "task_runs", "run_log", "backfill_requests", "pipeline_limits", "order_copies")
 
 
 def duck(tables_dir: str, sql: str):

@@ -48,3 +48,9 @@ def test_amount_rounding_and_verdicts(spark):
         (None, "not_number"), ("-3.00", "not_positive"), (None, "missing"), (None, "missing"),
         ("99999999.99", "ok"),
     ]
+
+
+def test_integers_beyond_64_bits_are_doubles(spark):
+    lines = ['{"small": 9223372036854775807, "large": 9223372036854775808, "mixed": 1}', '{"small": -9223372036854775808, "large": 1, "mixed": 1e2}']
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r.field: r.inferred_type for r in L.infer_field_types(rows).collect()} == {"small": "bigint", "large": "double", "mixed": "double"}

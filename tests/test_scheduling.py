@@ -7,6 +7,7 @@ CASES = [
     (P.backfill_request_intake, P.BACKFILL_REQUEST_INTAKE_SQL),
     (P.expand_date_range, P.EXPAND_DATE_RANGE_SQL),
     (P.backfill_pending_tasks, P.BACKFILL_PENDING_TASKS_SQL),
+    (P.backfill_forecast, P.BACKFILL_FORECAST_SQL),
     (P.missing_interval_report, P.MISSING_INTERVAL_REPORT_SQL),
     (P.downstream_impact_closure, P.DOWNSTREAM_IMPACT_CLOSURE_SQL),
 ]
@@ -53,3 +54,12 @@ def test_reachability_with_cycle(spark):
     seeds = spark.createDataFrame([("a",)], "node string")
     got = {r.node: r.depth for r in reachable(seeds, edges).collect()}
     assert got == {"a": 0, "b": 1, "c": 2, "d": 3}
+
+
+def test_forecast_keeps_requests_without_pending_tasks_and_counts_unknown_ones(spark):
+    requests = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "request_id long, pipeline_id string")
+    rows = [(1, "a", "x"), (1, "a", "x"), (1, "a", "y"), (1, "a", "new"), (3, "b", "new"), (3, "b", "new")]
+    pending = spark.createDataFrame(rows, "request_id long, pipeline_id string, task_id string")
+    medians = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 1.5), ("c", "new", 9.0)], "pipeline_id string, task_id string, p50 double")
+    found = {r.request_id: tuple(r)[1:] for r in P.forecast(requests, pending, medians).collect()}
+    assert found == {1: ("a", 4, 1, 21.5), 2: ("a", 0, 0, 0.0), 3: ("b", 2, 2, 0.0)}

@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(10,2)"
+# An object without inner brackets ends at the text's only closing brace, so nothing can follow it.
+FLAT_OBJECT = r"^\s*\{[^{}\[\]]*\}\s*$"
 NUMBER_TYPES = ("BIGINT", "DOUBLE", "DECIMAL", "INT", "FLOAT", "SMALLINT", "TINYINT")
 
 
@@ -19,12 +21,12 @@ def parse(line: Column) -> Column:
 
     The parser stops after the first complete value, so text after it would go unnoticed. The line is
     therefore read inside an object and inside an array, each with a member after it: text that closes
-    one of them early breaks the other.
+    one of them early breaks the other. Flat objects, the usual lines, are parsed just once.
     """
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit(',"e":0}')))
     in_array = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
     alone = (F.try_variant_get(in_object, "$.e", "int") == 0) & (F.try_variant_get(in_array, "$[1]", "int") == 0)
-    return F.when(alone, F.try_parse_json(line))
+    return F.when(F.rlike(line, F.lit(FLAT_OBJECT)) | alone, F.try_parse_json(line))
 
 
 def is_object(value: Column) -> Column:

@@ -90,14 +90,18 @@ def subtract_months(moment: datetime, months: int) -> datetime:
     return moment.replace(year=year, month=month, day=day)
 
 
+def local_cutoff(as_of_utc: datetime, months: int = 1, zone: str = JAKARTA) -> datetime:
+    """The zone's wall-clock time ``months`` calendar months before the naive UTC instant ``as_of_utc``."""
+    local = as_of_utc.replace(tzinfo=ZoneInfo("UTC")).astimezone(ZoneInfo(zone)).replace(tzinfo=None)
+    return subtract_months(local, months)
+
+
 def retention_cutoff(as_of_utc: datetime, months: int = 1, zone: str = JAKARTA) -> datetime:
     """UTC instant ``months`` calendar months before ``as_of_utc``, counted in the zone's calendar.
 
     ``as_of_utc`` is a naive UTC datetime; the result is naive UTC too.
     """
-    tz = ZoneInfo(zone)
-    local = as_of_utc.replace(tzinfo=ZoneInfo("UTC")).astimezone(tz).replace(tzinfo=None)
-    back = subtract_months(local, months).replace(tzinfo=tz)
+    back = local_cutoff(as_of_utc, months, zone).replace(tzinfo=ZoneInfo(zone))
     return back.astimezone(ZoneInfo("UTC")).replace(tzinfo=None)
 
 

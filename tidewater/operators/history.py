@@ -79,3 +79,22 @@ def validity_runs(snapshots: DataFrame, rows: DataFrame, label: str, key: str, v
         F.col(f"first.{label}").alias("valid_from"),
         F.col("last.next_label").alias("valid_to"),
     )
+
+
+def value_changes(versions: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """``(key, before, after, began_at, changed_at)`` for each change of a key's value along ``order``.
+
+    ``versions`` has at most one row per key and point in ``order``; points without the key do not interrupt a value.
+    ``began_at`` is where the unbroken run of the old value began. Nulls equal each other.
+    """
+    # At most one row per snapshot in each window.
+    along = Window.partitionBy(key).orderBy(order)
+    begins = F.lag(order).over(along).isNull() | ~F.col(value).eqNullSafe(F.lag(value).over(along))
+    runs = versions.withColumn("__begins", begins).where("__begins")
+    return runs.select(
+        key,
+        F.lag(value).over(along).alias("before"),
+        F.col(value).alias("after"),
+        F.lag(order).over(along).alias("began_at"),
+        F.col(order).alias("changed_at"),
+    ).where("began_at IS NOT NULL")

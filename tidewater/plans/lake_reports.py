@@ -36,13 +36,13 @@ def order_fields_sql(j: str) -> str:
       TRY_CAST({j} ->> '$.updated_at' AS TIMESTAMP) AS updated_at"""
 
 
-def valid_lines_sql(table: str, label: str | None = None) -> str:
-    """DuckDB rows of a table's shards (of one folder when ``label`` is given) whose line is a JSON object."""
+def valid_lines_sql(table: str, label: str | None = None, objects: str = "lake_objects", root: str = S.LAKE) -> str:
+    """DuckDB rows of a table's shards (of one folder when ``label`` is given) with ``o``, their line if it is a JSON object."""
     folder = "[^/]+" if label is None else label
     return f"""
       SELECT *, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS o FROM (
-        SELECT *, CASE WHEN json_valid(line) THEN line END AS j FROM lake_objects
-        WHERE regexp_matches(object_path, '^lake/{table}/{folder}/{table}__[^/]*\\.json$') AND line IS NOT NULL)"""
+        SELECT *, CASE WHEN json_valid(line) THEN line END AS j FROM {objects}
+        WHERE regexp_matches(object_path, '^{root}/{table}/{folder}/{table}__[^/]*\\.json$') AND line IS NOT NULL)"""
 
 
 STAGED_SNAPSHOT_LOAD_SQL = f"""
@@ -222,7 +222,7 @@ kv AS (SELECT unnest(json_keys(o)) AS field, o FROM l),
 t AS (SELECT field, json_type(o, '$."' || field || '"') AS kind,
              json_extract_string(o, '$."' || field || '"') AS text FROM kv),
 g AS (SELECT field, count(*) FILTER (WHERE kind <> 'NULL') AS vals,
-        count(*) FILTER (WHERE kind IN ('BIGINT', 'UBIGINT')) AS ints,
+        count(*) FILTER (WHERE kind IN ('BIGINT', 'UBIGINT') AND TRY_CAST(text AS BIGINT) IS NOT NULL) AS ints,
         count(*) FILTER (WHERE kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS nums,
         count(*) FILTER (WHERE kind = 'BOOLEAN') AS bools,
         count(*) FILTER (WHERE kind = 'VARCHAR'
@@ -248,7 +248,8 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     kind = F.schema_of_variant(F.col("v"))
     text = F.when(kind == "STRING", F.try_variant_get("v", "$", "string"))
     whole = ~F.coalesce(F.col("texts")[F.col("field")].rlike("[.eE]"), F.lit(False))
-    is_int = ((kind == "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")) & whole
+    # Integers that do not fit 64 bits are parsed as decimals.
+    is_int = (kind == "BIGINT") & whole
     is_num = (kind == "BIGINT") | kind.startswith("DECIMAL") | (kind == "DOUBLE")
     stats = entries.groupBy("field").agg(
         F.count(F.when(kind != "VOID", 1)).alias("vals"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import json_lines as J
 from tidewater.functions.timezones import label_to_timestamp
 
+LAKE = "lake"
 PATH_PATTERN = r"^lake/([^/]+)/([^/]+)/([^/]+)$"
 
 
@@ -44,18 +45,18 @@ def is_json_object_path(path: Column) -> Column:
     return path.endswith(".json")
 
 
-def is_shard_of(path: Column, table: str) -> Column:
-    """True for ``lake/<table>/<any label>/<table>__<n>.json``."""
-    return F.regexp_like(path, F.lit(rf"^lake/{re.escape(table)}/[^/]+/{re.escape(table)}__[^/]*\.json$"))
+def is_shard_of(path: Column, table: str, root: str = LAKE) -> Column:
+    """True for ``<root>/<table>/<any label>/<table>__<n>.json``."""
+    return F.regexp_like(path, F.lit(rf"^{root}/{re.escape(table)}/[^/]+/{re.escape(table)}__[^/]*\.json$"))
 
 
-def shards(objects: DataFrame, table: str, interval_label: str | None = None) -> DataFrame:
+def shards(objects: DataFrame, table: str, interval_label: str | None = None, root: str = LAKE) -> DataFrame:
     """Rows of the table's data shards, of one folder when ``interval_label`` is given.
 
     The folder prefix is a plain ``startswith`` so that it reaches the Parquet scan.
     """
-    prefix = f"lake/{table}/" if interval_label is None else f"lake/{table}/{interval_label}/"
-    return objects.filter(F.col("object_path").startswith(prefix) & is_shard_of(F.col("object_path"), table))
+    prefix = f"{root}/{table}/" if interval_label is None else f"{root}/{table}/{interval_label}/"
+    return objects.filter(F.col("object_path").startswith(prefix) & is_shard_of(F.col("object_path"), table, root))
 
 
 def with_parsed(lines: DataFrame) -> DataFrame:
