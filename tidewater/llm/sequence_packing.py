@@ -24,8 +24,6 @@ NEARLY_FULL = 0.998
 """Share of its length from which a sequence is done."""
 FEWEST_MERGED = 0.001
 """Packing ends when a round closes a smaller share of its open sequences, by filling or joining them."""
-MERGED_GROUPS = 4
-"""Groups of one round whose open sequences meet in the next, at least."""
 
 
 def best_fit(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +89,8 @@ def pack_pieces(pieces: DataFrame, length: int, size: str = "length") -> DataFra
         n_rows, n_open = left.agg(F.count("*"), F.count_distinct("sequence_id")).first()
         if not n_open or groups == 1 or (groups and n_open > (1 - FEWEST_MERGED) * before):
             break
-        fewer = -(-n_rows // GROUP_ROWS)
-        groups, before = fewer if groups is None else max(1, min(fewer, groups // MERGED_GROUPS)), n_open
+        # As many groups as the open pieces need: fewer each round, or as many with other members if few were filled.
+        groups, before = -(-n_rows // GROUP_ROWS), n_open
         group = F.pmod(F.xxhash64("sequence_id", F.lit(len(written))), F.lit(groups))
         written.append(f"{folder}/round-{len(written)}")
         left.select("row", "size", "sequence_id", "offset", group.alias("group")).groupBy("group").applyInArrow(pack, schema).write.parquet(written[-1])
