@@ -13,6 +13,7 @@ from tests.oracle import assert_same
 CASES = [
     (capacity.peak_task_concurrency, capacity.PEAK_TASK_CONCURRENCY_SQL),
     (dependencies.delay_root_cause, dependencies.DELAY_ROOT_CAUSE_SQL),
+    (dependencies.stale_pipeline_days, dependencies.STALE_PIPELINE_DAYS_SQL),
 ]
 
 
@@ -95,3 +96,18 @@ def test_delays_lead_back_to_the_pipeline_where_they_began(spark):
         ("z", day): (None, "z", at(9), 0),
         ("d", other): (None, "d", at(4), 0),
     }
+
+
+def test_reruns_follow_chains_of_any_length_and_stop_at_cycles(spark):
+    day = datetime(2025, 1, 1).date()
+    at = lambda hour: datetime(2025, 1, 2, hour)
+    chain = [(f"p{i:03}", day, at(5)) for i in range(300)]
+    links = [(f"p{i + 1:03}", f"p{i:03}") for i in range(299)] * 2 + [("p200", "p000"), ("p299", "gone")]
+    # "a" was refreshed after the first of the chain; "x" and "y" wait on each other, "z" on them.
+    refreshed = chain + [("a", day, at(6)), ("x", day, at(1)), ("y", day, at(2)), ("z", day, at(9)), ("b", day, at(6)), ("a", datetime(2025, 1, 3).date(), at(7))]
+    links += [("p000", "a"), ("b", "a"), ("x", "y"), ("y", "x"), ("z", "y")]
+    found = dependencies.stale_days(
+        spark.createDataFrame(refreshed, "pipeline_id string, interval_day date, refreshed_at timestamp_ntz"), spark.createDataFrame(links, "pipeline_id string, up string")
+    )
+    waves = {r.pipeline_id: r.wave for r in found.collect()}
+    assert waves == {**{f"p{i:03}": i + 1 for i in range(300)}, "x": None, "y": None, "z": None}

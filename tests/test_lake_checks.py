@@ -13,6 +13,7 @@ CASES = [
     (L.lake_snapshot_drift, L.LAKE_SNAPSHOT_DRIFT_SQL),
     (L.snapshot_delivery_check, L.SNAPSHOT_DELIVERY_CHECK_SQL),
     (L.lake_retention_plan, L.LAKE_RETENTION_PLAN_SQL),
+    (L.snapshot_orphan_orders, L.SNAPSHOT_ORPHAN_ORDERS_SQL),
 ]
 
 
@@ -73,3 +74,14 @@ def test_objects_to_drop_are_listed(spark, small_dir, scratch):
     plan = L.lake_retention_plan(spark, small_dir, output_dir=scratch)
     listed = spark.read.parquet(f"{scratch}/objects_to_drop")
     assert listed.distinct().count() == listed.count() == plan.where("NOT keep").agg({"objects": "sum"}).first()[0]
+
+
+def test_orphans_heal_only_after_their_last_day(spark):
+    orders = [(d, 1, 7) for d in (1, 2, 3, 5, 5)] + [(1, 2, 8), (2, 2, 8), (4, 3, 9), (1, 4, 7), (9, 5, 5)]
+    users = [(1, 7), (3, 7), (5, 7), (5, 7), (1, 8)]
+    found = L.orphaned_pairs(
+        spark.createDataFrame(orders, "interval_start int, id int, user_id int"),
+        spark.createDataFrame(users, "interval_start int, user_id int"),
+        spark.createDataFrame([(d,) for d in (1, 2, 3, 4, 5)], "interval_start int"),
+    )
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 7, 2, 2, 1, 3), (2, 8, 2, 2, 1, None), (3, 9, 4, 4, 1, None)]

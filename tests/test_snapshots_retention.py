@@ -118,3 +118,14 @@ def test_history_reads_every_interval(spark, scratch):
     one = history.filter(F.col("interval_label") == "2025-01-26T00-00-00")
     assert "PartitionFilters: [isnotnull(interval_start" in one._jdf.queryExecution().executedPlan().toString()
     assert one.count() == 2
+
+
+def test_purge_lists_the_versions_that_still_hold_purged_rows(spark, scratch):
+    rows = [(datetime(2024, month, 20),) for month in range(1, 7)] + [(None,)]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz")
+    for month, held in ((3, []), (5, [2]), (7, [2, 4])):
+        table = warehouse.read_table(spark, scratch, "t") if warehouse.committed_versions(spark, scratch, "t") else df
+        R.purge(spark, {"t": table}, {"t": "ts"}, datetime(2024, month, 14, 17, 0), scratch)
+        listed = warehouse.read_table(spark, scratch, R.SUPERSEDED).collect()
+        assert sorted((r.table_name, r.rows_purged) for r in listed) == [("t", n) for n in held]
+        assert {r.path for r in listed} <= set(warehouse.committed_versions(spark, scratch, "t")[:-1])

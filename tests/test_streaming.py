@@ -15,6 +15,7 @@ CASES = [
     (St.streaming_backlog_windows, St.STREAMING_BACKLOG_WINDOWS_SQL, ()),
     (St.streaming_orders_merge, St.STREAMING_ORDERS_MERGE_SQL, ()),
     (St.streaming_lake_ingest, lake_reports.SNAPSHOT_HISTORY_SCAN_SQL, ()),
+    (St.stalled_task_alerts, St.STALLED_TASK_ALERTS_SQL, ()),
 ]
 
 
@@ -116,3 +117,24 @@ def test_objects_delivered_again_in_another_file_add_no_rows(spark, small_dir, s
         shutil.copy(f"{small_dir}/lake_objects.parquet", f"{feed}/lake_objects_{number}.parquet")
     taken = St.streaming_lake_ingest(spark, feed, f"{scratch}/again_work", max_files_per_trigger=1)
     assert taken.count() == lake_reports.snapshot_history_scan(spark, small_dir).count()
+
+
+def test_stalls_are_alerted_by_other_events_and_withdrawn_by_late_ones(spark, scratch):
+    # Made-up events: task b only moves the clock on.
+    def run(step, *events):
+        rows = [(i, f"2024-03-01 {hm}:00", task, state) for i, hm, task, state in events]
+        frame = spark.createDataFrame(rows, "event_id bigint, ts string, task_id string, state string").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+        columns = [c.strip().split(" ", 1) for c in St.TASK_RUNS_SCHEMA.split(",")]
+        given = {**{c: F.col(c) for c in frame.columns}, "pipeline_id": F.lit("p"), "run_id": F.lit("r")}
+        frame.select(*[given.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in columns]).coalesce(1).write.parquet(f"{scratch}/staging_{step}")
+        os.makedirs(f"{scratch}/feed", exist_ok=True)
+        [f] = [p for p in os.listdir(f"{scratch}/staging_{step}") if p.endswith(".parquet")]
+        shutil.move(f"{scratch}/staging_{step}/{f}", f"{scratch}/feed/task_runs_{step}.parquet")
+        found = St.stalled_task_alerts(spark, f"{scratch}/feed", f"{scratch}/work")
+        return sorted((r.event_id, r.due_at.hour, r.resumed_at and r.resumed_at.hour) for r in found.collect())
+
+    assert run(1, (1, "01:00", "a", "running"), (2, "07:00", "b", "success")) == []
+    assert run(2, (3, "07:01", "b", "success")) == [(1, 7, None)]
+    assert run(3, (4, "09:00", "a", "queued"), (1, "01:00", "a", "running")) == [(1, 7, 9)]
+    # A late event fills the gap; another one stalls in its place, up to the queued one.
+    assert run(4, (5, "02:00", "a", None), (6, "02:30", "a", "running"), (7, "23:00", "b", "failed")) == [(4, 15, None), (6, 8, 9)]

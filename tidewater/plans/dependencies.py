@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import config
 from tidewater.functions.timezones import ntz
 from tidewater.operators.graph import chain_ends
-from tidewater.plans.task_history import EPOCH, FIRST_SUCCESS_DELAY_SQL, first_success_delay
+from tidewater.plans.task_history import EPOCH, FIRST_SUCCESS_DELAY_SQL, first_success_delay, task_runs
 
 DELAY_ROOT_CAUSE_SQL = f"""
 WITH RECURSIVE f AS (
@@ -71,3 +72,82 @@ def delay_root_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     upstream = config.read_table(spark, tables_dir, "pipelines").select("pipeline_id", F.explode("upstream").alias("up"))
     return trace_delays(finishes, upstream)
+
+
+STALE_PIPELINE_DAYS_SQL = """
+WITH RECURSIVE f AS (
+  SELECT pipeline_id, CAST(interval_start AS DATE) AS day, max(ts) AS refreshed_at
+  FROM task_runs WHERE state = 'success' AND interval_start IS NOT NULL GROUP BY ALL),
+e AS (
+  SELECT f.pipeline_id, f.day, u.pipeline_id AS up, u.refreshed_at > f.refreshed_at AS later
+  FROM f JOIN (SELECT DISTINCT pipeline_id, unnest(upstream) AS up FROM pipelines) p USING (pipeline_id)
+  JOIN f u ON u.pipeline_id = p.up AND u.day = f.day),
+s(pipeline_id, day) AS (
+  SELECT pipeline_id, day FROM e WHERE later UNION SELECT e.pipeline_id, e.day FROM s JOIN e ON e.up = s.pipeline_id AND e.day = s.day),
+w(pipeline_id, day, wave) AS (
+  SELECT pipeline_id, day, 1 FROM s
+  UNION
+  SELECT e.pipeline_id, e.day, w.wave + 1 FROM w JOIN e ON e.up = w.pipeline_id AND e.day = w.day JOIN s ON s.pipeline_id = e.pipeline_id AND s.day = e.day
+  WHERE w.wave <= (SELECT count(*) FROM pipelines))
+SELECT pipeline_id, day AS interval_day, refreshed_at, CASE WHEN max(wave) <= (SELECT count(*) FROM pipelines) THEN max(wave) END AS wave
+FROM w JOIN f USING (pipeline_id, day) GROUP BY ALL
+"""
+
+
+def rerun_waves(upstream: dict[str, list[str]], outdated: set[str]) -> dict[str, int | None]:
+    """The wave in which each stale pipeline can run again; None if it waits on a cycle.
+
+    ``outdated`` pipelines were built on results that have been replaced; those that wait on them are stale as well.
+    """
+    downstream: dict[str, list[str]] = {}
+    for pipeline, ups in upstream.items():
+        for up in ups:
+            downstream.setdefault(up, []).append(pipeline)
+    waves: dict[str, int | None] = dict.fromkeys(outdated)
+    reached = list(outdated)
+    for pipeline in reached:
+        new = [d for d in downstream.get(pipeline, []) if d not in waves]
+        waves.update(dict.fromkeys(new))
+        reached += new
+    waiting = {p: sum(up in waves for up in upstream[p]) for p in waves}
+    ready, wave = [p for p, n in waiting.items() if not n], 1
+    while ready:
+        freed = []
+        for pipeline in ready:
+            waves[pipeline] = wave
+            for d in downstream.get(pipeline, []):
+                waiting[d] -= 1
+                if not waiting[d]:
+                    freed.append(d)
+        ready, wave = freed, wave + 1
+    return waves
+
+
+def stale_days(refreshed: DataFrame, upstream: DataFrame) -> DataFrame:
+    """Pipeline days built on upstream results that were replaced later, with the wave in which to rerun them.
+
+    ``refreshed`` has one ``refreshed_at`` per ``pipeline_id`` and ``interval_day``, ``upstream`` the pipelines (``up``) that a
+    ``pipeline_id`` waits on. A task follows the chains of one day at a time, which has at most one row per pipeline.
+    """
+    ups = refreshed.select(F.col("pipeline_id").alias("up"), "interval_day", F.col("refreshed_at").alias("up_at"))
+    linked = refreshed.join(upstream.distinct(), "pipeline_id").join(ups, ["up", "interval_day"])
+    daily = linked.groupBy("pipeline_id", "interval_day", "refreshed_at").agg(
+        F.collect_list("up").alias("ups"), F.bool_or(F.col("up_at") > F.col("refreshed_at")).alias("outdated")
+    )
+
+    def order(day: pa.Table) -> pa.Table:
+        ids = day["pipeline_id"].to_pylist()
+        outdated = {p for p, late in zip(ids, day["outdated"].to_pylist()) if late}
+        waves = rerun_waves(dict(zip(ids, day["ups"].to_pylist())), outdated)
+        stale = day.append_column("wave", pa.array(map(waves.get, ids), pa.int32())).filter(pa.array([p in waves for p in ids]))
+        return stale.select(["pipeline_id", "interval_day", "refreshed_at", "wave"])
+
+    return daily.groupBy("interval_day").applyInArrow(order, "pipeline_id string, interval_day date, refreshed_at timestamp_ntz, wave int")
+
+
+def stale_pipeline_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After backfills: the pipeline days whose upstream results have since been replaced, in the order of their reruns."""
+    done = task_runs(spark, tables_dir).where("state = 'success' AND interval_start IS NOT NULL")
+    refreshed = done.groupBy("pipeline_id", F.to_date("interval_start").alias("interval_day")).agg(F.max("ts").alias("refreshed_at"))
+    upstream = config.read_table(spark, tables_dir, "pipelines").select("pipeline_id", F.explode("upstream").alias("up"))
+    return stale_days(refreshed, upstream)

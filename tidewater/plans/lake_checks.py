@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater import config
 from tidewater.functions import json_lines as J
 from tidewater.functions import timezones as Z
 from tidewater.operators.history import value_changes
-from tidewater.plans.lake_reports import ORDERS, SNAPSHOT_HISTORY_SCAN_SQL, USERS, lake_objects, order_fields_sql, valid_lines_sql
+from tidewater.plans.lake_reports import ORDERS, SNAPSHOT_HISTORY_SCAN_SQL, USERS, lake_objects, order_fields_sql, order_history, valid_lines_sql
 from tidewater.plans.task_history import INTERVAL_ROLLUP_STATUS_SQL, latest_states, rollup_status, task_runs
 from tidewater.sources import staged as S
 
@@ -202,3 +202,49 @@ def lake_retention_plan(
     dropped = placed.join(plan.where("NOT keep"), ["table_name", "interval_start"], "left_semi")
     dropped.select("object_path").write.parquet(f"{out}/objects_to_drop")
     return plan.select("table_name", "interval_start", "keep", "reason", "objects")
+
+
+SNAPSHOT_ORPHAN_ORDERS_SQL = f"""
+WITH o AS (SELECT DISTINCT interval_start, id, user_id FROM ({SNAPSHOT_HISTORY_SCAN_SQL}) WHERE id IS NOT NULL AND user_id IS NOT NULL),
+d AS (SELECT DISTINCT TRY_CAST(split_part(object_path, '/', 3) AS TIMESTAMP) AS interval_start FROM lake_objects
+      WHERE regexp_matches(object_path, '^lake/shop_users/[^/]+/shop_users__[^/]*\\.json$')),
+u AS (SELECT DISTINCT TRY_CAST(split_part(object_path, '/', 3) AS TIMESTAMP) AS interval_start, TRY_CAST(o ->> '$.id' AS BIGINT) AS user_id, true AS known
+      FROM ({valid_lines_sql(USERS)}) WHERE o IS NOT NULL),
+c AS (SELECT o.*, coalesce(known, false) AS known FROM o JOIN d USING (interval_start) LEFT JOIN u USING (interval_start, user_id)),
+l AS (SELECT *, max(interval_start) FILTER (NOT known) OVER (PARTITION BY id, user_id) AS last_orphaned FROM c)
+SELECT id, user_id, min(interval_start) FILTER (NOT known) AS first_orphaned, last_orphaned, count(*) FILTER (NOT known) AS intervals,
+       min(interval_start) FILTER (interval_start > last_orphaned) AS healed_at
+FROM l WHERE last_orphaned IS NOT NULL GROUP BY ALL
+"""
+
+
+def orphaned_pairs(orders: DataFrame, users: DataFrame, intervals: DataFrame) -> DataFrame:
+    """When the user of an order was missing from the users of the same interval, and when that was healed.
+
+    ``orders`` has ``interval_start``, ``id`` and ``user_id``, ``users`` has ``interval_start`` and ``user_id``. Only the given
+    ``intervals`` count. Repeated rows change nothing.
+    """
+    known = users.distinct().withColumn("known", F.lit(True))
+    held = orders.distinct().join(intervals.distinct(), "interval_start", "left_semi").join(known, ["interval_start", "user_id"], "left")
+    orphaned = F.when(F.col("known").isNull(), F.col("interval_start"))
+    last = F.max(orphaned).over(Window.partitionBy("id", "user_id"))
+    healed = F.when(F.col("interval_start") > F.col("last_orphaned"), F.col("interval_start"))
+    return held.withColumn("last_orphaned", last).where("last_orphaned IS NOT NULL").groupBy("id", "user_id").agg(
+        F.min(orphaned).alias("first_orphaned"),
+        F.max("last_orphaned").alias("last_orphaned"),
+        F.count(orphaned).alias("intervals"),
+        F.min(healed).alias("healed_at"),
+    )
+
+
+def snapshot_orphan_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged orders whose user is missing from the same day's user snapshot, and the later day that healed it.
+
+    Days without any user snapshot are skipped; an empty snapshot has no users.
+    """
+    objects = lake_objects(spark, tables_dir)
+    orders = order_history(objects).select("interval_start", "id", "user_id").where("id IS NOT NULL AND user_id IS NOT NULL")
+    shards = S.shards(objects, USERS).withColumn("interval_start", S.interval_start(F.col("object_path")))
+    parsed = S.with_parsed(shards.where("line IS NOT NULL")).where("is_object")
+    users = parsed.select("interval_start", J.typed(F.col("value"), "id", "bigint").alias("user_id"))
+    return orphaned_pairs(orders, users, shards.select("interval_start"))

@@ -18,6 +18,7 @@ from tidewater.functions import timezones as Z
 from tidewater.sources import warehouse
 
 DEFAULT_AS_OF = datetime(2025, 6, 14, 17, 0)
+SUPERSEDED = "superseded_versions"
 # Operational tables and the UTC time column the purge looks at.
 PURGE_COLUMNS = {"task_runs": "ts", "run_log": "dttm", "backfill_requests": "requested_at"}
 
@@ -28,6 +29,17 @@ def retain(df: DataFrame, time_col: str, cutoff: datetime) -> DataFrame:
     return df.filter((c >= Z.ntz(cutoff)) | c.isNull())
 
 
+def superseded(spark: SparkSession, warehouse_root: str, name: str, time_col: str, cutoff: datetime) -> list[tuple[str, str, int]]:
+    """``(table, folder, rows)`` of the older versions of a table that hold rows from before the cutoff."""
+    older = warehouse.committed_versions(spark, warehouse_root, name)[:-1]
+    if not older:
+        return []
+    version = F.regexp_extract("_metadata.file_path", rf"/({warehouse.VERSION_PREFIX}[0-9a-f-]+)/", 1)
+    rows = spark.read.parquet(*older).where(F.col(time_col) < Z.ntz(cutoff))
+    counts = {r["version"]: r["n"] for r in rows.groupBy(version.alias("version")).agg(F.count("*").alias("n")).collect()}
+    return [(name, path, n) for path in older for v, n in counts.items() if f"/{v}" in path]
+
+
 def purge(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -39,7 +51,9 @@ def purge(
 ) -> DataFrame:
     """Publish each table with only its kept rows; returns ``(table_name, rows_before, rows_purged, rows_kept)``.
 
-    A failed rewrite leaves that table's previous version current. No archive of purged rows is kept.
+    A failed rewrite leaves that table's previous version current. No archive of purged rows is kept: readers see the
+    new versions only, and the table ``superseded_versions`` lists every older version that still holds purged
+    rows, for the storage to delete.
     """
     cutoff = Z.retention_cutoff(as_of, months, zone)
 
@@ -51,9 +65,12 @@ def purge(
         warehouse.publish(retain(df, time_columns[name], cutoff), warehouse_root, name)
         return name, int(before), int(purged), int(before) - int(purged)
 
+    names = list(tables)
     # Tables are independent, so their rewrites run side by side; each is its own atomic publish.
     with ThreadPoolExecutor(max_workers=max(1, min(4, len(tables)))) as pool:
-        results = list(pool.map(purge_one, list(tables)))
+        results = list(pool.map(purge_one, names))
+    held = [row for name in names for row in superseded(spark, warehouse_root, name, time_columns[name], cutoff)]
+    warehouse.publish(spark.createDataFrame(held, "table_name string, path string, rows_purged bigint"), warehouse_root, SUPERSEDED)
     return spark.createDataFrame(
         results, "table_name string, rows_before bigint, rows_purged bigint, rows_kept bigint"
     )

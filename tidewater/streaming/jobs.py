@@ -126,6 +126,37 @@ def task_state_stream(events: DataFrame, sink: str, checkpoint: str, once: bool
     return _start(state.writeStream.outputMode("update").foreachBatch(_upsert_log(sink)), checkpoint, once)
 
 
+RUN_KEYS = ["pipeline_id", "task_id", "run_id"]
+STALL_HOURS = 6
+
+
+def stalled_task_stream(events: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Keep the queued or running events of every task run that no other event follows in time.
+
+    The state holds the short columns of each run's distinct events, so late and repeated ones find their place. A changed
+    run is written as a whole: its newest row lacks the stalls that late events have disproved.
+    """
+    seen = F.array_sort(F.collect_set(F.struct("ts", "event_id", "state")))
+    runs = events.groupBy(*RUN_KEYS).agg(seen.alias("seen"))
+    followed = F.transform(
+        "seen", lambda e, i: F.struct(e["event_id"].alias("event_id"), e["state"].alias("state"), e["ts"].alias("ts"), F.get("seen", i + 1)["ts"].alias("resumed_at"))
+    )
+    overdue = lambda e: F.coalesce(e["resumed_at"] > e["ts"] + F.make_dt_interval(hours=F.lit(STALL_HOURS)), F.lit(True))
+    stalls = F.filter(followed, lambda e: e["state"].isin("queued", "running") & overdue(e))
+    shaped = runs.select(*RUN_KEYS, F.element_at("seen", -1)["ts"].alias("last_ts"), stalls.alias("stalls"))
+    return _start(shaped.writeStream.outputMode("update").foreachBatch(_upsert_log(sink)), checkpoint, once)
+
+
+def read_stalled_tasks(spark: SparkSession, sink: str) -> DataFrame:
+    """The alerts that hold now: stalls that ended late, and open ones that are due by the newest event of any task."""
+    runs = read_upsert_log(spark, sink, RUN_KEYS, ["last_ts", "stalls"])
+    now = runs.agg(F.max("last_ts")).first()[0]
+    due_at = F.col("stall.ts") + F.make_dt_interval(hours=F.lit(STALL_HOURS))
+    stalls = runs.select(*RUN_KEYS, F.explode("stalls").alias("stall")).withColumn("due_at", due_at)
+    due = stalls.where(F.col("stall.resumed_at").isNotNull() | (F.col("due_at") < F.lit(now).cast("timestamp_ntz")))
+    return due.select("stall.event_id", *RUN_KEYS, "stall.state", "due_at", "stall.resumed_at")
+
+
 def backlog_window_stream(events: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Open task events per queue in ten-minute event-time windows, counting late events too."""
     open_events = events.filter(F.col("state").isin("queued", "running")).dropDuplicates(["event_id"])
@@ -227,6 +258,28 @@ def streaming_task_state(
     return read_upsert_log(spark, f"{work}/state", STATE_KEYS, STATE_VALUES)
 
 
+STALLED_TASK_ALERTS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, pipeline_id, task_id, run_id, state, ts FROM task_runs),
+n AS (SELECT *, lead(ts) OVER (PARTITION BY pipeline_id, task_id, run_id ORDER BY ts, event_id) AS resumed_at, max(ts) OVER () AS now FROM e)
+SELECT event_id, pipeline_id, task_id, run_id, state, ts + INTERVAL 6 HOUR AS due_at, resumed_at
+FROM n WHERE state IN ('queued', 'running') AND coalesce(resumed_at, now) > ts + INTERVAL 6 HOUR
+"""
+
+
+def stalled_task_alerts(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Alert when a queued or running task has shown no further event for six hours, and tell when it went on.
+
+    Runs the stream over ``task_runs`` until it has caught up. An alert does not wait for the task's next event: events of
+    other tasks show that its time is up.
+    """
+    work = _work(spark, work_dir, "stall-stream")
+    events = file_stream(spark, tables_dir, "task_runs*.parquet", TASK_RUNS_SCHEMA, max_files_per_trigger)
+    stalled_task_stream(events, f"{work}/stalls", f"{work}/checkpoint").awaitTermination()
+    return read_stalled_tasks(spark, f"{work}/stalls")
+
+
 def streaming_backlog_windows(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
