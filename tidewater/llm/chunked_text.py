@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterable, Iterator
 _INNER_SPACE = re.compile(r" (?=\s|$)")
 _WORD_SPACE = re.compile(r" (?=\S)")
 _MARK = "\x00"
+BLOCK_CHARACTERS = 1_000_000
+"""Texts are encoded together up to this size, or one by one if they are longer."""
 
 
 def pieces(text: str) -> list[str]:
@@ -32,14 +34,20 @@ class PieceEncoder:
         self._known: dict[str, bytes] = {}
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        block, size = [], 0
         for text in texts:
-            parts = pieces(text or "")
-            known = self._known
-            try:
-                yield b"".join([known[p] for p in parts])
-            except KeyError:
-                if len(known) > self._limit:
-                    known.clear()
-                new = list({p for p in parts if p not in known})
-                known.update(zip(new, self._encode(new)))
-                yield b"".join([known[p] for p in parts])
+            block.append(text or "")
+            size += len(block[-1])
+            if size > BLOCK_CHARACTERS:
+                yield from self._encoded(block)
+                block, size = [], 0
+        yield from self._encoded(block)
+
+    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
+        cut = [pieces(text) for text in texts]
+        if len(self._known) > self._limit:
+            self._known.clear()
+        known = self._known
+        new = list(set().union(*cut).difference(known))
+        known.update(zip(new, self._encode(new)))
+        return (b"".join(map(known.__getitem__, parts)) for parts in cut)

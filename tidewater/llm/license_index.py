@@ -62,7 +62,8 @@ NOTICES = (
     Notice("gpl-3", "gnu general public license version 3", "this work is licensed under the gnu general public license version 3"),
     Notice("gpl-2", "gnu general public license version 2", "this work is licensed under the gnu general public license version 2"),
     Notice("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Notice("mpl-2", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
+    *(Notice("mpl-2", phrase, f"subject to the terms of the {phrase}") for phrase in ("mozilla public license v 2 0", "mozilla public license version 2 0", "mozilla public license 2 0")),
+    *(Notice("mpl-1.1", phrase, phrase) for phrase in ("mozilla public license version 1 1", "mozilla public license v 1 1", "mozilla public license 1 1")),
     Notice(
         "isc",
         "for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
@@ -76,6 +77,7 @@ NOTICES = (
     *_gnu("agpl-3", "gnu affero general public license", "3"),
     *_named("isc", "under the isc license", "spdx license identifier isc"),
     *_named("mit", "spdx license identifier mit"),
+    *_named("mit-0", "spdx license identifier mit 0"),
     *_named("apache-2", "spdx license identifier apache 2 0"),
     *_named("bsd", "spdx license identifier bsd"),
     *_named("mpl-2", "spdx license identifier mpl 2 0"),
@@ -194,8 +196,15 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex, doc_id: str = "doc_id",
                 base: list[set[str]] = [set() for _ in range(n)]
                 labels: list[set[str]] = [set() for _ in range(n)]
                 score = [0.0] * n
-                for owner, k, start, share in index.find(words):
+                found = list(index.find(words))
+                # Where one phrase goes on as another, the longer one names the licence.
+                longest: dict[tuple[int, int], int] = {}
+                for owner, k, start, _ in found:
+                    longest[owner, start] = max(longest.get((owner, start), 0), len(index.phrases[k]))
+                for owner, k, start, share in found:
                     notice = index.notices[k]
+                    if notice.phrase not in PHRASES and len(index.phrases[k]) < longest[owner, start]:
+                        continue
                     labels[owner].add(notice.label)
                     score[owner] = max(score[owner], share)
                     if notice.phrase in PHRASES:

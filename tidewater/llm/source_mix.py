@@ -20,6 +20,8 @@ _STEP = 16.0
 _TERMS = 80
 """Counts covered by one inversion; the chance of more at a mean of 16 is below double precision."""
 BROADCAST_SOURCES = 10_000
+BROADCAST_REPEATS = 1_000_000
+"""Hashes of repeated rows up to which they are sent to the documents; for more, the join shuffles both sides."""
 
 
 def _cumulative(mean: Column) -> Column:
@@ -56,33 +58,49 @@ def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, gr
     return weighted.select("source", "bytes", (F.col("weight") * per_weight / F.col("bytes")).alias("rate"))
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` packed as ``row``, with ``source`` and the hash ``own`` from which each row is drawn.
+
+    It depends on id and text alone, so that it does not change with the way a table is split. Only rows that share both
+    are told apart by their place in the input.
+    """
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), "source", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text").alias("own"), F.monotonically_increasing_id().alias("place")
+    )
+    repeated = rows.groupBy("own").count().where("count > 1").select(F.col("own").alias("same")).checkpoint()
+    n = repeated.count()
+    if not n:
+        return rows.drop("place")
+    marked = rows.join(F.broadcast(repeated) if n <= BROADCAST_REPEATS else repeated, F.col("own") == F.col("same"), "left")
+    return marked.select("row", "source", F.when(F.col("same").isNull(), F.col("own")).otherwise(F.xxhash64("own", "place")).alias("own"))
+
+
 def mix_sources(
-    docs: DataFrame, weights: Mapping[str, float] | None = None, growth: float = 1.0, seed: int = 0, copy: str = "copy"
+    docs: DataFrame, weights: Mapping[str, float] | None = None, growth: float = 1.0, seed: int = 0, copy: str | None = "copy"
 ) -> DataFrame:
     """``docs`` with each row repeated as its source's rate asks, in random order over the table.
 
-    Column ``copy`` numbers the copies of a row from 1. A null source is a source of its own.
-    Null and repeated ids are allowed: only rows with equal ids and texts are drawn equally often. An empty table
+    Column ``copy``, unless it is None, numbers the copies of a row from 1; a column of that name is replaced. A null source is
+    a source of its own. Null and repeated ids are allowed, and repeated rows are drawn one by one. An empty table
     gives an empty mixture. Other columns, whatever their names, are carried along.
     """
     rates = source_rates(docs, weights, growth)
     draws = F.greatest(F.ceil(F.col("rate") / _STEP), F.lit(1))
-    table = rates.select(
-        F.col("source").alias("__source"), draws.cast("int").alias("__draws"), _cumulative(F.col("rate") / draws).alias("__sums")
-    )
+    table = rates.select(F.col("source").alias("name"), draws.cast("int").alias("draws"), _cumulative(F.col("rate") / draws).alias("sums"))
     # Mixtures have few sources. Should there be many, the join shuffles and splits the large ones.
     if rates.count() <= BROADCAST_SOURCES:
         table = F.broadcast(table)
-    uniform = lambda i: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "__text", i), 11) * F.lit(2.0**-53)
-    drawn = lambda total, i: total + F.size(F.filter("__sums", lambda s: s <= uniform(i)))
-    times = F.aggregate(F.sequence(F.lit(1), F.col("__draws")), F.lit(0), drawn)
+    uniform = lambda i: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "own", i), 11) * F.lit(2.0**-53)
+    drawn = lambda total, i: total + F.size(F.filter("sums", lambda s: s <= uniform(i)))
+    times = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0), drawn)
     copies = (
-        docs.join(table, F.col("source").eqNullSafe(F.col("__source")))
-        .withColumn("__text", F.xxhash64("text"))
-        .withColumn("__times", times)
-        .where("__times > 0")
-        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("__times"))))
-        .withColumn("__at", F.xxhash64(F.lit(seed + 1), "doc_id", "__text", copy))
-        .drop("__source", "__draws", "__sums", "__times", "__text")
+        _told_apart(docs)
+        .join(table, F.col("source").eqNullSafe(F.col("name")))
+        .select("row", "own", times.alias("times"))
+        .where("times > 0")
+        .select("row", "own", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
+        .select("row", "copy", F.xxhash64(F.lit(seed + 1), "own", "copy").alias("at"))
     )
-    return copies.repartition("__at").sortWithinPartitions("__at").drop("__at")
+    mixed = copies.repartition("at").sortWithinPartitions("at")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != copy]
+    return mixed.select(*kept, *([F.col("copy").alias(copy)] if copy else []))

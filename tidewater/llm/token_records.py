@@ -10,6 +10,7 @@ leaves no partial file behind, and any file system that Spark writes to will do.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -31,6 +32,7 @@ FRAME_BYTES = 8 + 4 + 4 + 1
 RECORDS_PER_FILE = 50_000
 """A file is read back as one value, which Spark limits to 2 GB: more than this many usual documents need."""
 _NO_ID = -(1 << 63)
+_NEW_WORD = re.compile(r" \S").match
 
 
 def masked(data: bytes) -> int:
@@ -71,27 +73,30 @@ def token_encoder(content: str) -> tuple[PieceEncoder, int]:
         lengths[rank] = len(token)
     wide = len(lengths) > 1 << 16
 
-    def encode(parts: list[str]) -> Iterator[bytes]:
+    kind, width = ("<u4", 4) if wide else ("<u2", 2)
+
+    def encode(parts: list[str]) -> list[bytes]:
         # One call for many pieces: joined, they encode as they do alone, and byte counts tell them apart.
         # Pieces that do not start with a space could merge with the one before, so they go alone.
-        follows = [p[:1] == " " and not p[1:2].isspace() and len(p) > 1 for p in parts]
-        joined = [p for p, f in zip(parts, follows) if f]
-        many = iter(())
-        if joined:
-            ids = np.array(tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids)
-            ends = np.cumsum([len(p.encode()) for p in joined])
-            cuts = np.searchsorted(np.cumsum(lengths[ids]), ends) + 1
-            packed = ids.astype("<u4" if wide else "<u2").tobytes()
-            width = 4 if wide else 2
-            many = iter([packed[a * width : b * width] for a, b in pairwise([0, *cuts.tolist()])])
-        for part, follow in zip(parts, follows):
-            if follow:
-                yield next(many)
-            else:
-                ids = tokenizer.encode(part, add_special_tokens=False).ids
-                yield array("I" if wide else "H", ids).tobytes()
-
-    return PieceEncoder(encode), 4 if wide else 2
+        alone = [i for i, p in enumerate(parts) if not _NEW_WORD(p)]
+        found = [array("I" if wide else "H", tokenizer.encode(parts[i], add_special_tokens=False).ids).tobytes() for i in alone]
+        joined = list(parts)
+        for i in alone:
+            joined[i] = ""
+        text = "".join(joined)
+        if not text:
+            return found
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        sizes = map(len, joined) if text.isascii() else (len(p.encode()) for p in joined)
+        ends = np.cumsum(np.fromiter(sizes, np.int64, len(joined)))
+        cuts = (np.searchsorted(np.cumsum(lengths[ids]), ends, side="right") * width).tolist()
+        packed = ids.astype(kind).tobytes()
+        many = [packed[a:b] for a, b in pairwise([0, *cuts])]
+        for i, own in zip(alone, found):
+            many[i] = own
+        return many
+
+    return PieceEncoder(encode), width
 
 
 def write_token_records(
