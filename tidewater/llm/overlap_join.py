@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import heapq
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import lru_cache
 from itertools import groupby
 from math import ceil, exp, sqrt
@@ -122,6 +122,23 @@ def cluster_links(doc: np.ndarray, bits: np.ndarray, size: np.ndarray) -> list[t
     return found + [(d, least) for d, least in zip(doc.tolist(), doc[cluster].tolist()) if d != least]
 
 
+def thinned(key: np.ndarray, doc: np.ndarray, bits: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the rows that stand for all with their signature, and for every row the document that stands for it.
+
+    Rows that share a cluster whatever else holds the signature need only one of them: those with equal sketches, and
+    all that are too small to need a sketch.
+    """
+    kind = (size >= _SKETCHED).astype(np.int8) + (size >= _PLAIN)
+    told = np.where(kind > 0, bits, 0)
+    order = np.lexsort((doc, told, kind, key))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(key[order]) != 0) | (np.diff(kind[order]) != 0) | (np.diff(told[order]) != 0)
+    first = order[new]
+    stands_in = np.empty_like(doc)
+    stands_in[order] = doc[first][np.cumsum(new) - 1]
+    return first, stands_in
+
+
 class _Groups:
     """Disjoint groups of 0 ... n - 1, named by their least member."""
 
@@ -231,15 +248,28 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     at = np.repeat(new, [len(k) for k in keys])
                     yield _table(np.concatenate(keys).view(np.int64), ids[at], bits[at], -1 - sizes[at], digests[at])
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signed = yield from split(batches)
+        key, doc, bits, n, _ = signed
+        kept, stands_in = thinned(key, doc, bits, -1 - n)
+        yield _table(*signed[:, kept])
+        links = np.unique(np.stack((doc, stands_in))[:, doc != stands_in], axis=1)
+        if links.size:
+            yield _table(links[0], *links, np.full(links.shape[1], -1), links[0])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Generator[pa.RecordBatch, None, np.ndarray]:
+        """Pass on sizes and links, and return the signatures, whose ``n`` is below -1."""
         signed = [np.zeros((5, 0), np.int64)]
         for batch in batches:
             columns = np.stack([c.to_numpy() for c in batch.columns])
-            sizes = columns[3] >= 0
-            if sizes.any():
-                yield _table(*columns[:, sizes])
-            signed.append(columns[:, ~sizes])
-        key, doc, bits, n, _ = np.concatenate(signed, axis=1)
+            done = columns[3] >= -1
+            if done.any():
+                yield _table(*columns[:, done])
+            signed.append(columns[:, ~done])
+        return np.concatenate(signed, axis=1)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, doc, bits, n, _ = yield from split(batches)
         order = np.argsort(key, kind="stable")
         new = np.concatenate(([True], np.diff(key[order]) != 0, [True]))
         start = np.flatnonzero(new)
@@ -260,7 +290,8 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     # Equal sets count once from here on, however many there are.
     once = docs.mapInArrow(sign, _SCHEMA).groupBy("key", "other", "n", "digest").agg(F.min("doc").alias("doc"))
-    return once.select(_NAMES).repartition("key").mapInArrow(link, _SCHEMA).drop("key")
+    # A common signature's rows still lie in many tasks here: each sends on only those that stand for others.
+    return once.select(_NAMES).mapInArrow(thin, _SCHEMA).repartition("key").mapInArrow(link, _SCHEMA).drop("key")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
