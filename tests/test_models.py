@@ -23,3 +23,11 @@ def test_duration_model_beats_the_mean(spark):
     mean = train.agg(F.avg("label")).collect()[0][0]
     baseline = preds.withColumn("flat", F.expm1(F.lit(mean)))
     assert M.log_rmse(preds) < M.log_rmse(baseline, "flat")
+
+
+def test_duration_features_are_known_before_the_try(spark):
+    tables = f"{os.environ['TEST_DATA_DIR']}/odd"
+    examples = M.duration_examples(spark, tables)
+    wrong = examples.where(F.col("hour") != F.coalesce(F.hour("interval_start"), F.lit(0)))
+    assert examples.count() > 0 and wrong.count() == 0
+    assert examples.dropna(subset=[*M.DURATION_CATEGORIES, *M.DURATION_NUMBERS]).count() == examples.count()

@@ -114,21 +114,22 @@ def failure_auc(predictions: DataFrame) -> float:
     return ev.evaluate(predictions.withColumn("label", F.col("failed").cast("double")))
 
 
-DURATION_CATEGORIES = ["pipeline_id", "task_id", "queue"]
-DURATION_NUMBERS = ["hour", "weekday", "try_number"]
+DURATION_CATEGORIES = [*CATEGORIES, "queue"]
+DURATION_NUMBERS = [*NUMBERS, "try_number"]
+_UNKNOWN = {"schedule": "unknown", "timezone": "unknown", "queue": "unknown", **dict.fromkeys(DURATION_NUMBERS, 0.0)}
 
 
 def duration_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Successful tries with features and ``label`` = log(1 + duration in seconds)."""
+    """Successful tries with features and ``label`` = log(1 + duration in seconds).
+
+    Hour and weekday are those of the data interval, which are known before the try runs; its end is not.
+    """
     events = task_runs(spark, tables_dir)
-    ok = successful_durations(events).join(
-        events.select("event_id", "ts", "queue", F.col("try_number").cast("double").alias("try_number")).dropDuplicates(
-            ["event_id"]
-        ),
-        "event_id",
-    )
-    shaped = ok.withColumn("label", F.log1p(F.greatest(F.col("duration_s"), F.lit(0.0)))).fillna({"queue": "unknown"})
-    return _calendar(shaped, "ts")
+    known = events.select("event_id", "ts", "interval_start", "queue", F.col("try_number").cast("double").alias("try_number"))
+    ok = successful_durations(events).join(known.dropDuplicates(["event_id"]), "event_id")
+    shaped = ok.withColumn("label", F.log1p(F.greatest(F.col("duration_s"), F.lit(0.0))))
+    declared = shaped.join(_pipeline_features(spark, tables_dir), "pipeline_id", "left")
+    return _calendar(declared, "interval_start").fillna(_UNKNOWN)
 
 
 def fit_duration_model(train: DataFrame) -> PipelineModel:
