@@ -84,12 +84,29 @@ def test_long_texts_at_the_threshold_share_signatures():
                 assert apart <= overlap_join._NEAR
 
 
-def test_large_clusters_are_searched_in_parts(docs, monkeypatch):
-    monkeypatch.setattr(overlap_join, "BLOCK_SHINGLES", 300)
-    found = overlap_join.similar_documents(docs, 4, 85).collect()
+@pytest.mark.parametrize(("block", "exact"), [(300, False), (300, True), (2000, True)])
+def test_large_clusters_are_searched_in_parts(docs, monkeypatch, block, exact):
+    monkeypatch.setattr(overlap_join, "BLOCK_SHINGLES", block)
+    found = overlap_join.similar_documents(docs, 4, 85, exact=exact).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _plain_groups(_texts(), 4, 85)
 
 
+def test_leaders_settle_most_of_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(overlap_join, "BLOCK_SHINGLES", 3000)
+    random.seed(9)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    # Texts drift away from the first one, so that some are linked only over others.
+    for i in range(300):
+        near = list(base)
+        for at in random.sample(range(0, 120, 6), k=i % 7 if i < 280 else 0):
+            near[at] = f"x{i}"
+        texts.append(" ".join(near if i < 280 else near[: 120 - 4 * (i - 279)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = overlap_join.similar_documents(docs, 5, 80, exact=True).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _plain_groups(texts, 5, 80)
+
+
 def test_rows_without_id_and_empty_tables_join_nothing(spark, docs):
     rows = spark.createDataFrame([(None, "a b c d e"), (1, "a b c d e")], "doc_id long, text string")
     assert sorted(map(tuple, overlap_join.similar_documents(rows).collect()), key=str) == [(1, 1, 1), (None, 1, None)]

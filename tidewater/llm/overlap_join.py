@@ -5,8 +5,10 @@ leaves some slice in which both agree. Large sets would need many slices: they t
 instead. Documents that agree in a slice or band, and in enough bits of a 64-bit min-hash sketch, form
 clusters; the sketch keeps texts apart that merely share a passage. One changed shingle can flip several bits
 of a short text's sketch, so short texts need only agree in a slice. Bands and sketch each part a pair at
-the threshold with a chance of about one in 100,000 or less. Within a cluster every document looks for partners by T-occurrence search: its
-short inverted lists are merged, and its long ones only probed for the candidates found.
+the threshold with a chance of about one in 100,000 or less; an exact join does without both. Within a cluster every
+document looks for partners by T-occurrence search: its short inverted lists are merged, and its long ones only probed
+for the candidates found. The members of a large cluster are first compared with a few leaders. Those that follow the
+most common leaders are known to be linked, so only the others still look for partners among all.
 """
 
 from __future__ import annotations
@@ -21,14 +23,14 @@ from math import ceil, exp, sqrt
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater import config
 from tidewater.llm import text_hashing
 from tidewater.operators.components import connected_components
 
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 500_000
 """Shingles that one search holds at a time, 8 bytes each; larger clusters are searched in pairs of parts."""
 BROADCAST_PLACES = 500_000
 """Clustered documents up to which their places are sent to the texts; for more, the join shuffles both sides."""
@@ -72,10 +74,13 @@ def _bands(shingles: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return text_hashing.mix(text_hashing.mix(least + np.arange(least.shape[1], dtype=np.uint64)).sum(axis=1) + np.arange(_BANDS, dtype=np.uint64))
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which any two sets that reach ``percent`` similarity have one in common, large ones almost surely."""
+def signatures(shingles: np.ndarray, percent: int, exact: bool = False) -> np.ndarray:
+    """Hashes of which any two sets that reach ``percent`` similarity have one in common, large ones almost surely.
+
+    With ``exact`` large ones surely do too, but their signatures then grow in number with the set.
+    """
     n = len(shingles)
-    bands = _band_borders(percent)
+    bands = np.zeros(0, np.uint64) if exact else _band_borders(percent)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(text_hashing.mix(shingles), dtype=np.uint64)))
     out = []
     # The smaller set of a pair decides the slices, so a set also takes those of its smallest partners.
@@ -161,12 +166,17 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def linked_groups(sets: list[np.ndarray], percent: int) -> list[int]:
-    """For each set the least index that it reaches over links of ``percent`` similarity or more."""
+def linked_groups(sets: list[np.ndarray], percent: int, settled: int = 0) -> list[int]:
+    """For each set the least index that it reaches over links of ``percent`` similarity or more.
+
+    The first ``settled`` sets are known to reach each other.
+    """
     n = len(sets)
     groups = _Groups(n)
+    for i in range(1, settled):
+        groups.join(0, i)
     leaders: list[int] = []
-    for i in range(n):
+    for i in range(settled, n):
         # Large groups of copies mostly resemble one of a few members: their other pairs need no search.
         for leader in leaders:
             if _similar(sets[i], sets[leader], percent):
@@ -176,8 +186,8 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> list[int]:
             if len(leaders) < _LEADERS:
                 leaders.append(i)
     roots = np.array([groups.find(i) for i in range(n)])
-    settled = np.bincount(roots).argmax()
-    queries = np.flatnonzero(roots != settled).tolist()
+    largest = 0 if settled else np.bincount(roots).argmax()
+    queries = np.flatnonzero(roots != largest).tolist()
     if not queries:
         return roots.tolist()
 
@@ -220,7 +230,7 @@ def _table(*columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.asarray(c), pa.int64()) for c in columns], _NAMES)
 
 
-def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _candidates(docs: DataFrame, words: int, percent: int, exact: bool) -> DataFrame:
     """Rows ``(doc, other, n, digest)``. Where ``n`` is not negative it is a set's size, and equal sets agree in
     ``other``, ``n`` and ``digest``; else ``doc`` and ``other`` have a signature and most of a sketch in common."""
 
@@ -230,7 +240,8 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for part in text_hashing.slices(batch, "text"):
                 ids = part.column(0).to_numpy()
                 sets = _sets(part, words)
-                bits = np.array([sketch(s) if len(s) else 0 for s in sets], np.uint64).view(np.int64)
+                # Without sketches all sets with a common signature are near.
+                bits = np.array([sketch(s) if len(s) and not exact else 0 for s in sets], np.uint64).view(np.int64)
                 digests = np.array([text_hashing.mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
                 sizes = np.array([len(s) for s in sets])
                 # Each row has a key of its own, so repeated rows stay apart.
@@ -244,7 +255,7 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
                         signed.add(same)
                         new.append(i)
                 if new:
-                    keys = [signatures(sets[i], percent) for i in new]
+                    keys = [signatures(sets[i], percent, exact) for i in new]
                     at = np.repeat(new, [len(k) for k in keys])
                     yield _table(np.concatenate(keys).view(np.int64), ids[at], bits[at], -1 - sizes[at], digests[at])
 
@@ -294,17 +305,99 @@ def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return once.select(_NAMES).mapInArrow(thin, _SCHEMA).repartition("key").mapInArrow(link, _SCHEMA).drop("key")
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _with_shingles(rows: DataFrame, placed: DataFrame, words: int) -> DataFrame:
+    """The columns of ``placed``, with the packed ``shingles`` of each ``doc_id``'s text."""
+    joined = rows.join(placed, "doc_id")
+    made = joined.drop("text").withColumn("shingles", F.lit(b""))
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_hashing.slices(batch, "text"):
+                packed = pa.array([s.tobytes() for s in _sets(chunk, words)], pa.binary())
+                kept = chunk.drop_columns(["text"])
+                yield pa.RecordBatch.from_arrays([*kept.columns, packed], [*kept.schema.names, "shingles"])
+
+    return joined.select("text", *made.columns[:-1]).mapInArrow(shingle, made.schema)
+
+
+def _unpacked(shingles: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in shingles]
+
+
+def _parts(weight: Column) -> Column:
+    return F.ceil(weight / BLOCK_SHINGLES * 2).cast("int")
+
+
+def _follow_leaders(rows: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """``component``, ``doc``, its set size ``n`` and ``leader``, which it reaches over links, or null.
+
+    ``members`` has the ``doc_id``, ``component`` and ``weight`` of every member of the large clusters. Leaders are a few
+    members drawn by hash; they go to all parts of their cluster, so the parts can be compared with them in any task.
+    """
+    drawn = F.xxhash64("doc_id", F.lit(1))
+    leaders = members.groupBy("component", "weight", F.pmod(drawn, F.lit(_LEADERS))).agg(F.min_by("doc_id", drawn).alias("doc_id"))
+    own = F.array(F.pmod(F.xxhash64("doc_id"), _parts(F.col("weight"))).cast("int"))
+    placed = members.select("doc_id", "component", F.lit(False).alias("leads"), own.alias("parts")).unionByName(
+        leaders.select("doc_id", "component", F.lit(True).alias("leads"), F.sequence(F.lit(0), _parts(F.col("weight")) - 1).alias("parts"))
+    )
+
+    def follow(table: pa.Table) -> pa.Table:
+        sets, ids = _unpacked(table["shingles"]), table["doc_id"].to_numpy()
+        leads = table["leads"].to_numpy()
+        # Every part sees the leaders in the same order.
+        ahead = sorted(np.flatnonzero(leads).tolist(), key=lambda i: (ids[i], sets[i].tobytes()))
+        groups = _Groups(len(ahead))
+        for i, a in enumerate(ahead):
+            for j, b in enumerate(ahead[:i]):
+                if _similar(sets[a], sets[b], percent):
+                    groups.join(i, j)
+        behind = np.flatnonzero(~leads)
+        found = [next((k for k, a in enumerate(ahead) if _similar(sets[i], sets[a], percent)), None) for i in behind]
+        leader = [None if k is None else int(ids[ahead[groups.find(k)]]) for k in found]
+        columns = [table["component"].take(behind), table["doc_id"].take(behind), pa.array([len(sets[i]) for i in behind], pa.int64())]
+        return pa.table([*columns, pa.array(leader, pa.int64())], ["component", "doc", "n", "leader"])
+
+    dealt = _with_shingles(rows, placed, words).withColumn("part", F.explode("parts")).drop("parts")
+    return dealt.groupBy("component", "part").applyInArrow(follow, "component long, doc long, n long, leader long")
+
+
+def _meetings(followers: DataFrame) -> DataFrame:
+    """Where the members of large clusters meet: each that does not follow the most common leader meets all others."""
+    counts = followers.where("leader is not null").groupBy("component", "leader").count()
+    common = counts.groupBy("component").agg(F.max_by("leader", F.struct("count", "leader")).alias("common"))
+    # Rows that repeat an id are settled only together.
+    follows = F.coalesce(F.col("leader") == F.col("common"), F.lit(False))
+    known = followers.join(common, "component", "left").groupBy("component", "doc").agg(F.every(follows).alias("settled"), F.sum("n").alias("n"))
+    weight = lambda settled: F.coalesce(F.sum(F.when(F.col("settled") == settled, F.col("n"))), F.lit(0))
+    sizes = known.groupBy("component").agg(_parts(weight(False)).alias("open"), _parts(weight(True)).alias("closed"))
+    hashed = F.xxhash64("doc")
+    part = F.when(F.col("settled"), F.col("open") + F.pmod(hashed, F.greatest("closed", F.lit(1)))).otherwise(F.pmod(hashed, F.col("open"))).cast("int")
+    others = F.when(F.col("settled"), F.col("open")).otherwise(F.col("open") + F.col("closed"))
+    pair = lambda other: F.struct(F.least("part", other).alias("low"), F.greatest("part", other).alias("high"))
+    return known.join(sizes.where("open > 0"), "component").withColumn("part", part).select(
+        F.col("doc").alias("doc_id"),
+        "component",
+        "settled",
+        F.col("component").alias("large"),
+        F.lit(None).cast("long").alias("bin"),
+        F.transform(F.sequence(F.lit(0), others - 1), pair).alias("pairs"),
+    )
+
+
+def similar_documents(
+    docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text", exact: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable over similar texts.
 
     Texts are similar if their sets of ``words``-word shingles have a Jaccard similarity of ``percent``
     or more; A-Z count as a-z and white space only separates. A text with fewer words is one shingle, and
     a null or blank one has none and is similar to nothing. Ids must be integers; rows without an id are
-    returned with a null component.
+    returned with a null component. ``exact`` finds every link for certain; it costs long texts many more
+    signatures, and texts that share a passage more comparisons.
     """
     config.shared_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    found = _candidates(rows.where("doc_id is not null"), words, percent).checkpoint()
+    found = _candidates(rows.where("doc_id is not null"), words, percent, exact).checkpoint()
     sizes = found.where("n >= 0")
     clusters = connected_components(found.where("n < 0").select("doc", "other"))
     equal = ["other", "n", "digest"]
@@ -313,53 +406,42 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
     # Where to search: small clusters share a task, large ones are split into parts that meet in pairs.
     sized = clusters.join(sizes.select(F.col("doc").alias("node"), "n"), "node")
     weights = sized.groupBy("component").agg(F.sum("n").alias("weight"))
-    total = weights.agg(F.sum("weight")).first()[0] or 0
-    parts = F.ceil(F.col("weight") / BLOCK_SHINGLES * 2).cast("int")
-    plan = weights.select(
-        "component",
-        F.when(F.col("weight") > BLOCK_SHINGLES, parts).otherwise(1).alias("parts"),
-        F.pmod(F.xxhash64("component"), F.lit(4 * total // BLOCK_SHINGLES + 12)).alias("bin"),
-    )
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    pair = lambda other: F.struct(F.least(part, other).alias("low"), F.greatest(part, other).alias("high"))
-    placed = clusters.join(plan, "component").select(
-        F.col("node").alias("doc_id"),
+    total, most = weights.agg(F.sum("weight"), F.max("weight")).first()
+    members = clusters.join(weights, "component").withColumnRenamed("node", "doc_id")
+    few = clusters.count() <= BROADCAST_PLACES
+    placed = members.where(F.col("weight") <= BLOCK_SHINGLES).select(
+        "doc_id",
         "component",
-        F.when(F.col("parts") > 1, F.col("component")).alias("large"),
-        F.when(F.col("parts") == 1, F.col("bin")).alias("bin"),
-        F.transform(F.sequence(F.lit(0), F.col("parts") - 1), pair).alias("pairs"),
+        F.lit(False).alias("settled"),
+        F.lit(None).cast("long").alias("large"),
+        F.pmod(F.xxhash64("component"), F.lit(4 * (total or 0) // BLOCK_SHINGLES + 12)).alias("bin"),
+        F.array(F.struct(F.lit(0).alias("low"), F.lit(0).alias("high"))).alias("pairs"),
     )
-    if clusters.count() <= BROADCAST_PLACES:
-        placed = F.broadcast(placed)
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_hashing.slices(batch, "text"):
-                packed = pa.array([s.tobytes() for s in _sets(chunk, words)], pa.binary())
-                kept = chunk.drop_columns(["text"])
-                yield pa.RecordBatch.from_arrays([*kept.columns, packed], [*kept.schema.names, "shingles"])
-
-    joined = rows.join(placed, "doc_id")
-    made = joined.drop("text").withColumn("shingles", F.lit(b""))
-    sets = joined.select("text", *made.columns[:-1]).mapInArrow(shingle, made.schema)
-    sets = sets.withColumn("pair", F.explode("pairs")).select("large", "bin", "pair.low", "pair.high", "component", "doc_id", "shingles")
+    followers = None
+    if (most or 0) > BLOCK_SHINGLES:
+        followers = _follow_leaders(rows, members.where(F.col("weight") > BLOCK_SHINGLES), words, percent).checkpoint()
+        placed = placed.unionByName(_meetings(followers))
+    sets = _with_shingles(rows, F.broadcast(placed) if few else placed, words)
+    sets = sets.withColumn("pair", F.explode("pairs")).select("large", "bin", "pair.low", "pair.high", "component", "settled", "doc_id", "shingles")
 
     def search(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
-        cluster = table["component"].to_numpy()
+        cluster, settled = table["component"].to_numpy(), table["settled"].to_numpy()
         packed = table["shingles"]
-        order = np.lexsort((ids, cluster))
+        order = np.lexsort((ids, ~settled, cluster))
         a, b = [], []
         for _, same in groupby(order.tolist(), key=cluster.__getitem__):
             at = list(same)
             unpacked = [np.frombuffer(packed[i].as_buffer(), dtype=np.uint64) for i in at]
-            for i, root in enumerate(linked_groups(unpacked, percent)):
+            for i, root in enumerate(linked_groups(unpacked, percent, int(settled[at].sum()))):
                 if i != root:
                     a.append(ids[at[i]])
                     b.append(ids[at[root]])
         return pa.table({"doc": pa.array(a, pa.int64()), "other": pa.array(b, pa.int64())})
 
     links = sets.groupBy("large", "bin", "low", "high").applyInArrow(search, "doc long, other long")
+    if followers is not None:
+        links = links.unionByName(followers.where("leader is not null").select("doc", F.col("leader").alias("other")))
     groups = connected_components(links)
     # A set's component is that of the first document with an equal one.
     out = sizes.join(firsts, equal, "left").join(groups, F.col("first") == F.col("node"), "left").select(
