@@ -171,6 +171,25 @@ def test_fingerprints_follow_the_text(docs):
     assert {r.doc_id: r.fingerprint for r in named.collect()} == {r.doc_id: r.fingerprint for r in rows}
 
 
+def test_the_band_holds_the_terms_of_middle_frequency(docs):
+    texts = [_lower(t) for t in _texts()]
+    terms = [set(re.findall(r"[^\x20\x09-\x0D]+", t)) for t in texts]
+    shared = Counter(w for t in terms for w in t)
+    wanted = [w for w, n in shared.items() if max(2, 0.05 * len(texts)) <= n <= 0.1 * len(texts)]
+    hashes = np.sort(text_hashing.words_of(pa.array(wanted)).hashes)
+    assert 0 < len(wanted) < len(shared)
+    assert lexicon_fingerprint.lexicon_band(docs, rare=0.05, common=0.1).tolist() == hashes.tolist()
+
+
+def test_fingerprints_keep_rows_without_ids(spark):
+    rows = [(None, "a b c"), (None, "d e f"), (None, None)]
+    for docs in (spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*rows, (4, "x"), (4, "y z")], "doc_id long, text string")):
+        found = lexicon_fingerprint.compare_with_edits(docs, lexicon_fingerprint.lexicon_band(docs), 4)
+        assert sorted(r.n_chars for r in found.collect()) == sorted(len(r.text or "") for r in docs.collect())
+        empty = docs.limit(0)
+        assert lexicon_fingerprint.compare_with_edits(empty, lexicon_fingerprint.lexicon_band(empty), 4).count() == 0
+
+
 def _plain_losses(texts: list[str | None], target: list[str | None]) -> list[tuple[float, float] | None]:
     models = []
     for corpus in (target, texts):

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from tidewater import config
 from tidewater.llm import text_hashing
-from tidewater.llm.frequency_sketch import bucket, count_buckets
 
-COUNTER_BITS = 20
+HELD_TERMS = 4_000_000
+"""Terms that a task gathers before it sends their counts on."""
 LEVELS, CELLS = 8, 8
 SUBSETS = LEVELS * CELLS
 """Each level deals the lexicon over twice as many random cells as the one before, from 8 on, and keeps 8 of them."""
-RARE, COMMON = 1.5, 0.2
-"""A term is in the band if its counter is at least ``RARE`` times the usual one and at most ``COMMON`` of the documents."""
+RARE, COMMON = 1e-3, 0.2
+"""Least and greatest share of the documents that hold a term of the band."""
 _HEX = 4
 
 
@@ -39,16 +39,34 @@ def _distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def lexicon_band(docs: DataFrame, text: str = "text", rare: float = RARE, common: float = COMMON) -> np.ndarray:
-    """Which of the hashed term counters lie in the band, from the terms of all documents."""
+    """Sorted hashes of the terms in the band, from the exact document frequencies of all terms.
 
-    def places(batch: pa.RecordBatch) -> np.ndarray:
-        found = [bucket(_distinct_terms(part.column(0))[0], COUNTER_BITS) for part in text_hashing.slices(batch, text)]
-        return np.concatenate(found) if found else np.zeros(0, np.int64)
+    A band term is in at least ``rare`` of the documents, and in two of them, so there are at most as many as a document
+    has distinct terms on average, divided by ``rare``, however large the corpus is.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for part in text_hashing.slices(batch, text):
+                held.append(_distinct_terms(part.column(0))[0])
+                size += len(held[-1])
+                if size > HELD_TERMS:
+                    yield _counted(held)
+                    held, size = [], 0
+        if held:
+            yield _counted(held)
 
     rows = docs.select(text)
-    counts = count_buckets(rows, places, 1 << COUNTER_BITS)
-    usual = np.median(counts)
-    return np.packbits((counts >= max(2, rare * usual)) & (counts <= max(2, common * rows.count())))
+    total = rows.count()
+    frequencies = rows.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    found = frequencies.where(F.col("n").between(max(2, rare * total), max(2, common * total))).select("term").toArrow()
+    return np.sort(found["term"].to_numpy().view(np.uint64))
+
+
+def _counted(terms: list[np.ndarray]) -> pa.RecordBatch:
+    term, n = np.unique(np.concatenate(terms), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n, pa.int64())], ["term", "n"])
 
 
 def fingerprints(column: pa.Array, band: np.ndarray) -> np.ndarray:
@@ -57,7 +75,7 @@ def fingerprints(column: pa.Array, band: np.ndarray) -> np.ndarray:
     A text without any term of the band is fingerprinted by all its terms, and one without words by its bytes.
     """
     terms, first = _distinct_terms(column)
-    inside = np.unpackbits(band, count=1 << COUNTER_BITS).astype(bool)[bucket(terms, COUNTER_BITS)]
+    inside = band[np.minimum(np.searchsorted(band, terms), len(band) - 1)] == terms if len(band) else np.zeros(len(terms), bool)
     n = len(first) - 1
     owner = np.repeat(np.arange(n), np.diff(first))
     inside |= np.bincount(owner, inside, n)[owner] == 0
@@ -129,8 +147,9 @@ def with_next(docs: DataFrame, ranges: int) -> DataFrame:
 def compare_with_edits(docs: DataFrame, band: np.ndarray, ranges: int) -> DataFrame:
     """Fingerprints of every text and of an edited text, with their likeness.
 
-    The edit replaces the last half of a text by the start of the next document's. Ids must be
-    unique and not null. Texts are handled a few at a time, in id order.
+    The edit replaces the last half of a text by the start of the next document's. Rows with a null id come first, and
+    those that share an id follow each other in any order; if no row has an id, the first follows the last. Texts are
+    handled a few at a time, in id order.
     """
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
@@ -154,10 +173,11 @@ def compare_with_edits(docs: DataFrame, band: np.ndarray, ranges: int) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
         texts: list[str] = []
-        size = 0
+        size, first = 0, None
         for batch in batches:
             for doc_id, text, follows in zip(*(c.to_pylist() for c in batch.columns)):
                 text = text or ""
+                first = text if first is None else first
                 if texts and (follows or size > 1 << 20):
                     yield report(ids, texts, text)
                     ids, texts, size = [], [], 0
@@ -165,6 +185,8 @@ def compare_with_edits(docs: DataFrame, band: np.ndarray, ranges: int) -> DataFr
                     ids.append(doc_id)
                     texts.append(text)
                     size += len(text)
+        if texts:
+            yield report(ids, texts, first)
 
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return with_next(docs.select("doc_id", "text"), ranges).select("doc_id", "text", "follows").mapInArrow(run, schema)
