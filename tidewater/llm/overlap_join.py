@@ -305,9 +305,9 @@ def _candidates(docs: DataFrame, words: int, percent: int, exact: bool) -> DataF
     return once.select(_NAMES).mapInArrow(thin, _SCHEMA).repartition("key").mapInArrow(link, _SCHEMA).drop("key")
 
 
-def _with_shingles(rows: DataFrame, placed: DataFrame, words: int) -> DataFrame:
-    """The columns of ``placed``, with the packed ``shingles`` of each ``doc_id``'s text."""
-    joined = rows.join(placed, "doc_id")
+def _with_shingles(rows: DataFrame, placed: DataFrame, words: int, few: bool) -> DataFrame:
+    """The columns of ``placed``, with the packed ``shingles`` of each ``doc_id``'s text; ``few`` places are sent to the texts."""
+    joined = rows.join(F.broadcast(placed) if few else placed, "doc_id")
     made = joined.drop("text").withColumn("shingles", F.lit(b""))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -328,7 +328,7 @@ def _parts(weight: Column) -> Column:
     return F.ceil(weight / BLOCK_SHINGLES * 2).cast("int")
 
 
-def _follow_leaders(rows: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+def _follow_leaders(rows: DataFrame, members: DataFrame, words: int, percent: int, few: bool) -> DataFrame:
     """``component``, ``doc``, its set size ``n`` and ``leader``, which it reaches over links, or null.
 
     ``members`` has the ``doc_id``, ``component`` and ``weight`` of every member of the large clusters. Leaders are a few
@@ -357,7 +357,7 @@ def _follow_leaders(rows: DataFrame, members: DataFrame, words: int, percent: in
         columns = [table["component"].take(behind), table["doc_id"].take(behind), pa.array([len(sets[i]) for i in behind], pa.int64())]
         return pa.table([*columns, pa.array(leader, pa.int64())], ["component", "doc", "n", "leader"])
 
-    dealt = _with_shingles(rows, placed, words).withColumn("part", F.explode("parts")).drop("parts")
+    dealt = _with_shingles(rows, placed, words, few).withColumn("part", F.explode("parts")).drop("parts")
     return dealt.groupBy("component", "part").applyInArrow(follow, "component long, doc long, n long, leader long")
 
 
@@ -406,9 +406,9 @@ def similar_documents(
     # Where to search: small clusters share a task, large ones are split into parts that meet in pairs.
     sized = clusters.join(sizes.select(F.col("doc").alias("node"), "n"), "node")
     weights = sized.groupBy("component").agg(F.sum("n").alias("weight"))
-    total, most = weights.agg(F.sum("weight"), F.max("weight")).first()
-    members = clusters.join(weights, "component").withColumnRenamed("node", "doc_id")
-    few = clusters.count() <= BROADCAST_PLACES
+    members = clusters.join(weights, "component").withColumnRenamed("node", "doc_id").checkpoint()
+    total, most = members.dropDuplicates(["component"]).agg(F.sum("weight"), F.max("weight")).first()
+    few = members.count() <= BROADCAST_PLACES
     placed = members.where(F.col("weight") <= BLOCK_SHINGLES).select(
         "doc_id",
         "component",
@@ -419,9 +419,9 @@ def similar_documents(
     )
     followers = None
     if (most or 0) > BLOCK_SHINGLES:
-        followers = _follow_leaders(rows, members.where(F.col("weight") > BLOCK_SHINGLES), words, percent).checkpoint()
+        followers = _follow_leaders(rows, members.where(F.col("weight") > BLOCK_SHINGLES), words, percent, few).checkpoint()
         placed = placed.unionByName(_meetings(followers))
-    sets = _with_shingles(rows, F.broadcast(placed) if few else placed, words)
+    sets = _with_shingles(rows, placed, words, few)
     sets = sets.withColumn("pair", F.explode("pairs")).select("large", "bin", "pair.low", "pair.high", "component", "settled", "doc_id", "shingles")
 
     def search(table: pa.Table) -> pa.Table:
