@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Generator, Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -186,8 +187,8 @@ def linked_groups(sets: list[np.ndarray], percent: int, settled: int = 0) -> lis
             if len(leaders) < _LEADERS:
                 leaders.append(i)
     roots = np.array([groups.find(i) for i in range(n)])
-    largest = 0 if settled else np.bincount(roots).argmax()
-    queries = np.flatnonzero(roots != largest).tolist()
+    main = 0 if settled else int(np.bincount(roots).argmax())
+    queries = np.flatnonzero(roots != main).tolist()
     if not queries:
         return roots.tolist()
 
@@ -198,7 +199,9 @@ def linked_groups(sets: list[np.ndarray], percent: int, settled: int = 0) -> lis
     holders = np.repeat(np.arange(n), sizes)[order]
     keyed = np.repeat(np.arange(len(terms)), np.diff(np.append(first, len(members)))) * n + holders
     first = np.append(first, len(members))
-    for x in queries:
+
+    def join_partners(x: int) -> list[int]:
+        """Join ``x`` with all that are similar to it, and return those that were in other groups."""
         lists = np.searchsorted(terms, sets[x])
         lists = lists[np.argsort(first[lists + 1] - first[lists], kind="stable")]
         # A partner misses at most this many of the lists, so it is in one of the shortest ones.
@@ -208,13 +211,28 @@ def linked_groups(sets: list[np.ndarray], percent: int, settled: int = 0) -> lis
         mine = groups.find(x)
         found = [(y, seen) for y, seen in found if groups.find(y) != mine]
         if not found:
-            continue
+            return []
         candidates = np.array([y for y, _ in found])
         probes = (lists[short:, None] * n + candidates).ravel()
         place = np.minimum(np.searchsorted(keyed, probes), len(keyed) - 1)
         both = (keyed[place] == probes).reshape(-1, len(candidates)).sum(axis=0) + [seen for _, seen in found]
-        for y in candidates[100 * both >= percent * (sizes[x] + sizes[candidates] - both)].tolist():
+        partners = candidates[100 * both >= percent * (sizes[x] + sizes[candidates] - both)].tolist()
+        for y in partners:
             groups.join(x, y)
+        return partners
+
+    if len(queries) > _LEADERS**2:
+        # Copies of one text often resemble that text only: a few searches show which it is.
+        votes = Counter(y for x in queries[:: len(queries) // _LEADERS] for y in join_partners(x))
+        for hub, _ in votes.most_common(1):
+            for x in queries:
+                if _similar(sets[x], sets[hub], percent):
+                    groups.join(x, hub)
+        main = 0 if settled else int(np.bincount([groups.find(i) for i in range(n)]).argmax())
+    for x in range(n):
+        # Whatever is outside the largest group looks for partners everywhere, so those inside need not.
+        if groups.find(x) != groups.find(main):
+            join_partners(x)
     return [groups.find(i) for i in range(n)]
 
 
@@ -328,14 +346,13 @@ def _parts(weight: Column) -> Column:
     return F.ceil(weight / BLOCK_SHINGLES * 2).cast("int")
 
 
-def _follow_leaders(rows: DataFrame, members: DataFrame, words: int, percent: int, few: bool) -> DataFrame:
+def _follow_leaders(rows: DataFrame, members: DataFrame, leaders: DataFrame, words: int, percent: int, few: bool) -> DataFrame:
     """``component``, ``doc``, its set size ``n`` and ``leader``, which it reaches over links, or null.
 
-    ``members`` has the ``doc_id``, ``component`` and ``weight`` of every member of the large clusters. Leaders are a few
-    members drawn by hash; they go to all parts of their cluster, so the parts can be compared with them in any task.
+    Both ``members`` and ``leaders``, a few for each large cluster, have a ``doc_id``, ``component`` and ``weight``. Leaders
+    go to all parts of their cluster, so the parts can be compared with them in any task. ``typical`` tells how much a
+    member resembles what most leaders have in common.
     """
-    drawn = F.xxhash64("doc_id", F.lit(1))
-    leaders = members.groupBy("component", "weight", F.pmod(drawn, F.lit(_LEADERS))).agg(F.min_by("doc_id", drawn).alias("doc_id"))
     own = F.array(F.pmod(F.xxhash64("doc_id"), _parts(F.col("weight"))).cast("int"))
     placed = members.select("doc_id", "component", F.lit(False).alias("leads"), own.alias("parts")).unionByName(
         leaders.select("doc_id", "component", F.lit(True).alias("leads"), F.sequence(F.lit(0), _parts(F.col("weight")) - 1).alias("parts"))
@@ -351,14 +368,40 @@ def _follow_leaders(rows: DataFrame, members: DataFrame, words: int, percent: in
             for j, b in enumerate(ahead[:i]):
                 if _similar(sets[a], sets[b], percent):
                     groups.join(i, j)
+        shared, held = np.unique(np.concatenate([sets[i] for i in ahead]), return_counts=True)
+        shared = shared[2 * held > len(ahead)]
         behind = np.flatnonzero(~leads)
         found = [next((k for k, a in enumerate(ahead) if _similar(sets[i], sets[a], percent)), None) for i in behind]
         leader = [None if k is None else int(ids[ahead[groups.find(k)]]) for k in found]
+        both = [len(np.intersect1d(sets[i], shared, assume_unique=True)) for i in behind]
+        typical = [k / (len(sets[i]) + len(shared) - k) for i, k in zip(behind, both)]
         columns = [table["component"].take(behind), table["doc_id"].take(behind), pa.array([len(sets[i]) for i in behind], pa.int64())]
-        return pa.table([*columns, pa.array(leader, pa.int64())], ["component", "doc", "n", "leader"])
+        return pa.table([*columns, pa.array(leader, pa.int64()), pa.array(typical, pa.float64())], ["component", "doc", "n", "leader", "typical"])
 
     dealt = _with_shingles(rows, placed, words, few).withColumn("part", F.explode("parts")).drop("parts")
-    return dealt.groupBy("component", "part").applyInArrow(follow, "component long, doc long, n long, leader long")
+    return dealt.groupBy("component", "part").applyInArrow(follow, "component long, doc long, n long, leader long, typical double")
+
+
+def _followers(rows: DataFrame, members: DataFrame, words: int, percent: int, few: bool) -> DataFrame:
+    """The members of large clusters with the leaders that they follow, first of all members drawn by hash.
+
+    Copies of one text may resemble that text only. Where many do not follow the most common leader, the most typical
+    member leads too.
+    """
+    drawn = F.xxhash64("doc_id", F.lit(1))
+    leaders = members.groupBy("component", "weight", F.pmod(drawn, F.lit(_LEADERS))).agg(F.min_by("doc_id", drawn).alias("doc_id"))
+    leaders = leaders.select("component", "weight", "doc_id")
+    found = _follow_leaders(rows, members, leaders, words, percent, few).checkpoint()
+    led = found.groupBy("component", "leader").agg(F.sum("n").alias("n"))
+    most = F.coalesce(F.max(F.when(F.col("leader").isNotNull(), F.col("n"))), F.lit(0))
+    astray = led.groupBy("component").agg((F.sum("n") - most).alias("n")).where(F.col("n") > BLOCK_SHINGLES).select("component")
+    if not astray.head(1):
+        return found
+    typical = found.groupBy("component").agg(F.max_by("doc", F.struct("typical", "doc")).alias("doc_id"))
+    typical = leaders.select("component", "weight").distinct().join(typical, "component")
+    leaders = leaders.union(typical).distinct().join(astray, "component", "left_semi")
+    again = _follow_leaders(rows, members.join(astray, "component", "left_semi"), leaders, words, percent, few)
+    return found.join(astray, "component", "left_anti").unionByName(again).checkpoint()
 
 
 def _meetings(followers: DataFrame) -> DataFrame:
@@ -419,7 +462,7 @@ def similar_documents(
     )
     followers = None
     if (most or 0) > BLOCK_SHINGLES:
-        followers = _follow_leaders(rows, members.where(F.col("weight") > BLOCK_SHINGLES), words, percent, few).checkpoint()
+        followers = _followers(rows, members.where(F.col("weight") > BLOCK_SHINGLES), words, percent, few)
         placed = placed.unionByName(_meetings(followers))
     sets = _with_shingles(rows, placed, words, few)
     sets = sets.withColumn("pair", F.explode("pairs")).select("large", "bin", "pair.low", "pair.high", "component", "settled", "doc_id", "shingles")
