@@ -209,7 +209,9 @@ def linked_groups(sets: list[np.ndarray], percent: int, settled: int = 0) -> lis
         runs = [holders[first[t] : first[t + 1]].tolist() for t in lists[:short].tolist() if first[t + 1] - first[t] > 1]
         found = [(y, len(list(same))) for y, same in groupby(heapq.merge(*runs))]
         mine = groups.find(x)
-        found = [(y, seen) for y, seen in found if groups.find(y) != mine]
+        # Sets of unlike size can't be similar; without them the probes are few, whatever else shares a passage.
+        low, high = sizes[x] * percent, sizes[x] * 100
+        found = [(y, seen) for y, seen in found if low <= 100 * sizes[y] and percent * sizes[y] <= high and groups.find(y) != mine]
         if not found:
             return []
         candidates = np.array([y for y, _ in found])
@@ -394,7 +396,8 @@ def _followers(rows: DataFrame, members: DataFrame, words: int, percent: int, fe
     found = _follow_leaders(rows, members, leaders, words, percent, few).checkpoint()
     led = found.groupBy("component", "leader").agg(F.sum("n").alias("n"))
     most = F.coalesce(F.max(F.when(F.col("leader").isNotNull(), F.col("n"))), F.lit(0))
-    astray = led.groupBy("component").agg((F.sum("n") - most).alias("n")).where(F.col("n") > BLOCK_SHINGLES).select("component")
+    astray = led.groupBy("component").agg((F.sum("n") - most).alias("n")).where(F.col("n") > 4 * BLOCK_SHINGLES).select("component")
+    # For fewer, meeting all others costs less than comparing the cluster once more.
     if not astray.head(1):
         return found
     typical = found.groupBy("component").agg(F.max_by("doc", F.struct("typical", "doc")).alias("doc_id"))
