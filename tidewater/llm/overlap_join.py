@@ -35,6 +35,8 @@ BLOCK_SHINGLES = 500_000
 """Shingles that one search holds at a time, 8 bytes each; larger clusters are searched in pairs of parts."""
 BROADCAST_PLACES = 500_000
 """Clustered documents up to which their places are sent to the texts; for more, the join shuffles both sides."""
+_BITS_PER_ID = 8
+"""Size of the bitmap that keeps most texts without a place out of that shuffle: it lets one in nine of them through."""
 _LEADERS = 8
 _COVERED, _NEAR = 4, 22
 """Differing sketch bits up to which one document stands for another, and up to which they share a cluster."""
@@ -283,7 +285,8 @@ def _candidates(docs: DataFrame, words: int, percent: int, exact: bool) -> DataF
         signed = yield from split(batches)
         key, doc, bits, n, _ = signed
         kept, stands_in = thinned(key, doc, bits, -1 - n)
-        yield _table(*signed[:, kept])
+        # Digests have done their work; left out, they take no room in the next shuffle.
+        yield _table(*signed[:4, kept], np.zeros(len(kept)))
         links = np.unique(np.stack((doc, stands_in))[:, doc != stands_in], axis=1)
         if links.size:
             yield _table(links[0], *links, np.full(links.shape[1], -1), links[0])
@@ -325,30 +328,43 @@ def _candidates(docs: DataFrame, words: int, percent: int, exact: bool) -> DataF
     return once.select(_NAMES).mapInArrow(thin, _SCHEMA).repartition("key").mapInArrow(link, _SCHEMA).drop("key")
 
 
-def _with_shingles(rows: DataFrame, placed: DataFrame, words: int, few: bool) -> DataFrame:
-    """The columns of ``placed``, with the packed ``shingles`` of each ``doc_id``'s text; ``few`` places are sent to the texts."""
-    joined = rows.join(F.broadcast(placed) if few else placed, "doc_id")
-    made = joined.drop("text").withColumn("shingles", F.lit(b""))
+def _likely_among(ids: DataFrame, count: int) -> Column:
+    """Whether ``doc_id`` is one of about ``count`` ``ids``: true for all of them, and for a few others."""
+    size = 64 * (count * _BITS_PER_ID // 64 + 1)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(size))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    words = ids.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(size // 64, np.int64)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy()
+    marked = ids.sparkSession.sparkContext.broadcast(marks)
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_hashing.slices(batch, "text"):
-                packed = pa.array([s.tobytes() for s in _sets(chunk, words)], pa.binary())
-                kept = chunk.drop_columns(["text"])
-                yield pa.RecordBatch.from_arrays([*kept.columns, packed], [*kept.schema.names, "shingles"])
+    @F.arrow_udf("boolean")
+    def among(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((marked.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return among(place)
 
-    return joined.select("text", *made.columns[:-1]).mapInArrow(shingle, made.schema)
+
+def _with_texts(rows: DataFrame, placed: DataFrame, places: int) -> DataFrame:
+    """The columns of ``placed``, with the ``text`` of each ``doc_id``; ``places`` is about how many there are.
+
+    Texts are shuffled, not their shingles: those take several times the room, since hashes can't be compressed.
+    """
+    if places <= BROADCAST_PLACES:
+        return rows.join(F.broadcast(placed), "doc_id")
+    return rows.where(_likely_among(placed, places)).join(placed, "doc_id")
 
 
-def _unpacked(shingles: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in shingles]
+def _table_sets(table: pa.Table, words: int) -> list[np.ndarray]:
+    return [s for batch in table.to_batches() for part in text_hashing.slices(batch, "text") for s in _sets(part, words)]
 
 
 def _parts(weight: Column) -> Column:
     return F.ceil(weight / BLOCK_SHINGLES * 2).cast("int")
 
 
-def _follow_leaders(rows: DataFrame, members: DataFrame, leaders: DataFrame, words: int, percent: int, few: bool) -> DataFrame:
+def _follow_leaders(rows: DataFrame, members: DataFrame, leaders: DataFrame, words: int, percent: int, places: int) -> DataFrame:
     """``component``, ``doc``, its set size ``n`` and ``leader``, which it reaches over links, or null.
 
     Both ``members`` and ``leaders``, a few for each large cluster, have a ``doc_id``, ``component`` and ``weight``. Leaders
@@ -361,7 +377,7 @@ def _follow_leaders(rows: DataFrame, members: DataFrame, leaders: DataFrame, wor
     )
 
     def follow(table: pa.Table) -> pa.Table:
-        sets, ids = _unpacked(table["shingles"]), table["doc_id"].to_numpy()
+        sets, ids = _table_sets(table, words), table["doc_id"].to_numpy()
         leads = table["leads"].to_numpy()
         # Every part sees the leaders in the same order.
         ahead = sorted(np.flatnonzero(leads).tolist(), key=lambda i: (ids[i], sets[i].tobytes()))
@@ -380,11 +396,11 @@ def _follow_leaders(rows: DataFrame, members: DataFrame, leaders: DataFrame, wor
         columns = [table["component"].take(behind), table["doc_id"].take(behind), pa.array([len(sets[i]) for i in behind], pa.int64())]
         return pa.table([*columns, pa.array(leader, pa.int64()), pa.array(typical, pa.float64())], ["component", "doc", "n", "leader", "typical"])
 
-    dealt = _with_shingles(rows, placed, words, few).withColumn("part", F.explode("parts")).drop("parts")
+    dealt = _with_texts(rows, placed, places).withColumn("part", F.explode("parts")).drop("parts")
     return dealt.groupBy("component", "part").applyInArrow(follow, "component long, doc long, n long, leader long, typical double")
 
 
-def _followers(rows: DataFrame, members: DataFrame, words: int, percent: int, few: bool) -> DataFrame:
+def _followers(rows: DataFrame, members: DataFrame, words: int, percent: int, places: int) -> DataFrame:
     """The members of large clusters with the leaders that they follow, first of all members drawn by hash.
 
     Copies of one text may resemble that text only. Where many do not follow the most common leader, the most typical
@@ -393,7 +409,7 @@ def _followers(rows: DataFrame, members: DataFrame, words: int, percent: int, fe
     drawn = F.xxhash64("doc_id", F.lit(1))
     leaders = members.groupBy("component", "weight", F.pmod(drawn, F.lit(_LEADERS))).agg(F.min_by("doc_id", drawn).alias("doc_id"))
     leaders = leaders.select("component", "weight", "doc_id")
-    found = _follow_leaders(rows, members, leaders, words, percent, few).checkpoint()
+    found = _follow_leaders(rows, members, leaders, words, percent, places).checkpoint()
     led = found.groupBy("component", "leader").agg(F.sum("n").alias("n"))
     most = F.coalesce(F.max(F.when(F.col("leader").isNotNull(), F.col("n"))), F.lit(0))
     astray = led.groupBy("component").agg((F.sum("n") - most).alias("n")).where(F.col("n") > 4 * BLOCK_SHINGLES).select("component")
@@ -403,7 +419,7 @@ def _followers(rows: DataFrame, members: DataFrame, words: int, percent: int, fe
     typical = found.groupBy("component").agg(F.max_by("doc", F.struct("typical", "doc")).alias("doc_id"))
     typical = leaders.select("component", "weight").distinct().join(typical, "component")
     leaders = leaders.union(typical).distinct().join(astray, "component", "left_semi")
-    again = _follow_leaders(rows, members.join(astray, "component", "left_semi"), leaders, words, percent, few)
+    again = _follow_leaders(rows, members.join(astray, "component", "left_semi"), leaders, words, percent, places)
     return found.join(astray, "component", "left_anti").unionByName(again).checkpoint()
 
 
@@ -454,7 +470,7 @@ def similar_documents(
     weights = sized.groupBy("component").agg(F.sum("n").alias("weight"))
     members = clusters.join(weights, "component").withColumnRenamed("node", "doc_id").checkpoint()
     total, most = members.dropDuplicates(["component"]).agg(F.sum("weight"), F.max("weight")).first()
-    few = members.count() <= BROADCAST_PLACES
+    places = members.count()
     placed = members.where(F.col("weight") <= BLOCK_SHINGLES).select(
         "doc_id",
         "component",
@@ -465,27 +481,26 @@ def similar_documents(
     )
     followers = None
     if (most or 0) > BLOCK_SHINGLES:
-        followers = _followers(rows, members.where(F.col("weight") > BLOCK_SHINGLES), words, percent, few)
+        followers = _followers(rows, members.where(F.col("weight") > BLOCK_SHINGLES), words, percent, places)
         placed = placed.unionByName(_meetings(followers))
-    sets = _with_shingles(rows, placed, words, few)
-    sets = sets.withColumn("pair", F.explode("pairs")).select("large", "bin", "pair.low", "pair.high", "component", "settled", "doc_id", "shingles")
+    texts = _with_texts(rows, placed, places).withColumn("pair", F.explode("pairs"))
+    texts = texts.select("large", "bin", "pair.low", "pair.high", "component", "settled", "doc_id", "text")
 
     def search(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
         cluster, settled = table["component"].to_numpy(), table["settled"].to_numpy()
-        packed = table["shingles"]
+        sets = _table_sets(table, words)
         order = np.lexsort((ids, ~settled, cluster))
         a, b = [], []
         for _, same in groupby(order.tolist(), key=cluster.__getitem__):
             at = list(same)
-            unpacked = [np.frombuffer(packed[i].as_buffer(), dtype=np.uint64) for i in at]
-            for i, root in enumerate(linked_groups(unpacked, percent, int(settled[at].sum()))):
+            for i, root in enumerate(linked_groups([sets[i] for i in at], percent, int(settled[at].sum()))):
                 if i != root:
                     a.append(ids[at[i]])
                     b.append(ids[at[root]])
         return pa.table({"doc": pa.array(a, pa.int64()), "other": pa.array(b, pa.int64())})
 
-    links = sets.groupBy("large", "bin", "low", "high").applyInArrow(search, "doc long, other long")
+    links = texts.groupBy("large", "bin", "low", "high").applyInArrow(search, "doc long, other long")
     if followers is not None:
         links = links.unionByName(followers.where("leader is not null").select("doc", F.col("leader").alias("other")))
     groups = connected_components(links)
