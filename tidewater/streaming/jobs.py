@@ -33,11 +33,14 @@ ORDER_COLUMNS = ["id", "user_id", "amount", "status", "created_at", "updated_at"
 def file_stream(
     spark: SparkSession, folder: str, file_glob: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``file_glob``, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option("latestFirst", "false")
+    """Stream the Parquet files of ``folder`` whose names match ``file_glob``, oldest first.
+
+    A match can also be a folder, as Spark writes tables: then all files in it are streamed.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def _upsert_log(path: str):
