@@ -8,6 +8,7 @@ from tidewater.streaming import jobs as St
 CASES = [
     (St.stalled_task_alerts, "event_id", [2]),
     (St.streaming_backlog_windows, "open_tasks", [1]),
+    (St.streaming_failure_alerts, "event_id", [1]),
 ]
 
 
