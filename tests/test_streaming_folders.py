@@ -9,6 +9,7 @@ CASES = [
     (St.stalled_task_alerts, "event_id", [2]),
     (St.streaming_backlog_windows, "open_tasks", [1]),
     (St.streaming_failure_alerts, "event_id", [1]),
+    (St.streaming_orders_merge, "status", ["CANCELED", "PENDING"]),
 ]
 
 
