@@ -10,6 +10,7 @@ CASES = [
     (St.streaming_backlog_windows, "open_tasks", [1]),
     (St.streaming_failure_alerts, "event_id", [1]),
     (St.streaming_orders_merge, "status", ["CANCELED", "PENDING"]),
+    (St.streaming_task_state, "event_id", [2, 3]),
 ]
 
 
