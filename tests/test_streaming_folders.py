@@ -33,3 +33,19 @@ def test_all_part_files_are_streamed(spark, scratch, job, column, expected):
     orders = [order(1, "PENDING", 1), order(1, "CANCELED", 2), order(2, "PENDING", 1)]
     _write(spark, f"{scratch}/shop_orders.parquet", St.SHOP_ORDERS_SCHEMA, orders)
     assert sorted(r[column] for r in job(spark, scratch).collect()) == expected
+
+
+STREAMS = [
+    (St.backlog_window_stream, "task_runs", St.TASK_RUNS_SCHEMA),
+]
+
+
+@pytest.mark.parametrize("start,table,schema", STREAMS, ids=[s[0].__name__ for s in STREAMS])
+def test_state_is_not_held_on_the_heap(spark, scratch, start, table, schema):
+    # A made-up row.
+    _write(spark, f"{scratch}/{table}.parquet", schema, [{"event_id" if table == "task_runs" else "id": 1}])
+    query = start(St.file_stream(spark, scratch, f"{table}.parquet", schema), f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    operators = [o for p in query.recentProgress for o in p["stateOperators"]]
+    assert operators and all(any(m.startswith("rocksdb") for m in o["customMetrics"]) for o in operators)
+    assert spark.conf.get(St.STATE_STORE_CONF, None) is None

@@ -85,10 +85,25 @@ def compact_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], valu
     return last
 
 
-def _start(df_writer, checkpoint: str, once: bool) -> StreamingQuery:
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(spark: SparkSession, df_writer, checkpoint: str, once: bool) -> StreamingQuery:
+    """Start a stream whose state lies in RocksDB, on disk, unless the session names another store.
+
+    Spark's default store holds every key on the executors' heaps, and keeps them for a while after the stream has ended. A
+    stream copies the settings when it starts, so the session gets its own back at once.
+    """
     writer = df_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    if spark.conf.get(STATE_STORE_CONF, None):
+        return writer.start()
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE_CONF)
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -105,7 +120,7 @@ def failure_alert_stream(events: DataFrame, sink: str, checkpoint: str, once: bo
     """
     failed = distinct_events(events.filter(F.col("state") == "failed"))
     writer = failure_alert_rows(failed).writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _start(writer, checkpoint, once)
+    return _start(events.sparkSession, writer, checkpoint, once)
 
 
 def task_state_stream(events: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -126,7 +141,7 @@ def task_state_stream(events: DataFrame, sink: str, checkpoint: str, once: bool
             "events",
         )
     )
-    return _start(state.writeStream.outputMode("update").foreachBatch(_upsert_log(sink)), checkpoint, once)
+    return _start(events.sparkSession, state.writeStream.outputMode("update").foreachBatch(_upsert_log(sink)), checkpoint, once)
 
 
 RUN_KEYS = ["pipeline_id", "task_id", "run_id"]
@@ -147,7 +162,7 @@ def stalled_task_stream(events: DataFrame, sink: str, checkpoint: str, once: boo
     overdue = lambda e: F.coalesce(e["resumed_at"] > e["ts"] + F.make_dt_interval(hours=F.lit(STALL_HOURS)), F.lit(True))
     stalls = F.filter(followed, lambda e: e["state"].isin("queued", "running") & overdue(e))
     shaped = runs.select(*RUN_KEYS, F.element_at("seen", -1)["ts"].alias("last_ts"), stalls.alias("stalls"))
-    return _start(shaped.writeStream.outputMode("update").foreachBatch(_upsert_log(sink)), checkpoint, once)
+    return _start(events.sparkSession, shaped.writeStream.outputMode("update").foreachBatch(_upsert_log(sink)), checkpoint, once)
 
 
 def read_stalled_tasks(spark: SparkSession, sink: str) -> DataFrame:
@@ -165,7 +180,7 @@ def backlog_window_stream(events: DataFrame, sink: str, checkpoint: str, once: b
     open_events = events.filter(F.col("state").isin("queued", "running")).dropDuplicates(["event_id"])
     counts = open_events.groupBy(F.window("ts", "10 minutes"), "queue").agg(F.count(F.lit(1)).alias("open_tasks"))
     shaped = counts.select(F.col("window.start").alias("window_start"), "queue", "open_tasks")
-    return _start(shaped.writeStream.outputMode("update").foreachBatch(_upsert_log(sink)), checkpoint, once)
+    return _start(events.sparkSession, shaped.writeStream.outputMode("update").foreachBatch(_upsert_log(sink)), checkpoint, once)
 
 
 def orders_merge_stream(changes: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -175,7 +190,7 @@ def orders_merge_stream(changes: DataFrame, sink: str, checkpoint: str, once: bo
         F.max(F.struct("updated_at", "created_at", "status", "amount", "user_id")).alias("v")
     )
     current = newest.select("id", *[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS if c != "id"])
-    return _start(current.writeStream.outputMode("update").foreachBatch(_upsert_log(sink)), checkpoint, once)
+    return _start(changes.sparkSession, current.writeStream.outputMode("update").foreachBatch(_upsert_log(sink)), checkpoint, once)
 
 
 def _ingest_batch(root: str):
@@ -209,7 +224,7 @@ def lake_ingest_stream(objects: DataFrame, sink_root: str, checkpoint: str, once
     Manifests and other non-``.json`` objects are skipped.
     """
     once_each = objects.dropDuplicates(["object_path", "line_no"])
-    return _start(once_each.writeStream.foreachBatch(_ingest_batch(sink_root)), checkpoint, once)
+    return _start(objects.sparkSession, once_each.writeStream.foreachBatch(_ingest_batch(sink_root)), checkpoint, once)
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
