@@ -36,6 +36,7 @@ def test_all_part_files_are_streamed(spark, scratch, job, column, expected):
 
 
 STREAMS = [
+    (St.failure_alert_stream, "task_runs", St.TASK_RUNS_SCHEMA),
     (St.backlog_window_stream, "task_runs", St.TASK_RUNS_SCHEMA),
 ]
 
