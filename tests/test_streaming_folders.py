@@ -37,6 +37,7 @@ def test_all_part_files_are_streamed(spark, scratch, job, column, expected):
 
 STREAMS = [
     (St.failure_alert_stream, "task_runs", St.TASK_RUNS_SCHEMA),
+    (St.task_state_stream, "task_runs", St.TASK_RUNS_SCHEMA),
     (St.backlog_window_stream, "task_runs", St.TASK_RUNS_SCHEMA),
     (St.orders_merge_stream, "shop_orders", St.SHOP_ORDERS_SCHEMA),
 ]
