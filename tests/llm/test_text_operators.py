@@ -234,6 +234,15 @@ def test_losses_match_plain_bigram_models(spark, share):
     assert cross_entropy.score_texts(docs.limit(0), target).count() == 0
 
 
+@pytest.mark.parametrize("n,shift", [(0, 0), (1, 0), (1000, 0), (200_000, 0), (200_000, 30)])
+def test_places_of_ngrams(n, shift):
+    # Made-up keys; in the last case many differ only in their lowest bits.
+    keys = np.random.default_rng(5).integers(0, 1 << 48 - shift, n, dtype=np.uint64)
+    known, at = cross_entropy._places(keys)
+    assert (known == np.unique(keys)).all()
+    assert (known[at] == keys).all()
+
+
 def test_quality_trees_learn_from_the_text_alone(spark):
     random.seed(1)
     good = lambda: " ".join("".join(random.choices("abcdefgh", k=random.randint(2, 8))) for _ in range(60))

@@ -39,6 +39,28 @@ def _ngrams(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate((words, pairs, np.full(len(starts), _START), [_TOTAL])) >> np.uint64(16), lengths
 
 
+def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 48-bit keys in ascending order, and the place of each key among them.
+
+    As ``np.unique`` with ``return_inverse``, but sorts single integers, each a key with its index below it, which takes a
+    third of the time. Where both don't fit 64 bits, the lowest bits of the keys are left out, and the few keys that then
+    stand in a wrong order are sorted afterwards.
+    """
+    bits = len(keys).bit_length()
+    packed = keys >> np.uint64(max(bits - 16, 0)) << np.uint64(bits) | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & np.uint64((1 << bits) - 1)).astype(np.int64)
+    ranked = keys[order]
+    if (ranked[1:] < ranked[:-1]).any():
+        order = order[np.argsort(ranked, kind="stable")]
+        ranked = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    at = np.empty(len(keys), np.int64)
+    at[order] = np.cumsum(new) - 1
+    return ranked[new], at
+
+
 def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
     """The 8-byte ``values``, cut before each index of ``first``. Bytes of the same rank lie together, so they compress well."""
     pieces = (values[i:j] for i, j in zip(first.tolist(), [*first[1:].tolist(), len(values)]))
@@ -64,7 +86,7 @@ def _total(table: pa.Table) -> pa.Table:
     blocks = table["block"].to_pylist()
     grams, n = _unpacked(table["grams"]), _unpacked(table["n"])
     lengths = np.array([len(g) for g in grams])
-    known, at = np.unique(np.concatenate(grams), return_inverse=True)
+    known, at = _places(np.concatenate(grams).view(np.uint64))
     counts, scored = np.concatenate(n), np.repeat([b is not None for b in blocks], lengths)
     sums = [np.bincount(at, counts * mask, len(known)).astype(np.int64)[at[scored]] for mask in (scored, ~scored)]
     own = [i for i, b in enumerate(blocks) if b is not None]
@@ -83,7 +105,7 @@ def _losses(counts: np.ndarray, share: np.ndarray, total: int, word: np.ndarray,
 
 def _score(docs: pa.Table, totals: pa.Table) -> pa.Table:
     keys, lengths = _ngrams(docs.to_batches())
-    grams, at = np.unique(keys, return_inverse=True)
+    grams, at = _places(keys)
     totals = totals.sort_by("range")
     everywhere, target = (np.concatenate(_unpacked(totals[name])).astype(np.float64) for name in ("everywhere", "target"))
     n = int(lengths.sum())
