@@ -1,8 +1,7 @@
 """Encode texts by their distinct pieces.
 
-A byte-level tokenizer never joins bytes across the space that starts a word, so a text can be cut
-before every single space that a visible character follows, and each distinct piece encoded once
-per Python worker.
+A byte-level tokenizer never joins bytes across the white space that starts a word, nor across the end of a word's
+letters. So a text can be cut there, and each distinct piece encoded once per Python worker.
 """
 
 from __future__ import annotations
@@ -10,19 +9,22 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 
-_INNER_SPACE = re.compile(r" (?=\s|$)")
-_WORD_SPACE = re.compile(r" (?=\S)")
-_MARK = "\x00"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_MARKS = r"!-/:-@\[-`{-~"
+_PIECES = re.compile(
+    rf"[ \n]?[{_LETTERS}]++(?=[{_MARKS}]*+(?:[ \n]|\Z))"  # a word, if only punctuation follows before a space or line break
+    rf"|[{_MARKS}]++(?=[ \n]|\Z)"  # that punctuation
+    rf"|\n+(?=\n[{_LETTERS}])"  # empty lines before a word
+    r"|.[^ ]*(?: (?!\S)[^ ]*)*",  # anything else up to the next word
+    re.DOTALL,
+)
 BLOCK_CHARACTERS = 1_000_000
 """Texts are encoded together up to this size, or one by one if they are longer."""
 
 
 def pieces(text: str) -> list[str]:
-    """``text`` cut before each space that a visible character follows; joined, they are the text."""
-    if _MARK not in text and not _INNER_SPACE.search(text):
-        return text.replace(" ", "\x00 ").split(_MARK)
-    cuts = [0, *(m.start() for m in _WORD_SPACE.finditer(text) if m.start()), len(text)]
-    return [text[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+    """``text`` in pieces that encode alone as they do in it; joined, they are the text."""
+    return _PIECES.findall(text)
 
 
 class PieceEncoder:

@@ -32,7 +32,7 @@ FRAME_BYTES = 8 + 4 + 4 + 1
 RECORDS_PER_FILE = 50_000
 """A file is read back as one value, which Spark limits to 2 GB: more than this many usual documents need."""
 _NO_ID = -(1 << 63)
-_NEW_WORD = re.compile(r" \S").match
+_NEW_WORD = re.compile(r"[ \n]\S").match
 
 
 def masked(data: bytes) -> int:
@@ -77,7 +77,7 @@ def token_encoder(content: str) -> tuple[PieceEncoder, int]:
 
     def encode(parts: list[str]) -> list[bytes]:
         # One call for many pieces: joined, they encode as they do alone, and byte counts tell them apart.
-        # Pieces that do not start with a space could merge with the one before, so they go alone.
+        # Pieces that do not start with one space or line break could merge with the one before, so they go alone.
         alone = [i for i, p in enumerate(parts) if not _NEW_WORD(p)]
         found = [array("I" if wide else "H", tokenizer.encode(parts[i], add_special_tokens=False).ids).tobytes() for i in alone]
         joined = list(parts)
@@ -87,8 +87,9 @@ def token_encoder(content: str) -> tuple[PieceEncoder, int]:
         if not text:
             return found
         ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
-        sizes = map(len, joined) if text.isascii() else (len(p.encode()) for p in joined)
-        ends = np.cumsum(np.fromiter(sizes, np.int64, len(joined)))
+        data = np.frombuffer(text.encode(), np.uint8)
+        starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # of the characters, in bytes
+        ends = starts[np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined)))]
         cuts = (np.searchsorted(np.cumsum(lengths[ids]), ends, side="right") * width).tolist()
         packed = ids.astype(kind).tobytes()
         many = [packed[a:b] for a, b in pairwise([0, *cuts])]
